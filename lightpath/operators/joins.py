@@ -1,0 +1,20 @@
+"""Join helpers: broadcast only sides whose size has been measured."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast to every task.  Dimension tables (the device
+# inventory, request lists) stay far below it; anything larger is joined by
+# shuffle, where adaptive execution can still split skewed keys.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+
+    The row count is measured with a job of its own, so use this for inputs
+    that are cheap to count (a dimension table scan, a small aggregate).
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
