@@ -16,6 +16,7 @@ import xml.etree.ElementTree as ET
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _INT = re.compile(r"[+-]?[0-9]+")
 _INT32 = range(-(2**31), 2**31)
@@ -56,7 +57,14 @@ def read_pairs(body: str | None, namespace: str) -> tuple[bool, list[int] | None
     return True, ingress, egress
 
 
-@F.pandas_udf("parsed boolean, port_in array<int>, port_out array<int>")
+_PAIRS_TYPE = T.StructType([
+    T.StructField("parsed", T.BooleanType()),
+    T.StructField("port_in", T.ArrayType(T.IntegerType())),
+    T.StructField("port_out", T.ArrayType(T.IntegerType())),
+])
+
+
+@F.pandas_udf(_PAIRS_TYPE)
 def _read_pairs_batch(body: pd.Series, namespace: pd.Series) -> pd.DataFrame:
     rows = [read_pairs(b, n) for b, n in zip(body, namespace)]
     return pd.DataFrame(rows, columns=["parsed", "port_in", "port_out"])
