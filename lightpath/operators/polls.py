@@ -25,7 +25,8 @@ DEFAULT_NAMESPACE = "urn:example:optical-switch"
 OFS_PROFILE_TYPE = "array<struct<port_in:int,port_out:int>>"
 WSS_PROFILE_TYPE = "array<struct<frequency:double,attenuation:double,phase:double,port_number:int>>"
 
-IS_OFS = F.col("device_type") == F.lit("ofs")
+def _is_ofs():
+    return F.col("device_type") == F.lit("ofs")
 
 
 def _with_namespace(polls: DataFrame, namespaces: DataFrame, default_ns: str) -> DataFrame:
@@ -35,7 +36,7 @@ def _with_namespace(polls: DataFrame, namespaces: DataFrame, default_ns: str) ->
 
 
 def _xml_wanted():
-    return IS_OFS & F.col("http_status").isNotNull() & (F.col("http_status") < 400) \
+    return _is_ofs() & F.col("http_status").isNotNull() & (F.col("http_status") < 400) \
         & F.col("body").isNotNull() & (F.col("body") != "")
 
 
@@ -52,7 +53,7 @@ def ofs_profiles(polls: DataFrame, namespaces: DataFrame, default_ns: str = DEFA
 
 def wss_profiles(polls: DataFrame) -> DataFrame:
     """Active slices of every wave shaper poll answered with status 200; one row per poll."""
-    wanted = polls.where(~IS_OFS & (F.col("http_status") == 200)).select("poll_id", "device_id", "body")
+    wanted = polls.where(~_is_ofs() & (F.col("http_status") == 200)).select("poll_id", "device_id", "body")
     return wanted.select("poll_id", "device_id", parse_slices(F.col("body")).alias("x")).select(
         "poll_id", "device_id", "x.parsed", "x.profile").distinct()
 
@@ -71,7 +72,7 @@ def outcomes(polls: DataFrame, namespaces: DataFrame, default_ns: str = DEFAULT_
         "poll_id", "device_id", "device_type", "polled_at", "http_status",
         (F.col("body").isNull() | (F.col("body") == "")).alias("no_body"),
         parse_cross_connects(F.when(_xml_wanted(), F.col("body")), F.col("namespace")).alias("x"),
-        F.when(~IS_OFS & (status == 200), parse_slices(F.col("body"))).alias("t"),
+        F.when(~_is_ofs() & (status == 200), parse_slices(F.col("body"))).alias("t"),
     )
     empty_ofs = F.array().cast(OFS_PROFILE_TYPE)
     empty_wss = F.array().cast(WSS_PROFILE_TYPE)
@@ -82,10 +83,10 @@ def outcomes(polls: DataFrame, namespaces: DataFrame, default_ns: str = DEFAULT_
     wss_outcome = (F.when(status.isNull(), "unreachable")
                    .when(status != 200, "http_error")
                    .when(F.col("t.parsed"), "ok").otherwise("malformed"))
-    outcome = F.when(IS_OFS, ofs_outcome).otherwise(wss_outcome)
-    ofs_profile = F.when(IS_OFS, F.when(status.isNull() | status.between(400, 599), empty_ofs)
+    outcome = F.when(_is_ofs(), ofs_outcome).otherwise(wss_outcome)
+    ofs_profile = F.when(_is_ofs(), F.when(status.isNull() | status.between(400, 599), empty_ofs)
                          .when(F.col("x.parsed") & ~F.col("no_body"), F.col("x.profile")))
-    wss_profile = F.when(~IS_OFS, F.when(status.isNull(), empty_wss)
+    wss_profile = F.when(~_is_ofs(), F.when(status.isNull(), empty_wss)
                          .when(F.col("t.parsed"), F.col("t.profile")))
     return parsed.select(
         "poll_id", "device_id", "device_type", "polled_at",
@@ -108,11 +109,11 @@ def snapshot_messages(outcome_rows: DataFrame) -> DataFrame:
     """
     ok = outcome_rows.where(F.col("outcome") != "malformed")
     epoch = timestamp_to_epoch(F.col("polled_at")).cast("decimal(18,6)")
-    value = F.when(IS_OFS, encode_snapshot(F.col("ofs_profile"), epoch)).otherwise(
+    value = F.when(_is_ofs(), encode_snapshot(F.col("ofs_profile"), epoch)).otherwise(
         encode_snapshot(F.col("wss_profile"), epoch))
     return ok.select(
         "poll_id",
-        F.when(IS_OFS, F.lit(OFS_TOPIC)).otherwise(F.lit(WSS_TOPIC)).alias("topic"),
+        F.when(_is_ofs(), F.lit(OFS_TOPIC)).otherwise(F.lit(WSS_TOPIC)).alias("topic"),
         F.col("device_id").cast("string").cast("binary").alias("key"),
         value.alias("value"),
     )
@@ -131,12 +132,12 @@ def backfill_rows(outcome_rows: DataFrame) -> DataFrame:
     entries give ``flow='wss'`` with measurements rounded to 32-bit floats.
     """
     ok = outcome_rows.where(F.col("outcome") == "ok")
-    ofs = ok.where(IS_OFS).select("poll_id", "device_id", F.posexplode("ofs_profile").alias("pos", "e")).select(
+    ofs = ok.where(_is_ofs()).select("poll_id", "device_id", F.posexplode("ofs_profile").alias("pos", "e")).select(
         "poll_id", "pos", F.lit("ofs").alias("flow"), "device_id",
         F.col("e.port_in").alias("port1"), F.col("e.port_out").alias("port2"),
         F.lit(None).cast("double").alias("frequency"), F.lit(None).cast("double").alias("attenuation"),
         F.lit(None).cast("double").alias("phase"), F.lit(None).cast("int").alias("port_number"))
-    wss = ok.where(~IS_OFS).select("poll_id", "device_id", F.posexplode("wss_profile").alias("pos", "e")).select(
+    wss = ok.where(~_is_ofs()).select("poll_id", "device_id", F.posexplode("wss_profile").alias("pos", "e")).select(
         "poll_id", "pos", F.lit("wss").alias("flow"), "device_id",
         F.lit(None).cast("int").alias("port1"), F.lit(None).cast("int").alias("port2"),
         float32(F.col("e.frequency")).alias("frequency"), float32(F.col("e.attenuation")).alias("attenuation"),

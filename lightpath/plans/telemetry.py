@@ -91,3 +91,154 @@ def active_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, _ = decode.split_gate(decode.active_slices(wss), decode.wss_entry_reason())
     return decode.wss_history_rows(stored).select(
         "device_id", "frequency", "attenuation", "phase", "port_number", F.col("partition"), "offset", "pos")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views under their
+# names).  It restates what each job returns with an independent JSON reader,
+# and the tests compare the jobs with it.
+
+def _device_sql(key: str) -> str:
+    return (f"CASE WHEN regexp_full_match(try(decode({key})), '[+-]?[0-9]+') "
+            f"THEN try_cast(decode({key}) AS BIGINT) END")
+
+
+_NUMBER_RE = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_JSON_INT = "('BIGINT', 'UBIGINT')"
+_JSON_NUM = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+
+def _int_member(e: str, name: str) -> str:
+    return (f"CASE WHEN json_type({e}, '$.{name}') IN {_JSON_INT} "
+            f"THEN try_cast(json_extract_string({e}, '$.{name}') AS INTEGER) END")
+
+
+def _float_member(e: str, name: str) -> str:
+    return (f"CASE WHEN json_type({e}, '$.{name}') IN {_JSON_NUM} "
+            f"THEN CAST(try_cast(CAST(json_extract_string({e}, '$.{name}') AS DOUBLE) AS FLOAT) AS DOUBLE) END")
+
+
+_TS_SQL = (
+    "CASE WHEN json_type(j, '$.timestamp') IN " + _JSON_NUM
+    + " THEN CAST(json_extract_string(j, '$.timestamp') AS DOUBLE)"
+    " WHEN json_type(j, '$.timestamp') = 'VARCHAR' AND regexp_full_match(trim(json_extract_string(j, '$.timestamp')), '"
+    + _NUMBER_RE + "') THEN CAST(trim(json_extract_string(j, '$.timestamp')) AS DOUBLE) END"
+)
+
+
+def _decoded_sql(topic: str, element: str) -> str:
+    """Distinct records of ``topic`` with device, decoded profile, snapshot time and broker time."""
+    return f"""
+SELECT "partition", "offset", device_id,
+       CASE WHEN json_type(j, '$.profile') = 'ARRAY' THEN
+            list_transform(json_extract(j, '$.profile[*]'),
+                           lambda e: CASE WHEN json_type(e) = 'OBJECT' THEN {element} END) END AS profile,
+       {_TS_SQL} AS snapshot_ts,
+       "timestamp"
+FROM (
+  SELECT "partition", "offset", {_device_sql('"key"')} AS device_id, "timestamp",
+         CASE WHEN json_valid(try(decode("value"))) AND json_type(try(decode("value"))) = 'OBJECT'
+              THEN try(decode("value")) END AS j
+  FROM (SELECT DISTINCT "partition", "offset", "key", "value", "timestamp"
+        FROM telemetry_records WHERE topic = '{topic}')
+)"""
+
+
+OFS_SNAPSHOTS_SQL = _decoded_sql(
+    "OFS_telemetry",
+    "{'port_in': " + _int_member("e", "port_in") + ", 'port_out': " + _int_member("e", "port_out") + "}")
+WSS_SNAPSHOTS_SQL = _decoded_sql(
+    "WSS_16000A_telemetry",
+    "{'frequency': " + _float_member("e", "frequency") + ", 'attenuation': " + _float_member("e", "attenuation")
+    + ", 'phase': " + _float_member("e", "phase") + ", 'port_number': " + _int_member("e", "port_number") + "}")
+
+OFS_DECODE_SQL = f'SELECT "partition", "offset", device_id, profile, snapshot_ts FROM ({OFS_SNAPSHOTS_SQL})'
+WSS_DECODE_SQL = f'SELECT "partition", "offset", device_id, profile, snapshot_ts FROM ({WSS_SNAPSHOTS_SQL})'
+
+
+def _explode_sql(snapshots: str, fields: list[str]) -> str:
+    cols = ", ".join(f"e.{f} AS {f}" for f in fields)
+    return f"""
+SELECT "partition", "offset", CAST(i - 1 AS INTEGER) AS pos, device_id, {cols}
+FROM (SELECT "partition", "offset", device_id, generate_subscripts(profile, 1) AS i, unnest(profile) AS e
+      FROM ({snapshots}))"""
+
+
+OFS_EXPLODE_SQL = _explode_sql(OFS_SNAPSHOTS_SQL, ["port_in", "port_out"])
+WSS_EXPLODE_SQL = _explode_sql(WSS_SNAPSHOTS_SQL, ["frequency", "attenuation", "phase", "port_number"])
+
+REQUIRED_COLUMNS_GATE_SQL = f"""
+SELECT 'OFS_telemetry' AS topic, "partition", "offset", pos, device_id,
+       CASE WHEN port_in IS NULL THEN 'null_port_in' ELSE 'null_port_out' END AS reason
+FROM ({OFS_EXPLODE_SQL}) WHERE port_in IS NULL OR port_out IS NULL
+UNION ALL
+SELECT 'WSS_16000A_telemetry', "partition", "offset", pos, device_id, 'null_frequency'
+FROM ({WSS_EXPLODE_SQL}) WHERE port_number > 0 AND frequency IS NULL"""
+
+CORRUPT_RECORD_REPORT_SQL = f"""
+SELECT topic, "partition", "offset", device_id, reason FROM (
+  SELECT topic, "partition", "offset", {_device_sql('"key"')} AS device_id,
+    CASE WHEN "value" IS NULL OR octet_length("value") = 0 THEN 'null_value'
+         WHEN try(decode("value")) IS NULL THEN 'bad_utf8'
+         WHEN NOT json_valid(decode("value")) OR json_type(decode("value")) <> 'OBJECT' THEN 'not_json'
+         WHEN NOT list_contains(json_keys(decode("value")), 'profile') THEN 'no_profile'
+         WHEN json_type(decode("value"), '$.profile') = 'NULL' THEN 'null_profile'
+         WHEN json_type(decode("value"), '$.profile') <> 'ARRAY' THEN 'not_list'
+         WHEN json_array_length(decode("value"), '$.profile') = 0 THEN 'empty_profile' END AS reason
+  FROM (SELECT DISTINCT topic, "partition", "offset", "key", "value" FROM telemetry_records
+        WHERE topic IN ('OFS_telemetry', 'WSS_16000A_telemetry')))
+WHERE reason IS NOT NULL"""
+
+RECORD_REPLAY_DEDUP_SQL = """
+SELECT "key", "value", topic, "partition", "offset", "timestamp", timestampType, count(*) AS deliveries
+FROM telemetry_records GROUP BY ALL"""
+
+OFFSET_GAP_REPORT_SQL = """
+SELECT topic, "partition", "offset" + 1 AS first_missing, nxt - 1 AS last_missing, nxt - "offset" - 1 AS missing
+FROM (SELECT topic, "partition", "offset", lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
+      FROM (SELECT DISTINCT topic, "partition", "offset" FROM telemetry_records))
+WHERE nxt > "offset" + 1"""
+
+
+def epoch_timestamp_sql(seconds: str) -> str:
+    """Epoch seconds as an instant rounded to the microsecond."""
+    return f"(make_timestamp(CAST(round({seconds} * 1000000) AS BIGINT)) AT TIME ZONE 'UTC')"
+
+
+def hour_sql(ts: str) -> str:
+    return f"(date_trunc('hour', {ts} AT TIME ZONE 'UTC') AT TIME ZONE 'UTC')"
+
+
+def _both_topics_sql() -> str:
+    return (f"SELECT 'OFS_telemetry' AS topic, * FROM ({OFS_SNAPSHOTS_SQL}) UNION ALL "
+            f"SELECT 'WSS_16000A_telemetry' AS topic, \"partition\", \"offset\", device_id, NULL, snapshot_ts, "
+            f"\"timestamp\" FROM ({WSS_SNAPSHOTS_SQL})")
+
+
+LATE_SNAPSHOT_REPORT_SQL = f"""
+SELECT topic, "partition", "offset", device_id, {epoch_timestamp_sql('snapshot_ts')} AS snapshot_time,
+       epoch_us("timestamp") / 1e6 - snapshot_ts AS delay_s
+FROM ({_both_topics_sql()})
+WHERE snapshot_ts IS NOT NULL AND epoch_us("timestamp") / 1e6 - snapshot_ts > 300"""
+
+HOURLY_FLOW_VOLUME_SQL = f"""
+SELECT topic, {hour_sql('"timestamp"')} AS hour, count(*) AS records, count(profile_present) AS decoded,
+       CAST(sum(entries) AS BIGINT) AS entries, CAST(sum(quarantined) AS BIGINT) AS quarantined
+FROM (
+  SELECT 'OFS_telemetry' AS topic, "timestamp", CASE WHEN profile IS NOT NULL THEN 1 END AS profile_present,
+         coalesce(len(list_filter(profile, lambda e: e.port_in IS NOT NULL AND e.port_out IS NOT NULL)), 0) AS entries,
+         coalesce(len(list_filter(profile, lambda e: e IS NULL OR e.port_in IS NULL OR e.port_out IS NULL)), 0) AS quarantined
+  FROM ({OFS_SNAPSHOTS_SQL})
+  UNION ALL
+  SELECT 'WSS_16000A_telemetry', "timestamp", CASE WHEN profile IS NOT NULL THEN 1 END,
+         coalesce(len(list_filter(profile, lambda e: e.port_number > 0 AND e.frequency IS NOT NULL)), 0),
+         coalesce(len(list_filter(profile, lambda e: e.port_number > 0 AND e.frequency IS NULL)), 0)
+  FROM ({WSS_SNAPSHOTS_SQL}))
+GROUP BY ALL"""
+
+WSS_PORT_SPECTRUM_USAGE_SQL = f"""
+SELECT "partition", "offset", e.port_number AS port_number, device_id, count(*) AS slices,
+       min(e.frequency) AS min_frequency, max(e.frequency) AS max_frequency
+FROM (SELECT "partition", "offset", device_id, unnest(profile) AS e FROM ({WSS_SNAPSHOTS_SQL}))
+WHERE e.port_number > 0 AND e.frequency IS NOT NULL
+GROUP BY ALL"""
