@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lightpath.functions.checked import key_to_device
 from lightpath.functions.snapshot_json import decode_ofs, decode_wss, snapshot_ts_only
 from lightpath.sources.topics import OFS_TOPIC, RECORD_ID, SNAPSHOT_TOPICS, WSS_TOPIC, topic_records
 
@@ -109,7 +108,3 @@ def stored_slice_rows(wss_snapshots: DataFrame) -> DataFrame:
         F.posexplode("profile").alias("pos", "e"),
     ).where((F.col("e.port_number") > 0) & F.col("e.frequency").isNotNull()).select(
         "partition", "offset", "pos", "device_id", "e.frequency", "e.attenuation", "e.phase", "e.port_number")
-
-
-def record_device(key: Column) -> Column:
-    return key_to_device(key)

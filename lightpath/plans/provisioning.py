@@ -85,3 +85,21 @@ def plan_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each plan's pairs appear in the device's first snapshot after submission."""
     snapshots = decode.ofs_snapshots(read_records(spark, data_dir))
     return ops.verify_plans(ops.usable_rows(_parsed(spark, data_dir)), snapshots)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the inventory edits that need no plan parsing.
+
+def _pair_port_sql(text: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({text}), '[+-]?[0-9]+') THEN try_cast(trim({text}) AS INTEGER) END"
+
+
+PAIRS_DELETE_SQL = f"""
+SELECT s.device_id, s.port_in, s.port_out, s.observed_at FROM xconnect_state s
+WHERE NOT EXISTS (
+  SELECT 1 FROM (SELECT DISTINCT request_id, device_id, action, pair_id FROM control_requests) r
+  WHERE r.action = 'delete_pair' AND r.device_id = s.device_id AND {_pair_port_sql('r.pair_id')} = s.port_in)"""
+
+DEVICE_CLEAR_SQL = """
+SELECT s.device_id, s.port_in, s.port_out, s.observed_at FROM xconnect_state s
+WHERE s.device_id NOT IN (SELECT device_id FROM control_requests WHERE action = 'delete_all')"""
