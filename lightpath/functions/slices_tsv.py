@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lightpath.functions.checked import DECIMAL_TEXT, text_to_int32
+from lightpath.functions.checked import int32
 
 # Characters Python's str.strip() removes: ASCII white space, the information
 # separators and the Unicode space characters.
@@ -23,43 +23,63 @@ def strip_text(text: Column) -> Column:
     return F.regexp_replace(text, rf"^{_SPACE}+|{_SPACE}+$", "")
 
 
-def _unquote(field: Column) -> Column:
-    """A field wholly in double quotes loses them; a doubled quote inside stands for one."""
-    quoted = field.rlike(r'^".*"$') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, 2, F.length(field) - 2), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
+_NUM = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+# A field holding a number, optionally padded with white space and wholly in double quotes.
+_NUMBER_FIELD = rf'^(?:\s*{_NUM}\s*|"\s*{_NUM}\s*")$'
+_INTEGER_FIELD = r'^(?:\s*[+-]?[0-9]+\s*|"\s*[+-]?[0-9]+\s*")$'
+
+
+def _bare(field: Column) -> Column:
+    return F.trim(F.regexp_replace(field, "\"", ""), F.lit(" \t\x0b\x0c"))
 
 
 def _number(field: Column) -> Column:
-    t = strip_text(_unquote(field))
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+    return F.when(field.rlike(_NUMBER_FIELD), _bare(field).try_cast("double"))
+
 
+def _integer(field: Column) -> Column:
+    return int32(F.when(field.rlike(_INTEGER_FIELD), _bare(field).try_cast("bigint")))
 
-def parse_slices(body: Column) -> Column:
-    """Body -> ``struct<parsed BOOLEAN, profile ARRAY<slice>>``.
 
-    Lines split at ``\\n``, ``\\r\\n`` or ``\\r``; fields at tabs.  Only lines of
-    exactly four fields are slices.  When any of them does not convert, the
-    whole body is unparsed and the profile null; otherwise the profile lists
-    the slices routed to a port above 0, in line order.  A null body counts
-    as empty and gives ``[]``.
+def slice_candidates(body: Column) -> Column:
+    """Body -> converted four-field lines as ``array<slice>`` (a field that does not
+    convert is null), in line order.
+
+    Lines split at ``\\n``, ``\\r\\n`` or ``\\r``; fields at tabs; a field wholly in
+    double quotes loses them.  A null body counts as empty.
     """
     text = strip_text(F.coalesce(body, F.lit("")))
     lines = F.split(text, r"\r\n|\r|\n")
     four = F.filter(F.transform(lines, lambda line: F.split(line, "\t")), lambda f: F.size(f) == 4)
-    slices = F.transform(
+    return F.transform(
         four,
-        lambda f: F.struct(
-            _number(f[0]).alias("frequency"),
-            _number(f[1]).alias("attenuation"),
-            _number(f[2]).alias("phase"),
-            text_to_int32(strip_text(_unquote(f[3])), trim=False).alias("port_number"),
-        ),
+        lambda f: F.struct(_number(f[0]).alias("frequency"), _number(f[1]).alias("attenuation"),
+                           _number(f[2]).alias("phase"), _integer(f[3]).alias("port_number")),
     )
+
+
+def finish_slices(candidates: Column) -> Column:
+    """Converted lines -> ``struct<parsed BOOLEAN, profile ARRAY<slice>>``.
+
+    When any four-field line failed to convert the body is unparsed and the
+    profile null; otherwise the profile lists the slices routed to a port
+    above 0.  Give it a column holding :func:`slice_candidates`, so that the
+    conversion runs once per body.
+    """
     ok = F.forall(
-        slices,
+        candidates,
         lambda s: s["frequency"].isNotNull() & s["attenuation"].isNotNull()
         & s["phase"].isNotNull() & s["port_number"].isNotNull(),
     )
-    active = F.filter(slices, lambda s: s["port_number"] > 0)
+    active = F.filter(candidates, lambda s: s["port_number"] > 0)
     return F.struct(ok.alias("parsed"), F.when(ok, active).alias("profile"))
+
+
+def parse_slices(df, body: str, out: str):
+    """Add column ``out`` = ``struct<parsed, profile>`` parsed from column ``body`` of ``df``.
+
+    The conversion is materialised as a column of its own first, so the
+    checks that read it twice do not repeat it.
+    """
+    staged = df.withColumn("_slice_candidates", slice_candidates(F.col(body)))
+    return staged.withColumn(out, finish_slices(F.col("_slice_candidates"))).drop("_slice_candidates")

@@ -54,8 +54,7 @@ def ofs_profiles(polls: DataFrame, namespaces: DataFrame, default_ns: str = DEFA
 def wss_profiles(polls: DataFrame) -> DataFrame:
     """Active slices of every wave shaper poll answered with status 200; one row per poll."""
     wanted = polls.where(~_is_ofs() & (F.col("http_status") == 200)).select("poll_id", "device_id", "body")
-    return wanted.select("poll_id", "device_id", parse_slices(F.col("body")).alias("x")).select(
-        "poll_id", "device_id", "x.parsed", "x.profile").distinct()
+    return parse_slices(wanted, "body", "x").select("poll_id", "device_id", "x.parsed", "x.profile").distinct()
 
 
 def outcomes(polls: DataFrame, namespaces: DataFrame, default_ns: str = DEFAULT_NAMESPACE) -> DataFrame:
@@ -68,11 +67,11 @@ def outcomes(polls: DataFrame, namespaces: DataFrame, default_ns: str = DEFAULT_
     base = polls.select("poll_id", "device_id", "device_type", "polled_at", "http_status", "body")
     with_ns = _with_namespace(base, namespaces, default_ns)
     status = F.col("http_status")
-    parsed = with_ns.select(
-        "poll_id", "device_id", "device_type", "polled_at", "http_status",
+    tsv = parse_slices(with_ns.withColumn("tsv", F.when(~_is_ofs() & (status == 200), F.col("body"))), "tsv", "t")
+    parsed = tsv.select(
+        "poll_id", "device_id", "device_type", "polled_at", "http_status", "t",
         (F.col("body").isNull() | (F.col("body") == "")).alias("no_body"),
         parse_cross_connects(F.when(_xml_wanted(), F.col("body")), F.col("namespace")).alias("x"),
-        F.when(~_is_ofs() & (status == 200), parse_slices(F.col("body"))).alias("t"),
     )
     empty_ofs = F.array().cast(OFS_PROFILE_TYPE)
     empty_wss = F.array().cast(WSS_PROFILE_TYPE)
@@ -87,7 +86,7 @@ def outcomes(polls: DataFrame, namespaces: DataFrame, default_ns: str = DEFAULT_
     ofs_profile = F.when(_is_ofs(), F.when(status.isNull() | status.between(400, 599), empty_ofs)
                          .when(F.col("x.parsed") & ~F.col("no_body"), F.col("x.profile")))
     wss_profile = F.when(~_is_ofs(), F.when(status.isNull(), empty_wss)
-                         .when(F.col("t.parsed"), F.col("t.profile")))
+                         .when((status == 200) & F.col("t.parsed"), F.col("t.profile")))
     return parsed.select(
         "poll_id", "device_id", "device_type", "polled_at",
         outcome.alias("outcome"), ofs_profile.alias("ofs_profile"), wss_profile.alias("wss_profile"),

@@ -39,10 +39,13 @@ def parse_plans(plan_files: DataFrame) -> DataFrame:
         column_index(F.col("header"), SOURCE).alias("si"),
         column_index(F.col("header"), DESTINATION).alias("di"),
     )
+    # The header positions travel beside each line (array_repeat evaluates them
+    # once per file) rather than being referenced from inside the lambda.
+    where = F.array_repeat(F.struct(F.col("si").alias("s"), F.col("di").alias("d")), F.size("cells"))
     rows = F.transform(
-        F.col("cells"),
-        lambda cells, i: F.struct((i + 1).alias("seq"), F.get(cells, F.col("si")).alias(SOURCE),
-                                  F.get(cells, F.col("di")).alias(DESTINATION)),
+        F.arrays_zip(F.col("cells").alias("c"), where.alias("w")),
+        lambda z, i: F.struct((i + 1).alias("seq"), F.get(z["c"], z["w"]["s"]).alias(SOURCE),
+                              F.get(z["c"], z["w"]["d"]).alias(DESTINATION)),
     )
     return fields.select(
         "plan_id", "device_id", "submitted_at",

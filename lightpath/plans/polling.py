@@ -82,12 +82,14 @@ def poll_backfill_tables(spark: SparkSession, data_dir: str, warehouse: str | No
     Returns the rows both tables hold for ``load`` after the run.
     """
     warehouse = warehouse or new_run_folder(spark, "poll_backfill")
-    rows = ops.backfill_rows(_outcomes(spark, data_dir))
+    outcome_rows = _outcomes(spark, data_dir).persist()
+    rows = ops.backfill_rows(outcome_rows)
     ofs_path, wss_path = os.path.join(warehouse, "ofs_profile"), os.path.join(warehouse, "wss16000a_profile")
     tables.write_slice(rows.where(F.col("flow") == "ofs").select(
         "poll_id", "pos", "device_id", "port1", "port2"), ofs_path, load)
     tables.write_slice(rows.where(F.col("flow") == "wss").select(
         "poll_id", "pos", "device_id", "frequency", "attenuation", "phase", "port_number"), wss_path, load)
+    outcome_rows.unpersist()
     ofs = spark.read.parquet(ofs_path).where(F.col("load") == load)
     wss = spark.read.parquet(wss_path).where(F.col("load") == load)
     return ofs.select("poll_id", "pos", F.lit("ofs").alias("flow"), "device_id", "port1", "port2",

@@ -89,6 +89,6 @@ def test_xml_pairs(body, expected):
     ("191.3\t1\t0\t2.0", False, None),
 ])
 def test_tsv_slices(spark, body, parsed, profile):
-    row = spark.createDataFrame([(body,)], "b string").select(parse_slices(F.col("b")).alias("x")).first()["x"]
+    row = parse_slices(spark.createDataFrame([(body,)], "b string"), "b", "x").first()["x"]
     assert row["parsed"] == parsed
     assert (None if row["profile"] is None else [tuple(s) for s in row["profile"]]) == profile
