@@ -96,24 +96,26 @@ def consecutive_changes(snapshots: DataFrame, key: str, value: str, keep) -> Dat
     Returns ``partition, offset, device_id, k, old, new, snapshot_ts`` for keys
     whose value differs (``old`` null: added; ``new`` null: removed), keyed by
     the later snapshot.  A device's first snapshot gives no rows.
+
+    The compact per-snapshot map travels with the neighbour search, so each
+    snapshot meets its predecessor's map in its own row; the final grouping
+    is keyed by that row and combines entirely map-side.
     """
-    seq = snapshot_sequence(snapshots).select(
-        "partition", "offset", F.col("prev").isNotNull().alias("has_prev"), "next")
     maps = (usable(snapshots)
             .select("partition", "offset", "device_id", "snapshot_ts",
                     smallest_per_key(F.col("profile"), key, value, keep).alias("_sorted"))
             .select("partition", "offset", "device_id", "snapshot_ts", first_of_each_key("_sorted").alias("m")))
-    linked = maps.join(seq, ["partition", "offset"])
-    current = linked.where("has_prev").select(
-        "partition", "offset", "device_id", F.explode("m").alias("e"), "snapshot_ts",
-    ).select("partition", "offset", "device_id", F.col("e.k").alias("k"),
-             F.lit(None).cast(linked.schema["m"].dataType.elementType["v"].dataType).alias("old"),
-             F.col("e.v").alias("new"), "snapshot_ts")
-    previous = linked.where(F.col("next").isNotNull()).select(
-        F.col("next.partition").alias("partition"), F.col("next.offset").alias("offset"), "device_id",
-        F.explode("m").alias("e"), F.col("next.snapshot_ts").alias("snapshot_ts"),
-    ).select("partition", "offset", "device_id", F.col("e.k").alias("k"), F.col("e.v").alias("old"),
-             F.lit(None).cast(linked.schema["m"].dataType.elementType["v"].dataType).alias("new"), "snapshot_ts")
+    seq = with_neighbours(maps, ["device_id"], ORDER, hour_bucket(F.col("snapshot_ts")), carry=["m"], next_=False)
+    paired = seq.where(F.col("prev").isNotNull()).select(
+        "partition", "offset", "device_id", "snapshot_ts", "m", F.col("prev.m").alias("pm"))
+    value_type = maps.schema["m"].dataType.elementType["v"].dataType
+    none = F.lit(None).cast(value_type)
+    current = paired.select("partition", "offset", "device_id", "snapshot_ts", F.explode("m").alias("e")).select(
+        "partition", "offset", "device_id", F.col("e.k").alias("k"), none.alias("old"), F.col("e.v").alias("new"),
+        "snapshot_ts")
+    previous = paired.select("partition", "offset", "device_id", "snapshot_ts", F.explode("pm").alias("e")).select(
+        "partition", "offset", "device_id", F.col("e.k").alias("k"), F.col("e.v").alias("old"), none.alias("new"),
+        "snapshot_ts")
     both = current.unionByName(previous).groupBy("partition", "offset", "device_id", "k").agg(
         F.max("old").alias("old"), F.max("new").alias("new"), F.max("snapshot_ts").alias("snapshot_ts"))
     return both.where(F.col("old").isNull() | F.col("new").isNull() | (F.col("old") != F.col("new")))
