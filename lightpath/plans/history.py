@@ -16,27 +16,33 @@ from lightpath.sources.topics import read_records
 AS_OF_DEFAULT = datetime(2026, 3, 2, 12, 0, 0, tzinfo=timezone.utc)
 
 
-def _ofs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode.ofs_snapshots(read_records(spark, data_dir))
+def _ofs(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
+    return decode.ofs_snapshots(read_records(spark, data_dir), distinct=distinct)
 
 
-def _wss(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode.wss_snapshots(read_records(spark, data_dir))
+def _wss(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
+    return decode.wss_snapshots(read_records(spark, data_dir), distinct=distinct)
+
+
+# The newest snapshot per device needs no removal of repeated deliveries
+# first: a redelivered record is an identical row, so it cannot change which
+# snapshot wins, and skipping it saves a shuffle of every decoded snapshot.
 
 
 def latest_ofs_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-connects listed by each fiber switch's newest decodable snapshot."""
-    return history.state_pairs(history.latest_snapshot(_ofs(spark, data_dir)))
+    return history.state_pairs(history.latest_snapshot(_ofs(spark, data_dir, distinct=False)))
 
 
 def latest_wss_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active slices listed by each wave shaper's newest decodable snapshot."""
-    return history.routed_slices(history.latest_snapshot(_wss(spark, data_dir)))
+    return history.routed_slices(history.latest_snapshot(_wss(spark, data_dir, distinct=False)))
 
 
 def ofs_state_as_of(spark: SparkSession, data_dir: str, at: datetime = AS_OF_DEFAULT) -> DataFrame:
     """Cross-connects of each fiber switch's newest snapshot taken at or before ``at``."""
-    return history.state_pairs(history.latest_snapshot(_ofs(spark, data_dir), at_epoch=at.timestamp()))
+    return history.state_pairs(history.latest_snapshot(_ofs(spark, data_dir, distinct=False),
+                                                       at_epoch=at.timestamp()))
 
 
 def cross_connect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
