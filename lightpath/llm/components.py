@@ -29,15 +29,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = store(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
                   "edges")
-    mark = None
-    while True:
+    while not all_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = with_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         found = with_smallest(larger)
         edges = store(found.select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
                       .unionByName(found.select("a", F.col("least").alias("b"))).distinct(), "edges")
-        seen = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == mark:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        mark = seen
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def all_stars(edges: DataFrame) -> bool:
+    """True if every node hangs under one smaller node, which hangs under none: the edges name the components."""
+    total = edges.agg(F.count("*").alias("edges"), F.countDistinct("a").alias("nodes")).first()
+    return total.edges == total.nodes and edges.join(
+        edges.select(F.col("b").alias("a")), "a", "left_semi").isEmpty()
