@@ -14,9 +14,9 @@ INT32_MAX = 2**31 - 1
 FLOAT32_MAX = 3.4028234663852886e38
 
 # A decimal integer, optionally signed, nothing else.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A decimal number as JSON or Python would write it (no NaN, no infinity).
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def int32(value: Column) -> Column:
@@ -60,8 +60,10 @@ def key_to_device(key: Column) -> Column:
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:
-    """Epoch seconds (double) as a TIMESTAMP rounded to the microsecond."""
-    return F.timestamp_micros(F.round(seconds * F.lit(1_000_000)).cast("bigint"))
+    """Epoch seconds (double) as a TIMESTAMP rounded to the microsecond, null outside years 1 to 9999."""
+    micros = F.round(seconds * F.lit(1_000_000))
+    return F.when(micros.between(-62_135_596_800_000_000, 253_402_300_799_999_999),
+                  F.timestamp_micros(micros.try_cast("bigint")))
 
 
 def timestamp_to_epoch(ts: Column) -> Column:

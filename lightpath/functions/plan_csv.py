@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field, quoted or bare, preceded by the line start or a comma.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field, quoted or bare, after its comma; the line gets a leading comma for its first field.
+# The possessive quantifiers keep long quoted fields off the call stack.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def data_lines(content: Column) -> Column:
@@ -22,7 +23,7 @@ def data_lines(content: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """One CSV line -> array of field texts, quotes removed."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(

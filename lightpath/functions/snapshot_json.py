@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 
 from lightpath.functions.checked import finite, float32, int32, text_to_double
 
-# Message schemas as read off the wire.  Integers are parsed wide and
-# narrowed afterwards; the timestamp is read as text because producers send
-# it both as a JSON number and as a quoted decimal.
-OFS_MESSAGE_SCHEMA = "profile ARRAY<STRUCT<port_in: BIGINT, port_out: BIGINT>>, timestamp STRING"
-WSS_MESSAGE_SCHEMA = (
-    "profile ARRAY<STRUCT<frequency: DOUBLE, attenuation: DOUBLE, phase: DOUBLE, port_number: BIGINT>>, "
-    "timestamp STRING"
-)
+# The value is read as the only element of a list: text after the object then makes
+# the whole value invalid.  List entries are read one by one, so an entry of another
+# type does not cost its neighbours.  The timestamp is read as text because producers
+# send it both as a JSON number and as a quoted decimal.
+MESSAGE_SCHEMA = "ARRAY<STRUCT<profile: ARRAY<VARIANT>, timestamp: STRING>>"
+TIME_SCHEMA = "ARRAY<STRUCT<timestamp: STRING>>"
 
 OFS_ENTRY_TYPE = "STRUCT<port_in: INT, port_out: INT>"
 WSS_ENTRY_TYPE = "STRUCT<frequency: DOUBLE, attenuation: DOUBLE, phase: DOUBLE, port_number: INT>"
@@ -33,18 +31,35 @@ def value_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def _parse(value: Column, schema: str) -> Column:
+    """The one JSON object in ``value``, or null."""
+    parsed = F.from_json(F.concat(F.lit("["), value_text(value), F.lit("]")), schema)
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+
+
+def _member(entry: Column, name: str, kind: str) -> Column:
+    """A numeric member of a list entry as ``kind``; null for text, and for fractions where ``kind`` is BIGINT."""
+    stored = F.schema_of_variant(F.try_variant_get(entry, f"$.{name}", "variant"))
+    numeric = (stored == "BIGINT") if kind == "bigint" else stored.rlike("^(BIGINT|DOUBLE|DECIMAL)")
+    return F.when(numeric, F.try_variant_get(entry, f"$.{name}", kind))
+
+
+def _is_object(entry: Column) -> Column:
+    return F.schema_of_variant(entry).startswith("OBJECT")
+
+
 def _snapshot_ts(parsed: Column) -> Column:
     return finite(text_to_double(F.trim(parsed["timestamp"])))
 
 
 def decode_ofs(value: Column) -> Column:
     """Binary value -> ``struct<profile, snapshot_ts>`` for a fiber switch snapshot."""
-    parsed = F.from_json(value_text(value), OFS_MESSAGE_SCHEMA)
+    parsed = _parse(value, MESSAGE_SCHEMA)
     profile = F.transform(
         parsed["profile"],
         lambda e: F.when(
-            e.isNotNull(),
-            F.struct(int32(e["port_in"]).alias("port_in"), int32(e["port_out"]).alias("port_out")),
+            _is_object(e),
+            F.struct(int32(_member(e, "port_in", "bigint")).alias("port_in"), int32(_member(e, "port_out", "bigint")).alias("port_out")),
         ),
     )
     return F.struct(profile.alias("profile"), _snapshot_ts(parsed).alias("snapshot_ts"))
@@ -56,17 +71,17 @@ def decode_wss(value: Column, precision: str = "float") -> Column:
     ``precision="float"`` rounds measurements to 32-bit floats (the stored
     precision); ``"double"`` keeps them as sent.
     """
-    parsed = F.from_json(value_text(value), WSS_MESSAGE_SCHEMA)
+    parsed = _parse(value, MESSAGE_SCHEMA)
     narrow = float32 if precision == "float" else finite
     profile = F.transform(
         parsed["profile"],
         lambda e: F.when(
-            e.isNotNull(),
+            _is_object(e),
             F.struct(
-                narrow(e["frequency"]).alias("frequency"),
-                narrow(e["attenuation"]).alias("attenuation"),
-                narrow(e["phase"]).alias("phase"),
-                int32(e["port_number"]).alias("port_number"),
+                narrow(_member(e, "frequency", "double")).alias("frequency"),
+                narrow(_member(e, "attenuation", "double")).alias("attenuation"),
+                narrow(_member(e, "phase", "double")).alias("phase"),
+                int32(_member(e, "port_number", "bigint")).alias("port_number"),
             ),
         ),
     )
@@ -75,7 +90,7 @@ def decode_wss(value: Column, precision: str = "float") -> Column:
 
 def snapshot_ts_only(value: Column) -> Column:
     """Only the ``timestamp`` member in epoch seconds, without touching the profile."""
-    parsed = F.from_json(value_text(value), "timestamp STRING")
+    parsed = _parse(value, TIME_SCHEMA)
     return _snapshot_ts(parsed)
 
 
@@ -86,17 +101,18 @@ def profile_status(value: Column) -> Column:
     null_profile, not_list, empty_profile.
     """
     text = value.cast("string")
-    keys = F.json_object_keys(text)
-    raw = F.get_json_object(text, "$.profile")
-    length = F.json_array_length(raw)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "ARRAY<VARIANT>")
+    whole = F.get(parsed, F.lit(0))
+    profile = F.try_variant_get(whole, "$.profile", "variant")
+    kind = F.schema_of_variant(profile)
     return (
         F.when(value.isNull() | (F.length(value) == 0), F.lit("null_value"))
         .when(~F.is_valid_utf8(text), F.lit("bad_utf8"))
-        .when(keys.isNull(), F.lit("not_json"))
-        .when(~F.array_contains(keys, "profile"), F.lit("no_profile"))
-        .when(raw.isNull(), F.lit("null_profile"))
-        .when(length.isNull(), F.lit("not_list"))
-        .when(length == 0, F.lit("empty_profile"))
+        .when(parsed.isNull() | (F.size(parsed) != 1) | ~_is_object(whole), F.lit("not_json"))
+        .when(profile.isNull(), F.lit("no_profile"))
+        .when(F.is_variant_null(profile), F.lit("null_profile"))
+        .when(~kind.startswith("ARRAY"), F.lit("not_list"))
+        .when(F.json_array_length(F.get_json_object(text, "$.profile")) == 0, F.lit("empty_profile"))
     )
 
 

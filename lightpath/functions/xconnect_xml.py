@@ -28,7 +28,10 @@ def _port(element) -> int | None:
     text = element.text.strip()
     if not _INT.fullmatch(text):
         return None
-    value = int(text)
+    digits = text.lstrip("+-0") or "0"
+    if len(digits) > 10:  # far beyond 32 bits, and int() refuses very long texts
+        return None
+    value = -int(digits) if text[0] == "-" else int(digits)
     return value if value in _INT32 else None
 
 

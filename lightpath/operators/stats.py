@@ -63,6 +63,21 @@ def publish_latency_quantiles(records: DataFrame, quantiles=LATENCY_QUANTILES, a
         "topic", F.get(qs, F.col("i")).alias("q"), "records", "delay_s")
 
 
+def ingest_lag(records: DataFrame) -> DataFrame:
+    """Exact minimum, median and maximum of broker time minus snapshot time per topic, partition and hour.
+
+    Each record counts once, whatever its profile; negative lags (a device clock ahead) stay.
+    """
+    recs = topic_records(records.select("value", *RECORD_ID, "timestamp"), *SNAPSHOT_TOPICS)
+    lags = recs.select(
+        *RECORD_ID, F.date_trunc("hour", "timestamp").alias("hour"),
+        F.round(F.unix_micros("timestamp") / F.lit(1e6) - snapshot_ts_only(F.col("value")), 6).alias("lag"),
+    ).where(F.col("lag").isNotNull()).distinct()
+    return lags.groupBy("topic", "partition", "hour").agg(
+        F.count(F.lit(1)).alias("records"), F.min("lag").alias("min_lag_s"),
+        F.round(F.median("lag"), 7).alias("median_lag_s"), F.max("lag").alias("max_lag_s"))
+
+
 def attenuation_quantiles(stored_slices: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 95th percentile of attenuation per device and port."""
     rows = stored_slices.where(F.col("device_id").isNotNull() & F.col("attenuation").isNotNull())

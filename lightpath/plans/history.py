@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lightpath.operators import decode, history
-from lightpath.operators.joins import small_side
 from lightpath.plans.telemetry import OFS_SNAPSHOTS_SQL, WSS_SNAPSHOTS_SQL, epoch_timestamp_sql, hour_sql
 from lightpath.sources.tables import read_table
 from lightpath.sources.topics import read_records
@@ -78,7 +77,7 @@ def ofs_profile_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_cross_connect_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site: fiber switches with live cross-connects and the pairs they hold now."""
     state = latest_ofs_state(spark, data_dir)
-    sites = small_side(read_table(spark, data_dir, "devices", "device_id", "site"))
+    sites = read_table(spark, data_dir, "devices", "device_id", "site")
     located = state.join(sites, "device_id", "left")
     return located.groupBy("site").agg(
         F.countDistinct("device_id").alias("devices"), F.count(F.lit(1)).alias("pairs"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lightpath.functions.checked import key_to_device
 from lightpath.operators import polls as ops
-from lightpath.operators.joins import small_side
 from lightpath.session import new_run_folder
 from lightpath.sources.tables import read_table
 from lightpath.sources.topics import SNAPSHOT_TOPICS, read_records, topic_records
@@ -23,7 +22,7 @@ def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _namespaces(spark: SparkSession, data_dir: str) -> DataFrame:
-    return small_side(read_table(spark, data_dir, "devices", "device_id", "xml_namespace"))
+    return read_table(spark, data_dir, "devices", "device_id", "xml_namespace")
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +102,7 @@ def poll_backfill_tables(spark: SparkSession, data_dir: str, warehouse: str | No
 
 def unknown_device_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device ids that polls, records, plans or requests mention but the inventory lacks."""
-    known = small_side(read_table(spark, data_dir, "devices", "device_id"))
+    known = read_table(spark, data_dir, "devices", "device_id")
     polls = read_table(spark, data_dir, "polls", "device_id", "poll_id", "polled_at").select(
         "device_id", F.col("poll_id").cast("string").alias("item"), F.col("polled_at").alias("seen"))
     records = read_records(spark, data_dir, "key", "topic", "partition", "offset", "timestamp").select(

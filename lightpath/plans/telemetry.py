@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lightpath.operators import decode, quality, stats
+from lightpath.session import new_run_folder
 from lightpath.sources.topics import read_records
+from lightpath.streaming.tables import write_slice
 
 
 def ofs_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +35,24 @@ def wss_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.explode_entries(decode.wss_snapshots(read_records(spark, data_dir)))
 
 
-def required_columns_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entries both ingest flows refuse for a missing required column, with the reason."""
-    return decode.required_columns_rejects(read_records(spark, data_dir))
+def required_columns_gate(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                          load: str = "required_columns_gate") -> DataFrame:
+    """Split the entries of both ingest flows on their required columns.
+
+    Valid entries go to the two history tables and refused ones, with the reason, to
+    ``required_columns_quarantine``, each replacing this load's earlier rows.  Returns the refused entries.
+    """
+    warehouse = warehouse or new_run_folder(spark, "required_columns_gate")
+    records = read_records(spark, data_dir)
+    refused = f"{warehouse}/required_columns_quarantine"
+    write_slice(decode.required_columns_rejects(records), refused, load)
+    ofs = decode.explode_entries(decode.ofs_snapshots(records))
+    write_slice(decode.ofs_history_rows(decode.split_gate(ofs, decode.ofs_entry_reason())[0]),
+                f"{warehouse}/ofs_profile", load)
+    wss = decode.active_slices(decode.explode_entries(decode.wss_snapshots(records)))
+    write_slice(decode.wss_history_rows(decode.split_gate(wss, decode.wss_entry_reason())[0]),
+                f"{warehouse}/wss16000a_profile", load)
+    return spark.read.parquet(refused).where(F.col("load") == load).drop("load")
 
 
 def corrupt_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +85,11 @@ def publish_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.publish_latency_quantiles(read_records(spark, data_dir))
 
 
+def ingest_lag_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread between broker time and snapshot time per topic partition and hour, to find slow collectors."""
+    return stats.ingest_lag(read_records(spark, data_dir))
+
+
 def attenuation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 95th percentile attenuation per wave shaper port over stored rows."""
     wss = decode.wss_snapshots(read_records(spark, data_dir))

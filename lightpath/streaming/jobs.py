@@ -13,9 +13,7 @@ repeated deliveries of a ``(topic, partition, offset)``, and writes through
 checkpoint, so a stopped job resumes where it left off.
 
 Repeated deliveries are removed with Spark's streaming deduplication, whose
-state holds one key per record; pass ``dedup_watermark`` (with a delay on
-broker time) to bound that state when redeliveries are known to arrive
-within the delay.
+state holds one key per record: a record that arrives days late still counts.
 """
 
 from __future__ import annotations
@@ -57,14 +55,11 @@ class StreamSettings:
     available_now: bool = True
     processing_time: str = "10 seconds"
     max_files_per_trigger: int | None = None
-    dedup_watermark: str | None = None
 
 
 def _records(spark: SparkSession, settings: StreamSettings, topic: str) -> DataFrame:
     records = stream_records(spark, settings.source, (topic,), settings.source_format, settings.options,
                              settings.max_files_per_trigger)
-    if settings.dedup_watermark:
-        return records.withWatermark("timestamp", settings.dedup_watermark).dropDuplicatesWithinWatermark(RECORD_ID)
     return records.dropDuplicates(RECORD_ID)
 
 

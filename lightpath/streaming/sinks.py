@@ -24,7 +24,6 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lightpath.operators.joins import small_side
 from lightpath.streaming.tables import write_slice
 
 LOG = logging.getLogger(__name__)
@@ -40,7 +39,7 @@ def assign_ids(rows: DataFrame, base: int) -> DataFrame:
     running = Window.orderBy("partition", "_blk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = counts.select("partition", "_blk", (F.sum("_n").over(running) - F.col("_n")).alias("_start"))
     within = Window.partitionBy("partition", "_blk").orderBy("offset", "pos")
-    numbered = rows.withColumn("_blk", block).join(small_side(starts), ["partition", "_blk"])
+    numbered = rows.withColumn("_blk", block).join(starts, ["partition", "_blk"])
     return numbered.withColumn(
         "id", F.lit(base) + F.col("_start") + F.row_number().over(within)).drop("_blk", "_start")
 
@@ -102,8 +101,8 @@ class HistorySink:
             stored, refused = self.split(batch)
             stored = assign_ids(stored, base).withColumn("created_at", F.lit(created_at).cast("timestamp"))
             refused = refused.withColumn("created_at", F.lit(created_at).cast("timestamp"))
+            write_slice(refused, self.quarantine_path, load)  # first: if it fails, no stored row is visible
             write_slice(stored, self.table_path, load)
-            write_slice(refused, self.quarantine_path, load)
             n_stored = slice_rows(spark, self.table_path, stored, load)
             n_refused = slice_rows(spark, self.quarantine_path, refused, load)
         finally:

@@ -2,7 +2,7 @@
 
 A table is a folder of Parquet files partitioned by one string column,
 ``load``, that names the writer and its batch.  Writing a slice overwrites
-only its own ``load`` partition (dynamic partition overwrite), so running the
+only its own ``load`` partition, also when there are no new rows, so running the
 same batch again, after a crash or on purpose, replaces its rows instead of
 adding to them.  Readers of the folder see every slice.
 """
@@ -10,18 +10,13 @@ adding to them.  Readers of the folder see every slice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 LOAD_COLUMN = "load"
 
 
 def write_slice(df: DataFrame, path: str, load: str) -> None:
     """Replace the rows of ``load`` in the table at ``path`` with ``df``."""
-    (df.withColumn(LOAD_COLUMN, F.lit(load))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(LOAD_COLUMN)
-       .parquet(path))
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{LOAD_COLUMN}={load}")
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
