@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lightpath.llm.language import held_out
-from lightpath.llm.rows import map_batches
+from lightpath.llm.rows import map_batches, store
 
 SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
 WORD = re.compile(r"[^\W\d_]+")
@@ -86,31 +86,30 @@ class Bags:
     sentence_of: np.ndarray  # of each feature
     bag_of: np.ndarray  # of each sentence
 
-    @staticmethod
-    def of(labels: list[int], found: list[list[list[int]]]) -> Bags:
-        """From one list of sentences, each a list of features, per document."""
-        kept = [sentences or [[]] for sentences in found]
-        flat = [features for sentences in kept for features in sentences]
-        return Bags(np.array(labels, float), np.array([f for features in flat for f in features], np.int64),
-                    np.repeat(np.arange(len(flat)), [len(features) for features in flat]),
-                    np.repeat(np.arange(len(kept)), [len(sentences) for sentences in kept]))
-
-
-def telling_features(bags: Bags) -> np.ndarray:
-    """Features that occur in toxic documents clearly more or less often than in clean ones."""
-    present = np.unique(bags.bag_of[bags.sentence_of] * FEATURES + bags.features)
-    toxic, present = bags.labels[present // FEATURES] > 0, present % FEATURES
-    n1 = int(bags.labels.sum())
-    n0 = len(bags.labels) - n1
-    a, b = np.bincount(present[toxic], minlength=FEATURES), np.bincount(present[~toxic], minlength=FEATURES)
+
+def telling_features(labelled: DataFrame) -> np.ndarray:
+    """Features that occur in toxic documents of ``(toxic, text)`` clearly more or less often than in clean ones."""
+    def scan(batches):
+        known, totals = Remembered(word_features), np.zeros((2, FEATURES + 1), np.int64)
+        for batch in batches:
+            for toxic, text in zip(batch.column("toxic").to_pylist(), batch.column("text").to_pylist()):
+                present = {f for word in set(WORD.findall(text.lower())) for f in known[word]}
+                totals[toxic, [*present, FEATURES]] += 1  # the last column counts documents
+        seen = np.flatnonzero(totals.any(0))
+        yield {"feature": seen, "clean": totals[0, seen], "toxic": totals[1, seen]}
+
+    table = (map_batches(labelled, scan, "feature int, clean long, toxic long").groupBy("feature")
+             .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow())
+    feature, b, a = (table[name].to_numpy() for name in ("feature", "clean", "toxic"))
+    n0, n1 = b[feature == FEATURES].sum(), a[feature == FEATURES].sum()
     with np.errstate(divide="ignore", invalid="ignore"):
         pooled = (a + b) / (n0 + n1)
         chi = (a / n1 - b / n0) ** 2 / (pooled * (1 - pooled) * (1 / n0 + 1 / n1))
-    return np.flatnonzero(chi > LEAST_CHI_SQUARE)
+    return np.sort(feature[(chi > LEAST_CHI_SQUARE) & (feature < FEATURES)])
 
 
-def fit(bags: Bags, toxic_share: float, steps: int = 300, rate: float = 0.05, decay: float = 0.0001) -> ToxicityModel:
-    """Noisy-or maximum likelihood with Adam.
+def fit(bags: Bags, used: np.ndarray, toxic_share: float, steps: int = 300, rate: float = 0.05, decay: float = 0.0001) -> ToxicityModel:
+    """Noisy-or maximum likelihood with Adam; only the features in ``used`` get a weight.
 
     Both classes weigh the same in training; ``toxic_share`` is the share in the data at large.
     With one class only there is nothing to learn, and every text gets a score that follows its length alone.
@@ -119,7 +118,6 @@ def fit(bags: Bags, toxic_share: float, steps: int = 300, rate: float = 0.05, de
     prior = float(np.log(toxic_share / (1 - toxic_share))) if 0 < toxic_share < 1 else 0.0
     if not len(labels) or labels.min() == labels.max():
         return ToxicityModel(weights, bias, prior)
-    used = telling_features(bags)
     column = np.full(FEATURES, -1)
     column[used] = np.arange(len(used))
     flat = column[bags.features]
@@ -149,25 +147,25 @@ def train(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_C
     shares = {row.toxic: row["count"] for row in marked.groupBy("toxic").count().collect()}
     chosen = [marked.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
               for toxic in (0, 1)]
-    rows = (documents.select("doc_id", "text").where("text IS NOT NULL")
-                     .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("toxic", "text"))
+    rows = store(documents.select("doc_id", "text").where("text IS NOT NULL")
+                 .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("toxic", "text"), "toxicity-sample")
+    used = telling_features(rows)
 
     def scan(batches):
-        known = Remembered(word_features)
+        telling = set(used.tolist())
+        known = Remembered(lambda word: [f for f in word_features(word) if f in telling])
         for batch in batches:
             found = [[[f for word in words for f in known[word]] for _, _, words in sentences(text)] or [[]]
                      for text in batch.column("text").to_pylist()]
             yield {"toxic": batch.column("toxic"), "found": found}
 
     table = map_batches(rows, scan, "toxic int, found array<array<int>>").toArrow().combine_chunks()
-    if not len(table):
-        return fit(Bags.of([], []), 0.0)
     found = table["found"].combine_chunks()
     each = found.flatten()
-    bags = Bags(table["toxic"].to_numpy().astype(float), each.flatten().to_numpy().astype(np.int64),
+    bags = Bags(table["toxic"].to_numpy().astype(float), each.flatten().to_numpy(),
                 np.repeat(np.arange(len(each)), each.value_lengths().to_numpy()),
                 np.repeat(np.arange(len(found)), found.value_lengths().to_numpy()))
-    return fit(bags, shares.get(1, 0) / max(1, sum(shares.values())))
+    return fit(bags, used, shares.get(1, 0) / max(1, sum(shares.values())))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, sentence_limit: float = 0.5) -> DataFrame:
