@@ -183,9 +183,10 @@ def reject_outliers(identified: DataFrame, calibration: F.Column, quantile: floa
     and a language without calibration rows rejects nothing.
     """
     identified = store(identified, "identified")
+    # One row per language: small enough to broadcast, and a shuffle by language would fill a few tasks only.
     limits = identified.where(calibration).groupBy("lang_pred").agg(
         F.percentile_approx("cost", quantile, 10_000).alias("limit"))
-    return identified.join(limits, "lang_pred", "left").withColumn(
+    return identified.join(F.broadcast(limits), "lang_pred", "left").withColumn(
         "rejected", F.col("cost").isNull() | F.coalesce(F.col("cost") > F.col("limit"), F.lit(False))).drop("limit")
 
 
