@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lightpath.session import new_run_folder
 from lightpath.sources.tables import table_path
 from lightpath.streaming import jobs
+from lightpath.streaming.ledger import read_committed
 
 
 def _settings(data_dir: str) -> jobs.StreamSettings:
@@ -22,9 +23,8 @@ def _settings(data_dir: str) -> jobs.StreamSettings:
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The named columns of a history table (the ``load`` partition column is left out)."""
-    columns = [part.strip().split(" ")[0] for part in schema.split(",")]
-    return spark.read.schema(schema).parquet(path).select(*columns)
+    """The committed rows of a history table, without the ``load`` partition column."""
+    return read_committed(spark, path, schema).drop("load")
 
 
 OFS_TABLE_SCHEMA = "id BIGINT, device_id BIGINT, port1 INT, port2 INT, created_at TIMESTAMP"
@@ -50,11 +50,16 @@ def wss_stream_ingest(spark: SparkSession, data_dir: str, run_dir: str | None =
     return _read(spark, os.path.join(warehouse, jobs.WSS_TABLE), WSS_TABLE_SCHEMA)
 
 
-def telemetry_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Run both ingest flows as independent queries; report stored and quarantined rows per flow."""
+def telemetry_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                     settings: jobs.StreamSettings | None = None) -> DataFrame:
+    """Run both ingest flows as independent queries; report stored and quarantined rows per flow.
+
+    ``settings`` replaces the captured records as the source, for example by a broker with
+    ``startingOffsets`` among its options.
+    """
     run_dir = run_dir or new_run_folder(spark, "telemetry_ingest")
     warehouse = os.path.join(run_dir, "warehouse")
-    settings = _settings(data_dir)
+    settings = settings or _settings(data_dir)
     queries = [
         jobs.start_ofs_ingest(spark, settings, warehouse, os.path.join(run_dir, "checkpoints", "ofs")),
         jobs.start_wss_ingest(spark, settings, warehouse, os.path.join(run_dir, "checkpoints", "wss")),
@@ -65,15 +70,17 @@ def telemetry_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = N
 
 def ingest_report(spark: SparkSession, warehouse: str) -> DataFrame:
     """Stored and quarantined row counts of both history tables (zero before any batch)."""
-    def count(table: str, schema: str, flow: str, column: str) -> DataFrame:
-        return _read(spark, os.path.join(warehouse, table), f"{schema}, load STRING").agg(
-            F.count(F.lit(1)).alias(column)).select(F.lit(flow).alias("flow"), column)
-
-    quarantine = "device_id BIGINT, reason STRING"
-    stored = count(jobs.OFS_TABLE, OFS_TABLE_SCHEMA, "ofs", "stored_rows").unionByName(
-        count(jobs.WSS_TABLE, WSS_TABLE_SCHEMA, "wss", "stored_rows"))
-    refused = count(jobs.OFS_QUARANTINE, quarantine, "ofs", "quarantined_rows").unionByName(
-        count(jobs.WSS_QUARANTINE, quarantine, "wss", "quarantined_rows"))
+    def count(rows: DataFrame, flow: str, column: str) -> DataFrame:
+        return rows.agg(F.count("*").alias(column)).select(F.lit(flow).alias("flow"), column)
+
+    def refusals(table: str, quarantine: str) -> DataFrame:
+        return read_committed(spark, os.path.join(warehouse, quarantine), "device_id BIGINT, reason STRING",
+                              ledger_of=os.path.join(warehouse, table))
+
+    stored = count(_read(spark, os.path.join(warehouse, jobs.OFS_TABLE), OFS_TABLE_SCHEMA), "ofs", "stored_rows").unionByName(
+        count(_read(spark, os.path.join(warehouse, jobs.WSS_TABLE), WSS_TABLE_SCHEMA), "wss", "stored_rows"))
+    refused = count(refusals(jobs.OFS_TABLE, jobs.OFS_QUARANTINE), "ofs", "quarantined_rows").unionByName(
+        count(refusals(jobs.WSS_TABLE, jobs.WSS_QUARANTINE), "wss", "quarantined_rows"))
     return stored.join(refused, "flow")
 
 

@@ -1,75 +1,58 @@
 """Replay-safe micro-batch sinks for ``foreachBatch``.
 
 Each micro-batch is written as its own ``load`` slice of a Parquet table
-(see :mod:`lightpath.streaming.tables`) and then recorded in a small ledger
-beside the table.  A batch already in the ledger is skipped, so a replay
-after a restart adds nothing and keeps its ids; a batch that failed between
-writing and recording is written again over its own slice with the same ids.
+(see :mod:`lightpath.streaming.tables`) and then committed to the table's ledger
+(see :mod:`lightpath.streaming.ledger`).  A committed batch is skipped when it is
+replayed, so it keeps its ids; one that failed between writing and committing is
+written again over its own slice, and readers do not see it before.
 
 Row ids are dense and increase with ``(partition, offset, pos)`` inside a
-batch, continuing above every id the table already holds.  They are derived
-without a global sort: rows are counted per block of 1024 offsets, block
-start ids come from a running sum over that small count table, and each
-block numbers its own rows.
+batch, continuing above every id the table already holds.
 """
 
 from __future__ import annotations
 
 import logging
-import os
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lightpath.streaming.tables import write_slice
+from lightpath.streaming.ledger import Ledger, block_of, without_handled
+from lightpath.streaming.tables import slice_path, write_slice
 
 LOG = logging.getLogger(__name__)
-LEDGER_DIR = "_ledger"
-LEDGER_SCHEMA = "sink STRING, batch_id BIGINT, first_id BIGINT, stored BIGINT, refused BIGINT, created_at TIMESTAMP"
-ID_BLOCK_BITS = 10
 
 
 def assign_ids(rows: DataFrame, base: int) -> DataFrame:
-    """Add ``id`` = base + 1, base + 2, ... in ``(partition, offset, pos)`` order."""
-    block = F.shiftright(F.col("offset"), ID_BLOCK_BITS)
-    counts = rows.groupBy("partition", block.alias("_blk")).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("partition", "_blk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = counts.select("partition", "_blk", (F.sum("_n").over(running) - F.col("_n")).alias("_start"))
-    within = Window.partitionBy("partition", "_blk").orderBy("offset", "pos")
-    numbered = rows.withColumn("_blk", block).join(starts, ["partition", "_blk"])
-    return numbered.withColumn(
-        "id", F.lit(base) + F.col("_start") + F.row_number().over(within)).drop("_blk", "_start")
+    """Add ``id`` = base + 1, base + 2, ... in ``(partition, offset, pos)`` order.
 
-
-def read_ledger(spark: SparkSession, table_path: str) -> DataFrame:
-    path = os.path.join(table_path, LEDGER_DIR)
-    try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], LEDGER_SCHEMA)
-        raise
-
-
-def slice_rows(spark: SparkSession, path: str, written: DataFrame, load: str) -> int:
-    """Rows of one ``load`` slice as stored (an empty slice leaves no files)."""
-    schema = written.schema.add("load", "string")
-    return spark.read.schema(schema).parquet(path).where(F.col("load") == load).count()
+    Sums run in levels: over the topic partitions, over the blocks of offsets in each, and
+    over the rows of each block.  No task sorts more than one of these.
+    """
+    counts = rows.groupBy("partition", block_of().alias("_block")).agg(F.count("*").alias("_n"))
+    totals = counts.groupBy("partition").agg(F.sum("_n").alias("_total"))
+    before = totals.select("partition", (F.sum("_total").over(Window.orderBy("partition")) - F.col("_total")).alias("_before"))
+    blocks = Window.partitionBy("partition").orderBy("_block")
+    starts = counts.join(before, "partition").select(
+        "partition", "_block", (F.col("_before") + F.sum("_n").over(blocks) - F.col("_n")).alias("_start"))
+    within = Window.partitionBy("partition", "_block").orderBy("offset", "pos")
+    return (rows.withColumn("_block", block_of()).join(starts, ["partition", "_block"])
+            .withColumn("id", F.lit(base) + F.col("_start") + F.row_number().over(within)).drop("_block", "_start"))
 
 
 @dataclass
 class HistorySink:
-    """``foreachBatch`` callback appending a batch's entries to a history table exactly once.
+    """``foreachBatch`` callback appending the entries of decoded snapshots to a history table exactly once.
 
-    ``split(batch) -> (stored, refused)``: stored rows carry ``partition,
+    ``split(snapshots) -> (stored, refused)``: stored rows carry ``partition,
     offset, pos`` and the table columns; refused rows carry a ``reason`` and
     go to the quarantine table.  ``sink`` names this writer (one per
     checkpoint) so that its batch ids never collide with another writer's.
     ``on_error="raise"`` stops the query so the batch is replayed on
-    restart; ``"skip"`` logs the failure and moves on.
+    restart; ``"skip"`` logs the failure and moves on, and none of the batch's rows are seen.
     """
 
     table_path: str
@@ -79,6 +62,9 @@ class HistorySink:
     clock: Callable[[], datetime] | None = None
     on_error: str = "raise"
 
+    def __post_init__(self):
+        self.ledger = Ledger(self.table_path, self.sink)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         try:
             self._write(batch, batch_id)
@@ -89,24 +75,17 @@ class HistorySink:
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ledger = read_ledger(spark, self.table_path)
-        done = ledger.where((F.col("sink") == self.sink) & (F.col("batch_id") == batch_id)).limit(1).count()
-        if done:
+        if self.ledger.holds(spark, batch_id):
             return
-        base = ledger.agg(F.max(F.col("first_id") + F.col("stored") - 1)).first()[0] or 0
-        created_at = (self.clock or (lambda: datetime.now(timezone.utc)))()
-        load = f"{self.sink}-{batch_id:012d}"
-        batch = batch.persist()
+        created_at = F.lit((self.clock or (lambda: datetime.now(timezone.utc)))()).cast("timestamp")
+        load = self.ledger.load(batch_id)
+        fresh = without_handled(batch, self.ledger.handled(spark)).persist()
         try:
-            stored, refused = self.split(batch)
-            stored = assign_ids(stored, base).withColumn("created_at", F.lit(created_at).cast("timestamp"))
-            refused = refused.withColumn("created_at", F.lit(created_at).cast("timestamp"))
-            write_slice(refused, self.quarantine_path, load)  # first: if it fails, no stored row is visible
+            stored, refused = self.split(fresh)
+            write_slice(refused.withColumn("created_at", created_at), self.quarantine_path, load)
+            stored = assign_ids(stored, self.ledger.last_id).withColumn("created_at", created_at)
             write_slice(stored, self.table_path, load)
-            n_stored = slice_rows(spark, self.table_path, stored, load)
-            n_refused = slice_rows(spark, self.quarantine_path, refused, load)
+            written = spark.read.schema(stored.schema).parquet(slice_path(self.table_path, load)).count()
+            self.ledger.commit(fresh, batch_id, written)
         finally:
-            batch.unpersist()
-        entry = spark.createDataFrame(
-            [(self.sink, batch_id, base + 1, n_stored, n_refused, created_at)], LEDGER_SCHEMA)
-        entry.write.mode("append").parquet(os.path.join(self.table_path, LEDGER_DIR))
+            fresh.unpersist()

@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 LOAD_COLUMN = "load"
 
 
+def slice_path(path: str, load: str) -> str:
+    """The folder of one slice."""
+    return f"{path.rstrip('/')}/{LOAD_COLUMN}={load}"
+
+
 def write_slice(df: DataFrame, path: str, load: str) -> None:
     """Replace the rows of ``load`` in the table at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{LOAD_COLUMN}={load}")
+    df.write.mode("overwrite").parquet(slice_path(path, load))
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

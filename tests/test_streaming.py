@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from lightpath.operators import decode, history
 from lightpath.sources.topics import RECORD_SCHEMA
 from lightpath.streaming import jobs
+from lightpath.plans.streaming import OFS_TABLE_SCHEMA
+from lightpath.streaming.ledger import read_committed
 from lightpath.streaming.sinks import HistorySink
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, tzinfo=dt.timezone.utc)
@@ -69,8 +71,7 @@ def test_ofs_ingest_exactly_once(spark):
 def test_replayed_batch_adds_nothing_and_keeps_ids(spark):
     root = tempfile.mkdtemp(prefix="replay-")
     first, _, _ = _ofs_batches()
-    batch = decode.explode_entries(decode.ofs_snapshots(
-        spark.createDataFrame(first, RECORD_SCHEMA), distinct=False))
+    batch = decode.ofs_snapshots(spark.createDataFrame(first, RECORD_SCHEMA), distinct=False)
     sink = HistorySink(os.path.join(root, "t"), os.path.join(root, "q"), "s1", jobs._ofs_split)
     sink(batch, 0)
     before = sorted(tuple(r) for r in spark.read.parquet(os.path.join(root, "t")).select("id", "port2").collect())
@@ -82,7 +83,7 @@ def test_replayed_batch_adds_nothing_and_keeps_ids(spark):
 def test_failed_batch_is_skipped_only_on_request(spark):
     root = tempfile.mkdtemp(prefix="skip-")
     first, _, _ = _ofs_batches()
-    batch = decode.explode_entries(decode.ofs_snapshots(spark.createDataFrame(first, RECORD_SCHEMA), distinct=False))
+    batch = decode.ofs_snapshots(spark.createDataFrame(first, RECORD_SCHEMA), distinct=False)
 
     def broken(_):
         raise RuntimeError("made-up write failure")
@@ -127,3 +128,56 @@ def test_attenuation_windows_keep_late_rows(spark):
     got = sorted((r.port_number, r.slices, r.min_att, r.max_att, r.avg_att)
                  for r in jobs.attenuation_windows(spark, warehouse).collect())
     assert got == [(1, 3, 1.0, 5.0, 3.0), (2, 1, None, None, None)]
+
+
+def _snapshots(spark, *rows):
+    """Decoded snapshots of (offset, device, egress port), all in topic partition 0."""
+    records = [_record("OFS_telemetry", o, d, [{"port_in": 1, "port_out": p}], 1.0) for o, d, p in rows]
+    return decode.ofs_snapshots(spark.createDataFrame(records, RECORD_SCHEMA), distinct=False)
+
+
+def _stored(spark, path):
+    return sorted((r.id, r.port2) for r in read_committed(spark, path, OFS_TABLE_SCHEMA).collect())
+
+
+def test_repeats_count_once_and_late_records_are_stored(spark):
+    root = tempfile.mkdtemp(prefix="ranges-")
+    table, quarantine = os.path.join(root, "t"), os.path.join(root, "q")
+    sink = HistorySink(table, quarantine, "s1", jobs._ofs_split)
+    sink(_snapshots(spark, (0, 1, 10), (1, 1, 11), (5000, 1, 12)), 0)
+    sink(_snapshots(spark, (1, 1, 11), (5001, 1, 13)), 1)
+    restarted = HistorySink(table, quarantine, "s1", jobs._ofs_split)
+    restarted(_snapshots(spark, (1, 1, 11), (5001, 1, 13)), 1)  # replayed after a restart
+    restarted(_snapshots(spark, (0, 1, 10), (2, 1, 14), (2, 1, 14), (5000, 1, 12)), 2)  # 2 arrives late
+    assert _stored(spark, table) == [(1, 10), (2, 11), (3, 12), (4, 13), (5, 14)]
+    other = HistorySink(table, quarantine, "s2", jobs._ofs_split)  # a new checkpoint over the same table
+    other(_snapshots(spark, (0, 1, 10), (3, 1, 15)), 0)
+    assert _stored(spark, table)[-1] == (6, 15)
+    handled = other.ledger.handled(spark).orderBy("first").collect()
+    assert [tuple(r) for r in handled] == [(0, 0, 3), (0, 5000, 5001)]
+
+
+def test_skipped_batch_leaves_nothing_visible(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="skipped-")
+    table = os.path.join(root, "t")
+    sink = HistorySink(table, os.path.join(root, "q"), "s1", jobs._ofs_split, on_error="skip")
+    sink(_snapshots(spark, (0, 1, 10)), 0)
+    with monkeypatch.context() as patch:
+        def fail(*_):
+            raise RuntimeError("made-up failure between writing and committing")
+        patch.setattr(sink.ledger, "commit", fail)
+        sink(_snapshots(spark, (1, 1, 11)), 1)
+    sink(_snapshots(spark, (2, 1, 12)), 2)
+    assert _stored(spark, table) == [(1, 10), (2, 12)]
+
+
+def test_state_batches_start_from_the_last_full_state(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "FULL_STATE_EVERY", 2)
+    path = os.path.join(tempfile.mkdtemp(prefix="full-state-"), jobs.STATE_TABLE)
+    sink = jobs.StateUpsertSink(path, "s1")
+    for batch, row in enumerate([(0, 1, 10), (1, 2, 20), (2, 3, 30), (3, 1, 11), (4, 3, 31)]):
+        sink(_snapshots(spark, row), batch)
+    full = spark.read.parquet(f"{path}/load=s1-{4:012d}").collect()
+    assert sorted((r.device_id, r.profile[0].port_out) for r in full) == [(1, 11), (2, 20), (3, 31)]
+    state = jobs.current_state(spark, os.path.dirname(path)).collect()
+    assert sorted((r.device_id, r.port_out) for r in state) == [(1, 11), (2, 20), (3, 31)]
