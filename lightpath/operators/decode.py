@@ -20,16 +20,16 @@ SNAPSHOT_COLUMNS = ["partition", "offset", "device_id", "profile", "snapshot_ts"
 
 
 def _decode(records: DataFrame, topic: str, decoder) -> DataFrame:
-    recs = topic_records(records.select("key", "value", "topic", "partition", "offset"), topic)
+    recs = topic_records(records.select("key", "value", "topic", "partition", "offset", "timestamp"), topic)
     return recs.select(
         "partition", "offset",
         key_to_device(F.col("key")).alias("device_id"),
-        decoder(F.col("value")).alias("msg"),
-    ).select("partition", "offset", "device_id", "msg.profile", "msg.snapshot_ts")
+        decoder(F.col("value")).alias("msg"), "timestamp",
+    ).select("partition", "offset", "device_id", "msg.profile", "msg.snapshot_ts", "timestamp")
 
 
 def ofs_snapshots(records: DataFrame, distinct: bool = True) -> DataFrame:
-    """One row per fiber switch record: ``partition, offset, device_id, profile, snapshot_ts``.
+    """One row per fiber switch record: ``partition, offset, device_id, profile, snapshot_ts, timestamp``.
 
     Undecodable values keep their row with a null profile and time.
     """
@@ -43,17 +43,17 @@ def wss_snapshots(records: DataFrame, distinct: bool = True, precision: str = "f
     return decoded.dropDuplicates(["partition", "offset"]) if distinct else decoded
 
 
-def explode_entries(snapshots: DataFrame) -> DataFrame:
+def explode_entries(snapshots: DataFrame, *carry: str) -> DataFrame:
     """One row per profile element with its 0-based ``pos``; null or empty profiles give none.
 
     A null element gives a row whose entry fields are null.
     """
     exploded = snapshots.select(
-        "partition", "offset", "device_id", F.posexplode("profile").alias("pos", "entry"),
+        "partition", "offset", "device_id", *carry, F.posexplode("profile").alias("pos", "entry"),
     )
     fields = [f.name for f in snapshots.schema["profile"].dataType.elementType.fields]
     return exploded.select("partition", "offset", "pos", "device_id",
-                           *[F.col("entry")[f].alias(f) for f in fields])
+                           *[F.col("entry")[f].alias(f) for f in fields], *carry)
 
 
 def ofs_entry_reason():

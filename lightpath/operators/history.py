@@ -170,36 +170,28 @@ def changed_snapshots(snapshots: DataFrame) -> DataFrame:
 def cross_connect_intervals(snapshots: DataFrame) -> DataFrame:
     """Maximal runs of consecutive snapshots of a device that all list a cross-connect.
 
-    A run starts where the pair is missing from the previous snapshot and
-    ends where it is missing from the next; the k-th start of a pair pairs
-    with its k-th end.
+    A run starts where the pair is missing from the previous snapshot and ends where it is
+    missing from the next.  Neighbouring pair lists are compared inside the row, so only
+    starts and ends are exploded; the event after a start is always the end of its run.
     """
-    seq = snapshot_sequence(snapshots, rank=True).select(
-        "partition", "offset", "snapshot_ts", "rank",
-        F.col("prev.partition").alias("prev_p"), F.col("prev.offset").alias("prev_o"),
-        F.col("next.partition").alias("next_p"), F.col("next.offset").alias("next_o"))
-    occ = usable(snapshots).select(
-        "partition", "offset", "device_id", F.explode(ofs_pairs(F.col("profile"))).alias("e"),
-    ).select("partition", "offset", "device_id", "e.port_in", "e.port_out")
-    pair = ["device_id", "port_in", "port_out"]
-    linked = occ.join(seq, ["partition", "offset"])
-    present = occ.select(*[F.col(c).alias(f"_{c}") for c in pair],
-                         F.col("partition").alias("_p"), F.col("offset").alias("_o"))
-
-    def edge(p_col: str, o_col: str) -> DataFrame:
-        cond = [F.col(c) == F.col(f"_{c}") for c in pair] + [
-            F.col(p_col) == F.col("_p"), F.col(o_col) == F.col("_o")]
-        return linked.join(present, cond, "left_anti").select(*pair, "rank", "snapshot_ts")
-
-    per_pair = Window.partitionBy(*pair).orderBy("rank")
-    starts = edge("prev_p", "prev_o").withColumn("k", F.row_number().over(per_pair))
-    ends = edge("next_p", "next_o").withColumn("k", F.row_number().over(per_pair))
-    runs = starts.alias("s").join(ends.alias("e"), [*pair, "k"])
+    lists = usable(snapshots).select("device_id", *ORDER, ofs_pairs(F.col("profile")).alias("pairs"))
+    seq = with_neighbours(lists, ["device_id"], ORDER, hour_bucket(F.col("snapshot_ts")), carry=["pairs"], rank=True)
+
+    def missing_from(neighbour: str, kind: int) -> Column:
+        pairs = F.when(F.col(neighbour).isNull(), F.col("pairs")).otherwise(F.array_except("pairs", f"{neighbour}.pairs"))
+        return F.transform(pairs, lambda e: F.struct(F.lit(kind).alias("kind"), e["port_in"].alias("port_in"),
+                                                     e["port_out"].alias("port_out")))
+
+    events = seq.select("device_id", "rank", "snapshot_ts",
+                        F.explode(F.concat(missing_from("prev", 0), missing_from("next", 1))).alias("e"),
+                        ).select("device_id", "rank", "snapshot_ts", "e.*")
+    runs = with_neighbours(events, ["device_id", "port_in", "port_out"], ["rank", "kind"], F.shiftright("rank", 10),
+                           carry=["snapshot_ts"], prev=False).where("kind = 0")
     return runs.select(
-        *pair,
-        epoch_to_timestamp(F.col("s.snapshot_ts")).alias("first_seen"),
-        epoch_to_timestamp(F.col("e.snapshot_ts")).alias("last_seen"),
-        (F.col("e.rank") - F.col("s.rank") + 1).cast("bigint").alias("snapshots"),
+        "device_id", "port_in", "port_out",
+        epoch_to_timestamp(F.col("snapshot_ts")).alias("first_seen"),
+        epoch_to_timestamp(F.col("next.snapshot_ts")).alias("last_seen"),
+        (F.col("next.rank") - F.col("rank") + 1).cast("bigint").alias("snapshots"),
     )
 
 

@@ -5,7 +5,7 @@ a null status means the device was unreachable.  Device type ``'ofs'``
 answers in namespaced XML, every other type in tab-separated slices.
 
 Bodies are parsed in the task that scanned them; repeated captures of a
-poll are removed afterwards, on the much smaller parsed rows.
+poll are removed afterwards by their id, so profiles are shuffled only where a job uses them.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from lightpath.functions.checked import float32, timestamp_to_epoch
 from lightpath.functions.slices_tsv import parse_slices
 from lightpath.functions.snapshot_json import encode_snapshot
 from lightpath.functions.xconnect_xml import parse_cross_connects
+from lightpath.operators.ordering import with_neighbours
 from lightpath.sources.topics import OFS_TOPIC, WSS_TOPIC
 
 # Namespace a fiber switch answers in when the inventory names none.
@@ -48,13 +49,13 @@ def ofs_profiles(polls: DataFrame, namespaces: DataFrame, default_ns: str = DEFA
     wanted = polls.where(_xml_wanted()).select("poll_id", "device_id", "body")
     parsed = _with_namespace(wanted, namespaces, default_ns).select(
         "poll_id", "device_id", parse_cross_connects(F.col("body"), F.col("namespace")).alias("x"))
-    return parsed.select("poll_id", "device_id", "x.parsed", "x.profile").distinct()
+    return parsed.select("poll_id", "device_id", "x.parsed", "x.profile").dropDuplicates(["poll_id"])
 
 
 def wss_profiles(polls: DataFrame) -> DataFrame:
     """Active slices of every wave shaper poll answered with status 200; one row per poll."""
     wanted = polls.where(~_is_ofs() & (F.col("http_status") == 200)).select("poll_id", "device_id", "body")
-    return parse_slices(wanted, "body", "x").select("poll_id", "device_id", "x.parsed", "x.profile").distinct()
+    return parse_slices(wanted, "body", "x").select("poll_id", "device_id", "x.parsed", "x.profile").dropDuplicates(["poll_id"])
 
 
 def outcomes(polls: DataFrame, namespaces: DataFrame, default_ns: str = DEFAULT_NAMESPACE) -> DataFrame:
@@ -90,7 +91,7 @@ def outcomes(polls: DataFrame, namespaces: DataFrame, default_ns: str = DEFAULT_
     return parsed.select(
         "poll_id", "device_id", "device_type", "polled_at",
         outcome.alias("outcome"), ofs_profile.alias("ofs_profile"), wss_profile.alias("wss_profile"),
-    ).distinct()
+    ).dropDuplicates(["poll_id"])
 
 
 def outcome_summary(outcome_rows: DataFrame) -> DataFrame:
@@ -99,6 +100,26 @@ def outcome_summary(outcome_rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("polls"))
 
 
+def outages(outcome_rows: DataFrame) -> DataFrame:
+    """Runs of consecutive failed polls per device, with the poll that ended each.
+
+    Only the first and last poll of a run are kept after the neighbour search; the event
+    after a first poll is always the last one of its run.
+    """
+    order = ["polled_at", "poll_id"]
+    rows = outcome_rows.select("device_id", *order, (F.col("outcome") != "ok").alias("failed"))
+    seq = with_neighbours(rows, ["device_id"], order, F.date_trunc("day", "polled_at"), carry=["failed"], rank=True)
+    edges = F.array_compact(F.array(F.when(~F.coalesce("prev.failed", F.lit(False)), 0),
+                                    F.when(~F.coalesce("next.failed", F.lit(False)), 1)))
+    events = seq.where("failed").select("device_id", "rank", "poll_id", "polled_at",
+                                        F.col("next.polled_at").alias("following"), F.explode(edges).alias("kind"))
+    runs = with_neighbours(events, ["device_id"], ["rank", "kind"], F.shiftright("rank", 10),
+                           carry=["following"], prev=False).where("kind = 0")
+    return runs.select(F.col("poll_id").alias("first_poll_id"), "device_id", F.col("polled_at").alias("down_since"),
+                       F.col("next.following").alias("recovered_at"),
+                       (F.col("next.rank") - F.col("rank") + 1).cast("bigint").alias("failed_polls"))
+
+
 def snapshot_messages(outcome_rows: DataFrame) -> DataFrame:
     """One broker record per publishable poll: ``poll_id, topic, key, value``.
 

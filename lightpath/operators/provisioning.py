@@ -158,45 +158,74 @@ def replay_control(state: DataFrame, usable: DataFrame, requests: DataFrame) ->
     return joined.where(survives).select("device_id", "port_in", F.col("ev.port_out").alias("port_out"))
 
 
-def verify_plans(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Compare each plan with its device's first fiber switch snapshot published after submission.
+def planned_pairs(rows: DataFrame) -> DataFrame:
+    """Per plan and ingress port, the egress port of its last row."""
+    return rows.groupBy("plan_id", "device_id", "submitted_at", "port_in").agg(
+        F.max_by("port_out", "seq").alias("planned_port_out"))
+
 
-    The forward as-of lookup is bucketed by hour: a plan first looks among
-    its device's snapshots of its own hour, then takes the first snapshot of
-    the next hour that has any.  Neither step gathers a device's whole
-    history in one task.
+def nearest_snapshot(planned: DataFrame, snapshots: DataFrame, later: bool) -> DataFrame:
+    """``(plan_id, device_id, snap)``: the first snapshot after submission, or the last one before it.
+
+    ``snap`` holds the snapshot's time, partition and offset, or is null.  Plans and snapshots
+    are lined up per device and hour; where the plan's own hour has no answer, it comes from a
+    summary with one row per hour.  No task sorts a device's whole history.
     """
-    planned = rows.groupBy("plan_id", "device_id", "submitted_at", "port_in").agg(
-        F.max_by("port_out", "seq").alias("planned_port_out"))
-    plans = planned.select("plan_id", "device_id", "submitted_at").distinct().withColumn(
-        "t", timestamp_to_epoch(F.col("submitted_at")).cast("double")).withColumn(
-        "bucket", F.floor(F.col("t") / 3600))
-    keys = usable(snapshots).select("device_id", "snapshot_ts", "partition", "offset").withColumn(
-        "bucket", F.floor(F.col("snapshot_ts") / 3600))
+    way, edge = (F.desc, F.min) if later else (F.asc, F.max)
     key = F.struct("snapshot_ts", "partition", "offset")
-    same_hour = keys.join(plans.select("plan_id", "device_id", "bucket", "t"), ["device_id", "bucket"]).where(
-        F.col("snapshot_ts") > F.col("t")).groupBy("plan_id").agg(F.min(key).alias("same_hour"))
-    firsts = keys.groupBy("device_id", "bucket").agg(F.min(key).alias("first"))
-    marks = firsts.select("device_id", "bucket", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("plan_id"),
-                          "first").unionByName(
-        plans.select("device_id", "bucket", F.lit(1).alias("kind"), "plan_id",
-                     F.lit(None).cast(firsts.schema["first"].dataType).alias("first")))
-    ahead = Window.partitionBy("device_id").orderBy("bucket", "kind").rowsBetween(1, Window.unboundedFollowing)
-    later_hour = marks.withColumn("later", F.first("first", ignorenulls=True).over(ahead)).where(
-        F.col("kind") == 1).select("plan_id", "later")
-    chosen = plans.join(same_hour, "plan_id", "left").join(later_hour, "plan_id", "left").select(
-        "plan_id", F.coalesce("same_hour", "later").alias("snap"))
-    seen = snapshots.select("partition", "offset", "profile").join(
-        chosen.where(F.col("snap").isNotNull()).select(
-            "plan_id", F.col("snap.partition").alias("partition"), F.col("snap.offset").alias("offset")),
-        ["partition", "offset"])
-    observed = seen.select("plan_id", F.explode("profile").alias("e")).where(
-        F.col("e.port_in").isNotNull() & F.col("e.port_out").isNotNull()).groupBy(
-        "plan_id", F.col("e.port_in").alias("port_in")).agg(F.min("e.port_out").alias("observed_port_out"))
-    result = planned.join(chosen, "plan_id", "left").join(observed, ["plan_id", "port_in"], "left")
+    seen = usable(snapshots).select("device_id", F.lit(None).cast("string").alias("plan_id"),
+                                    F.col("snapshot_ts").alias("t"), key.alias("snap"))
+    plans = planned.select("device_id", "plan_id", "submitted_at").distinct().select(
+        "device_id", "plan_id", timestamp_to_epoch(F.col("submitted_at")).cast("double").alias("t"),
+        F.lit(None).cast(seen.schema["snap"].dataType).alias("snap"))
+    events = seen.unionByName(plans).withColumn("hour", F.floor(F.col("t") / 3600))
+    # At equal times the plan comes first in either direction, so that snapshot does not count.
+    within = Window.partitionBy("device_id", "hour").orderBy(way("t"), F.col("snap").isNotNull(), way("snap"))
+    across = Window.partitionBy("device_id").orderBy(way("hour"))
+    hours = events.groupBy("device_id", "hour").agg(edge("snap").alias("edge")).select(
+        "device_id", "hour", F.last("edge", ignorenulls=True).over(
+            across.rowsBetween(Window.unboundedPreceding, -1)).alias("other_hour"))
+    same_hour = F.last("snap", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, -1))
+    return events.withColumn("same_hour", same_hour).where("plan_id IS NOT NULL").join(
+        hours, ["device_id", "hour"]).select("plan_id", "device_id", F.coalesce("same_hour", "other_hour").alias("snap"))
+
+
+def pairs_at(chosen: DataFrame, snapshots: DataFrame, name: str) -> DataFrame:
+    """Per plan and ingress port, the smallest egress port in the plan's chosen snapshot, as ``name``."""
+    keys = chosen.where(F.col("snap").isNotNull()).select("plan_id", "snap.partition", "snap.offset")
+    return (snapshots.select("partition", "offset", "profile").join(keys, ["partition", "offset"])
+            .select("plan_id", F.explode("profile").alias("e"))
+            .where(F.col("e.port_in").isNotNull() & F.col("e.port_out").isNotNull())
+            .groupBy("plan_id", F.col("e.port_in").alias("port_in")).agg(F.min("e.port_out").alias(name)))
+
+
+def verify_plans(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Compare each plan with its device's first fiber switch snapshot published after submission."""
+    planned = planned_pairs(rows)
+    chosen = nearest_snapshot(planned, snapshots, later=True)
+    observed = pairs_at(chosen, snapshots, "observed_port_out")
+    result = planned.join(chosen.drop("device_id"), "plan_id").join(observed, ["plan_id", "port_in"], "left")
     status = (F.when(F.col("snap").isNull(), "no_snapshot")
               .when(F.col("observed_port_out").isNull(), "missing")
               .when(F.col("observed_port_out") == F.col("planned_port_out"), "applied")
               .otherwise("different"))
     return result.select("plan_id", "port_in", "device_id", "planned_port_out", "observed_port_out",
                          status.alias("status"))
+
+
+def preview_plans(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """What each plan would do to the pairs its device last reported before submission.
+
+    ``effect`` is ``add``, ``change`` or ``untouched`` (also for reported pairs that the plan
+    does not name), and ``no_snapshot`` for all pairs of a plan whose device had reported nothing.
+    """
+    planned = planned_pairs(rows)
+    chosen = nearest_snapshot(planned, snapshots, later=False)
+    both = planned.select("plan_id", "port_in", "planned_port_out").join(
+        pairs_at(chosen, snapshots, "current_port_out"), ["plan_id", "port_in"], "full")
+    effect = (F.when(F.col("snap").isNull(), "no_snapshot")
+              .when(F.col("current_port_out").isNull(), "add")
+              .when(F.col("current_port_out") != F.col("planned_port_out"), "change")
+              .otherwise("untouched"))
+    return both.join(chosen, "plan_id").select("plan_id", "port_in", "device_id", "current_port_out",
+                                               "planned_port_out", effect.alias("effect"))

@@ -49,6 +49,11 @@ def poll_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.outcome_summary(_outcomes(spark, data_dir))
 
 
+def device_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of failed polls: when it began, when the device answered again, and its length."""
+    return ops.outages(_outcomes(spark, data_dir))
+
+
 def device_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last poll, last success, last outcome and last published record of every device."""
     records = topic_records(read_records(spark, data_dir, "key", "topic", "timestamp"), *SNAPSHOT_TOPICS)

@@ -87,6 +87,12 @@ def plan_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.verify_plans(ops.usable_rows(_parsed(spark, data_dir)), snapshots)
 
 
+def plan_payload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs each plan would add, change or leave, against the device's last snapshot before submission."""
+    snapshots = decode.ofs_snapshots(read_records(spark, data_dir))
+    return ops.preview_plans(ops.usable_rows(_parsed(spark, data_dir)), snapshots)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the inventory edits that need no plan parsing.
 

@@ -55,6 +55,39 @@ def required_columns_gate(spark: SparkSession, data_dir: str, warehouse: str | N
     return spark.read.parquet(refused).where(F.col("load") == load).drop("load")
 
 
+def strict_batch_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                        load: str = "strict_batch_ingest") -> DataFrame:
+    """Store entries in batches of five seconds of broker time, each whole or not at all.
+
+    One entry without a required value refuses its batch.  The batch report is written first;
+    the history tables then take the batches it accepts, replacing this load's earlier rows.
+    """
+    warehouse = warehouse or new_run_folder(spark, "strict_batch_ingest")
+    records = read_records(spark, data_dir)
+    flows = {
+        "ofs": (decode.explode_entries(decode.ofs_snapshots(records), "timestamp"),
+                decode.ofs_entry_reason(), decode.ofs_history_rows, "ofs_profile"),
+        "wss": (decode.active_slices(decode.explode_entries(decode.wss_snapshots(records), "timestamp")),
+                decode.wss_entry_reason(), decode.wss_history_rows, "wss16000a_profile"),
+    }
+    start = F.window("timestamp", "5 seconds")["start"].alias("batch_start")
+    reports = []
+    for flow, (entries, reason, _, _) in flows.items():
+        counts = entries.select(start, reason.isNotNull().cast("long").alias("bad")).groupBy("batch_start").agg(
+            F.count("*").alias("entries"), F.sum("bad").alias("invalid"))
+        reports.append(counts.select(F.lit(flow).alias("flow"), "batch_start", "entries", "invalid",
+                                     F.when(F.col("invalid") == 0, F.col("entries")).otherwise(0).alias("stored")))
+    path = f"{warehouse}/ingest_batches"
+    write_slice(reports[0].unionByName(reports[1]), path, load)
+    report = spark.read.schema(reports[0].schema.add("load", "string")).parquet(path).where(
+        F.col("load") == load).drop("load")
+    for flow, (entries, _, rows, table) in flows.items():
+        accepted = report.where((F.col("flow") == flow) & (F.col("invalid") == 0)).select("batch_start")
+        whole = entries.select("*", start).join(accepted, "batch_start", "left_semi")
+        write_slice(rows(whole), f"{warehouse}/{table}", load)
+    return report
+
+
 def corrupt_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot records that carry no usable profile, with the reason."""
     return quality.corrupt_records(read_records(spark, data_dir))
