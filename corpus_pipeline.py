@@ -16,23 +16,38 @@ from lightpath.sources.tables import read_table
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+# Names a row by its id and text, so that null and repeated ids do not mix up different documents.
+ROW = "concat_ws('/', doc_id, hex(xxhash64(text)))"
+
+
+def rows_of(docs: DataFrame) -> DataFrame:
+    """What the filters read: each text under the name of its row."""
+    return docs.select(F.expr(ROW).alias("doc_id"), "text")
+
+
+def keep(docs: DataFrame, names: DataFrame, how: str) -> DataFrame:
+    """The documents whose rows are (``left_semi``) or are not (``left_anti``) among the ``doc_id`` of ``names``."""
+    names = store(names.select(F.col("doc_id").alias("row")).distinct(), "rows")
+    return docs.select(F.expr(ROW).alias("row"), *COLUMNS).join(names, "row", how)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that score below 0.5; the classifier learns from the ``labels`` table."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    return docs.select(*COLUMNS).join(_ids(toxicity.score_toxicity(docs, model).where("score >= 0.5")), "doc_id", "left_anti")
+    found = toxicity.score_toxicity(rows_of(docs), model).where("score >= 0.5")
+    return keep(docs, found, "left_anti").select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates; repeated ids keep one row."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id OR component_id IS NULL").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near-duplicates, and one of equal rows."""
+    first = simhash.near_duplicates(rows_of(docs)).where("doc_id = component_id")
+    return keep(docs, first, "left_semi").dropDuplicates(["row"]).select(*COLUMNS)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a copy of a benchmark item."""
-    found = leaks.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.select(*COLUMNS).join(_ids(found), "doc_id", "left_anti")
+    found = leaks.find_leaks(rows_of(docs), read_table(spark, sf_dir, "benchmark"))
+    return keep(docs, found, "left_anti").select(*COLUMNS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +69,6 @@ STAGES = [
 ]
 
 
-def _ids(found: DataFrame) -> DataFrame:
-    return store(found.select("doc_id").distinct(), "dropped")
-
-
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` table; returns the packed pieces."""
     docs = read_table(spark, sf_dir, "documents")

@@ -164,15 +164,19 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, radius: int =
     Documents belong together if a chain of fingerprints, each within ``radius`` bits of the
     next, connects them; the group is named after its smallest doc_id.  Equal texts share a
     fingerprint and are compared once.  Null, empty and wordless texts have fingerprint zero
-    and are linked like any other.
+    and are linked like any other.  Different texts under one repeated id stay apart, and a
+    group has a null name only if all its ids are null.
     """
     marked = store(fingerprints(documents, shingle), "fingerprints")
     distinct = store(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
-    ends = [distinct.select(F.col("fingerprint").alias(end), F.col("least").alias(f"least_{end}")) for end in "ab"]
+    # Nodes sort by doc_id, null ids last, so that a component's smallest node carries its name.
+    node = F.struct(F.col("least").isNull().alias("unnamed"), "least", "fingerprint")
+    ends = [distinct.select(F.col("fingerprint").alias(end), node.alias(f"node_{end}")) for end in "ab"]
     links = link_fingerprints(distinct, radius).join(ends[0], "a").join(ends[1], "b")
-    groups = connected_components(links.select(F.col("least_a").alias("a"), F.col("least_b").alias("b")))
-    named = distinct.join(groups, F.col("least") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "least").alias("component_id"))
+    groups = connected_components(links.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))).select(
+        F.col("node.fingerprint").alias("fingerprint"), F.struct("component.least").alias("component"))
+    named = distinct.join(groups, "fingerprint", "left").select(
+        "fingerprint", F.when(F.col("component").isNull(), F.col("least")).otherwise(F.col("component.least")).alias("component_id"))
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
