@@ -34,8 +34,7 @@ def keep(docs: DataFrame, names: DataFrame, how: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that score below 0.5; the classifier learns from the ``labels`` table."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    found = toxicity.score_toxicity(rows_of(docs), model).where("score >= 0.5")
-    return keep(docs, found, "left_anti").select(*COLUMNS)
+    return toxicity.drop_toxic(docs.select(*COLUMNS), model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -193,6 +194,24 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, sentence_limit: f
                        f"doc_id {kind}, score double, offending {SPAN_TYPE}")
 
 
+def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """``documents``, with all columns, without those that score ``limit`` or more.
+
+    Texts are scored and dropped in the task that reads them, so none is shuffled and rows with null
+    or repeated ids are judged one by one.  Null and wordless texts stay.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def scan(batches):
+        weight_of = Remembered(shared.value.word_weight)
+        for batch in batches:
+            scores = [shared.value.score(sentences(text or ""), weight_of)[0] for text in batch.column("text").to_pylist()]
+            kept = batch.filter(pa.array([score < limit for score in scores], pa.bool_()))
+            yield {name: kept.column(name) for name in kept.schema.names}
+
+    return map_batches(documents, scan, documents.schema)
+
+
 def toxicity_report(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Train on the labels of four fifths of the documents and score all of them."""
     model = train(documents, labels.where(~held_out()))
