@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lightpath.functions.checked import text_to_int32, timestamp_to_epoch
 from lightpath.functions.plan_csv import column_index, data_lines, split_fields
 from lightpath.functions.xconnect_xml import render_payload
-from lightpath.operators.history import usable
+from lightpath.operators.history import ofs_pairs, usable
 
 SOURCE, DESTINATION = "source_port", "destination_port"
 
@@ -229,3 +229,27 @@ def preview_plans(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
               .otherwise("untouched"))
     return both.join(chosen, "plan_id").select("plan_id", "port_in", "device_id", "current_port_out",
                                                "planned_port_out", effect.alias("effect"))
+
+
+def state_drift(state: DataFrame, rows: DataFrame, requests: DataFrame, newest: DataFrame) -> DataFrame:
+    """Where devices' ``newest`` snapshots differ from what inventory, plans and requests ask for.
+
+    Only plans and requests up to a device's snapshot count.  ``drift`` is ``missing`` (expected,
+    not reported), ``unexpected`` (reported, not expected) or ``different`` (another egress port).
+    An ingress port reported with several egress ports counts with the smallest.
+    """
+    seen = newest.select("device_id", "snapshot_ts")
+
+    def until_snapshot(events: DataFrame, time: str) -> DataFrame:
+        return events.join(seen, "device_id").where(
+            timestamp_to_epoch(F.col(time)).cast("double") <= F.col("snapshot_ts")).drop("snapshot_ts")
+
+    expected = replay_control(state.join(seen, "device_id", "left_semi"), until_snapshot(rows, "submitted_at"),
+                              until_snapshot(requests, "requested_at")).withColumnRenamed("port_out", "expected_port_out")
+    observed = newest.select("device_id", F.explode(ofs_pairs(F.col("profile"))).alias("e")).groupBy(
+        "device_id", F.col("e.port_in").alias("port_in")).agg(F.min("e.port_out").alias("observed_port_out"))
+    drift = (F.when(F.col("observed_port_out").isNull(), "missing")
+             .when(F.col("expected_port_out").isNull(), "unexpected")
+             .when(F.col("expected_port_out") != F.col("observed_port_out"), "different"))
+    return expected.join(observed, ["device_id", "port_in"], "full").select(
+        "device_id", "port_in", "expected_port_out", "observed_port_out", drift.alias("drift")).where("drift IS NOT NULL")

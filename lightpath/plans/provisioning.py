@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lightpath.operators import decode
+from lightpath.operators import decode, history
 from lightpath.operators import provisioning as ops
 from lightpath.session import new_run_folder
 from lightpath.sources.tables import read_table
@@ -93,6 +93,19 @@ def plan_payload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.preview_plans(ops.usable_rows(_parsed(spark, data_dir)), snapshots)
 
 
+def cross_connect_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cross-connects that a fiber switch reports otherwise than inventory, plans and requests say.
+
+    The newest snapshot of each device is written to ``<out_dir>/newest_snapshots`` first, so
+    that the topic is decoded once.
+    """
+    path = os.path.join(out_dir or new_run_folder(spark, "cross_connect_drift"), "newest_snapshots")
+    history.latest_snapshot(decode.ofs_snapshots(read_records(spark, data_dir), distinct=False)).write.mode(
+        "overwrite").parquet(path)
+    return ops.state_drift(_state(spark, data_dir), ops.usable_rows(_parsed(spark, data_dir)),
+                           _requests(spark, data_dir), spark.read.parquet(path))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the inventory edits that need no plan parsing.
 

@@ -6,13 +6,17 @@ tables as ``<name>.parquet``, and returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lightpath.operators import decode, quality, stats
 from lightpath.session import new_run_folder
-from lightpath.sources.topics import read_records
-from lightpath.streaming.tables import write_slice
+from lightpath.sources.topics import OFS_TOPIC, SNAPSHOT_TOPICS, WSS_TOPIC, read_records, records_since, topic_records
+from lightpath.streaming.tables import slice_path, write_slice
+
+RELOAD_SINCE = datetime(2026, 3, 2, 12, 0, 0, tzinfo=timezone.utc)
 
 
 def ofs_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +92,34 @@ def strict_batch_ingest(spark: SparkSession, data_dir: str, warehouse: str | Non
     return report
 
 
+def telemetry_reload(spark: SparkSession, data_dir: str, since: datetime = RELOAD_SINCE, precision: str = "double",
+                     warehouse: str | None = None, load: str = "telemetry_reload") -> DataFrame:
+    """Load both history tables again from a broker time on, with measurements as they were sent.
+
+    Each run replaces the rows that ``load`` wrote before, also those of entries refused for a missing
+    required value, which go to the quarantine tables.  Returns the stored entries of both tables.
+    """
+    warehouse = warehouse or new_run_folder(spark, "telemetry_reload")
+    records = records_since(topic_records(read_records(spark, data_dir), *SNAPSHOT_TOPICS), since)
+    flows = (
+        (OFS_TOPIC, "ofs_profile", decode.explode_entries(decode.ofs_snapshots(records)),
+         decode.ofs_entry_reason(), decode.ofs_history_rows),
+        (WSS_TOPIC, "wss16000a_profile",
+         decode.active_slices(decode.explode_entries(decode.wss_snapshots(records, precision=precision))),
+         decode.wss_entry_reason(), decode.wss_history_rows),
+    )
+    stored = []
+    for topic, table, entries, reason, rows in flows:
+        valid, refused = decode.split_gate(entries, reason)
+        write_slice(refused, f"{warehouse}/{table}_quarantine", load)
+        write_slice(rows(valid), f"{warehouse}/{table}", load)
+        stored.append(spark.read.schema(rows(valid).schema).parquet(slice_path(f"{warehouse}/{table}", load))
+                      .withColumn("topic", F.lit(topic)))
+    return stored[0].unionByName(stored[1], allowMissingColumns=True).select(
+        "topic", "partition", "offset", "pos", "device_id", "port1", "port2", "frequency", "attenuation", "phase",
+        "port_number")
+
+
 def corrupt_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot records that carry no usable profile, with the reason."""
     return quality.corrupt_records(read_records(spark, data_dir))

@@ -8,6 +8,7 @@ record; a redelivered record is an identical row.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,17 @@ def topic_records(records: DataFrame, *topics: str) -> DataFrame:
     return records.where(F.col("topic").isin(list(topics)))
 
 
+def records_since(records: DataFrame, since: datetime) -> DataFrame:
+    """Records from each topic partition's first offset created at or after ``since`` on, as a broker seeks.
+
+    Later offsets count even if their own time is earlier.  A partition without such an offset gives nothing.
+    """
+    starts = records.where(F.col("timestamp") >= F.lit(since)).groupBy("topic", "partition").agg(
+        F.min("offset").alias("start"))
+    # One row per topic partition, which a broker's own limits keep to some thousands.
+    return records.join(F.broadcast(starts), ["topic", "partition"]).where("offset >= start").drop("start")
+
+
 def stream_records(spark: SparkSession, source: str, topics: tuple[str, ...] | None = None,
                    source_format: str = "parquet", options: dict | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
