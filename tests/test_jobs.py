@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from lightpath.plans import polling, provisioning, streaming, telemetry
 from lightpath.sources.topics import RECORD_SCHEMA
@@ -38,7 +39,7 @@ RECORDS = [
     record("OFS_telemetry", 6, 1, snapshot(2, (1, 12), (1, 10), (1, 10))),
     record("OFS_telemetry", 7, 77, "not json"),
     record("WSS_16000A_telemetry", 0, 3, spectrum(-10, (191.25, 1.0, 0.0, 1), (191.5, 3.0, 0.0, 1), (None, 1.0, 0.0, 2), (192.0, 1.0, 0.0, 0))),
-    record("WSS_16000A_telemetry", 6, 3, spectrum(6, (192.0, 5.0, 0.0, 1), (191.0, None, 0.0, 2))),
+    record("WSS_16000A_telemetry", 6, 3, spectrum(6, (192.0, 5.0, 0.1, 1), (191.0, None, 0.0, 2))),
 ]
 POLLS = [
     (1, 1, "ofs", 0, 200, GOOD), (2, 1, "ofs", 60, None, None), (3, 1, "ofs", 120, 503, "busy"),
@@ -61,11 +62,18 @@ def fleet(spark, tmp_path_factory):
         "plan_files": ([("a", 1, at(1).replace(tzinfo=utc), HEADER + "1,11\n3,30\n1,12\n"),
                         ("b", 55, at(1).replace(tzinfo=utc), HEADER + "1,1\n")],
                        "plan_id string, device_id long, submitted_at timestamp, content string"),
-        "control_requests": ([(1, 66, "delete_all", None, at(9).replace(tzinfo=utc))],
+        "xconnect_state": ([(1, 1, 10), (1, 4, 40), (2, 8, 80), (2, 9, 90), (5, 1, 1)],
+                           "device_id long, port_in int, port_out int"),
+        "control_requests": ([(1, 66, "delete_all", None, at(9).replace(tzinfo=utc)),
+                              (2, 2, "delete_pair", " 9", at(-1).replace(tzinfo=utc)),
+                              (3, 2, "delete_all", None, at(9).replace(tzinfo=utc))],
                              "request_id long, device_id long, action string, pair_id string, requested_at timestamp"),
     }
     for name, (rows, schema) in tables.items():
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        table = spark.createDataFrame(rows, schema)
+        if name == "xconnect_state":
+            table = table.withColumn("observed_at", F.lit(at(-60).replace(tzinfo=utc)))
+        table.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     return folder
 
 
@@ -115,6 +123,23 @@ def test_plans_against_snapshots(spark, fleet):
         ("b", 1, 55, None, 1, "no_snapshot"))
 
 
+def test_drift_counts_only_what_came_before_the_snapshot(spark, fleet):
+    """Device 2 is cleared after its snapshot, so only the deletion of port 9 counts; device 5 never reported."""
+    assert rows(provisioning.cross_connect_drift(spark, fleet)) == expected(
+        (1, 1, 12, 10, "different"), (1, 3, 30, None, "missing"), (1, 4, 40, None, "missing"),
+        (2, 1, None, 11, "unexpected"), (2, 8, 80, None, "missing"))
+
+
+def test_reload_replaces_its_rows_and_keeps_precision(spark, fleet, tmp_path):
+    since = at(5).replace(tzinfo=dt.timezone.utc)
+    for _ in range(2):
+        found = telemetry.telemetry_reload(spark, fleet, since, warehouse=str(tmp_path))
+        assert rows(found, "offset", "pos", "port1", "port2", "frequency", "attenuation", "phase") == expected(
+            (6, 0, 1, 12, None, None, None), (6, 1, 1, 10, None, None, None), (6, 2, 1, 10, None, None, None),
+            (6, 0, None, None, 192.0, 5.0, 0.1), (6, 1, None, None, 191.0, None, 0.0))
+        assert spark.read.parquet(f"{tmp_path}/ofs_profile").count() == 3
+
+
 def test_ingest_tables(spark, fleet):
     wss = streaming.wss_stream_ingest(spark, fleet)
     assert rows(wss, "device_id", "frequency", "attenuation", "port_number") == expected(
