@@ -1,12 +1,12 @@
 """Benchmark items that leaked into training documents.
 
-Rare five-word runs of an item are the seeds: a document that holds one is aligned
-with the item there, word by word (Smith-Waterman), so edited and interrupted copies
-score nearly as high as exact ones.
+Every five-word run of an item is a seed: a document that holds one is aligned with the
+item there, word by word (Smith-Waterman), so edited and interrupted copies score nearly
+as high as exact ones.  Places that share too few words with the item to reach the least
+score are passed over without aligning, which keeps common phrases cheap and loses nothing.
 
 The benchmark is the query set.  It is taken in blocks of bounded size, and each block
-is held against all documents in two passes: one counts how often the item's runs
-occur in the corpus, one aligns.  Nothing is shuffled but counts.
+is held against all documents in one pass.  Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -15,24 +15,32 @@ from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lightpath.llm.rows import map_batches, store
 from lightpath.llm.words import WORD, WordHashes, run_hashes
 
 RUN = 5
-# Share of an item's runs that serve as seeds, rarest first.
-RARE_SHARE = 0.5
 # Words of benchmark text held against the documents at once.
 BLOCK_WORDS = 2_000_000
 # Least alignment score, as a share of the score of a complete copy.
 LEAST_SHARE = 0.6
 MATCH, MISS, GAP = 2, -1, 1
+# Seeds in a row are aligned together over at most this many lengths of the item, so that
+# text which repeats itself endlessly costs linear time.
+REACH = 16
 _FILTER_BITS = 22
 
 
+def margin(size):
+    """Words by which the begin of a copy may shift between two of its seeds."""
+    return size // 4 + RUN
+
+
 class Items:
-    """A block of benchmark items and their runs, sorted for lookup."""
+    """A block of benchmark items and their runs, sorted for lookup.
+
+    Places of one run that lie close together in an item are one entry, from ``first`` to ``last``.
+    """
 
     def __init__(self, ids: list, texts: list[str]):
         hashes = WordHashes()
@@ -40,11 +48,14 @@ class Items:
         runs = [run_hashes(words, RUN) for words in self.words]
         item = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
         place = np.concatenate([np.arange(len(r)) for r in runs] or [np.empty(0, int)])
-        self.set_runs(np.concatenate(runs or [np.empty(0, np.uint64)]), item, place)
-
-    def set_runs(self, runs: np.ndarray, item: np.ndarray, place: np.ndarray) -> None:
-        order = np.argsort(runs, kind="stable")
-        self.runs, self.item, self.place = runs[order], item[order], place[order]
+        runs = np.concatenate(runs or [np.empty(0, np.uint64)])
+        order = np.lexsort((place, item, runs))
+        runs, item, place = runs[order], item[order], place[order]
+        shift = margin(np.array([len(words) for words in self.words], int))
+        new = np.ones(len(runs) + 1, bool)
+        new[1:-1] = (runs[1:] != runs[:-1]) | (item[1:] != item[:-1]) | (np.diff(place) > shift[item[1:]])
+        self.runs, self.item, self.first = runs[new[:-1]], item[new[:-1]], place[new[:-1]]
+        self.last = place[new[1:]]
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.runs >> np.uint64(64 - _FILTER_BITS)] = True
 
@@ -56,15 +67,6 @@ class Items:
         entries = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         return np.repeat(at, counts), entries
 
-    def keep_rarest(self, frequency: dict[int, int]) -> None:
-        """Drop each item's more frequent runs; at equal frequency earlier runs stay."""
-        often = np.array([frequency.get(int(run), 0) for run in self.runs.view(np.int64)])
-        order = np.lexsort((self.place, often, self.item))
-        sizes = np.bincount(self.item, minlength=len(self.ids))
-        rank = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        chosen = order[rank < np.ceil(RARE_SHARE * np.repeat(sizes, sizes))]
-        self.set_runs(self.runs[chosen], self.item[chosen], self.place[chosen])
-
 
 def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     """Best local alignment: its score, and the end of the aligned part of ``words``."""
@@ -80,22 +82,48 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def leaks_in(words: np.ndarray, items: Items) -> Iterator[tuple[int, float, int, int]]:
+def copies_in(wanted: np.ndarray, words: np.ndarray, low: int, high: int, least_share: float) -> Iterator[tuple[float, int, int]]:
+    """(share, first word, word after the last) of the copies of an item between two places, best first."""
+    parts = [(low, high)]
+    while parts:
+        low, high = parts.pop()
+        # Only words that occur here can match, so their share is the most an alignment can reach.
+        if np.isin(wanted, words[low:high]).sum() / len(wanted) < least_share:
+            continue
+        score, end = align(wanted, words[low:high])
+        share = score / (MATCH * len(wanted))
+        if score and share >= least_share:
+            _, length = align(wanted[::-1], words[low:low + end][::-1])
+            yield share, low + end - length, low + end
+            parts += [(low, low + end - length), (low + end, high)]
+
+
+def leaks_in(words: np.ndarray, items: Items, least_share: float) -> Iterator[tuple[int, float, int, int]]:
     """(item, share, first word, word after the last) for every copy of an item among ``words``."""
     at, entries = items.find(run_hashes(words, RUN))
-    item, begin = items.item[entries], at - items.place[entries]
+    if not len(at):
+        return
+    item = items.item[entries]
+    seeded = np.unique(item)
+    sizes = np.array([len(items.words[i]) for i in seeded])
+    present = np.isin(np.concatenate([items.words[i] for i in seeded]), words)
+    possible = np.add.reduceat(present, np.cumsum(sizes) - sizes, dtype=int) / sizes >= least_share
+    chosen = np.flatnonzero(possible[np.searchsorted(seeded, item)])
+    item, at, entries = item[chosen], at[chosen], entries[chosen]
+    begin, until = at - items.last[entries], at - items.first[entries]  # where the copy may begin
     order = np.lexsort((begin, item))
-    item, begin = item[order], begin[order]
-    i = 0
+    item, begin, until = (column[order].tolist() for column in (item, begin, until))
+    i, done = 0, (-1, 0)  # the last item found, and the end of its last copy
     while i < len(item):
         wanted = items.words[item[i]]
-        margin, k = len(wanted) // 4 + RUN, i + 1
-        while k < len(item) and item[k] == item[i] and begin[k] - begin[k - 1] <= margin:
-            k += 1
-        low, high = max(0, begin[i] - margin), begin[k - 1] + len(wanted) + margin
-        score, end = align(wanted, words[low:high])
-        _, length = align(wanted[::-1], words[low:low + end][::-1])
-        yield int(item[i]), score / (MATCH * len(wanted)), int(low + end - length), int(low + end)
+        shift, k, top = margin(len(wanted)), i + 1, until[i]
+        while (k < len(item) and item[k] == item[i] and begin[k] - top <= shift
+               and begin[k] - begin[i] <= REACH * len(wanted)):
+            top, k = max(top, until[k]), k + 1
+        low = max(0, begin[i] - shift, done[1] if done[0] == item[i] else 0)
+        for share, start, end in copies_in(wanted, words, low, top + len(wanted) + shift, least_share):
+            yield item[i], share, start, end
+            done = item[i], max(end, done[1] if done[0] == item[i] else 0)
         i = k
 
 
@@ -126,30 +154,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, share double, start int, end int"
     found = None
     for items in item_blocks(benchmark):
-        every = context.broadcast(items)
-
-        def count(batches, every=every):
-            hashes, totals = WordHashes(), np.zeros(len(every.value.runs), np.int64)
-            for batch in batches:
-                for text in batch.column("text").to_pylist():
-                    _, entries = every.value.find(run_hashes(hashes.of(WORD.findall(text.lower())), RUN))
-                    np.add.at(totals, entries, 1)
-            seen = np.flatnonzero(totals)
-            yield {"run": every.value.runs[seen].view(np.int64), "n": totals[seen]}
-
-        counts = map_batches(texts.select("text"), count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-        items.keep_rarest({row.run: row.n for row in counts.collect()})
-        rare = context.broadcast(items)
+        shared = context.broadcast(items)
 
-        def scan(batches, rare=rare):
+        def scan(batches, shared=shared):
             hashes = WordHashes()
             for batch in batches:
                 rows = []
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                    leaks = [leak for leak in leaks_in(hashes.of(WORD.findall(text.lower())), rare.value)
-                             if leak[1] >= least_share]
+                    leaks = list(leaks_in(hashes.of(WORD.findall(text.lower())), shared.value, least_share))
                     spans = [match.span() for match in WORD.finditer(text)] if leaks else []
-                    rows += [(doc_id, rare.value.ids[item], share, spans[min(a, len(spans) - 1)][0], spans[min(b, len(spans)) - 1][1])
+                    rows += [(doc_id, shared.value.ids[item], share, spans[min(a, len(spans) - 1)][0], spans[min(b, len(spans)) - 1][1])
                              for item, share, a, b in leaks]
                 if rows:
                     yield dict(zip(("doc_id", "item_id", "share", "start", "end"), map(list, zip(*rows))))

@@ -171,6 +171,26 @@ def test_leaks_survive_edits(spark, rng):
     assert texts[0][rows[0, 0].start:rows[0, 0].end] == items[0].upper()
 
 
+def test_leaks_survive_an_edit_in_every_tenth_word(spark, rng):
+    item = sentence(rng, 40)
+    edited = " ".join("changed" if i % 10 == 5 else word for i, word in enumerate(item.split()))
+    bench = spark.createDataFrame([(0, item)], "item_id long, text string")
+    around = [sentence(rng, 50), sentence(rng, 50)]
+    for texts in ([edited], [edited, item], [edited, item, item]):
+        texts = [f"{around[0]} {text} {around[1]}" for text in texts]
+        rows = {r.doc_id: r for r in leaks.find_leaks(table(spark, texts), bench).collect()}
+        assert set(rows) == set(range(len(texts))) and rows[0].share == pytest.approx(0.85)
+
+
+def test_every_copy_of_an_item_with_a_repeated_phrase_is_found(spark, rng):
+    phrase = sentence(rng, 6)
+    item = " ".join([sentence(rng, 8), phrase, sentence(rng, 7), phrase, sentence(rng, 13)])
+    bench = spark.createDataFrame([(0, item)], "item_id long, text string")
+    rows = leaks.find_leaks(table(spark, [f"{item} {item} {item}"]), bench).collect()
+    assert sorted((r.start, r.end, r.share) for r in rows) == [
+        (i * (len(item) + 1), i * (len(item) + 1) + len(item), 1.0) for i in range(3)]
+
+
 def test_personal_data_spans(spark):
     # All of these are invented for the test.
     text = "é a@b.c_d@e.fg 1.2.3.4 999.1.1.1 card 4111 1111 1111 1111 +1 (555) 010-9999 IBAN GB82 WEST 1234 5698 7654 32"
