@@ -13,18 +13,21 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Splits text as the vocabulary's own pre-tokenizer does.
 PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
+# Tokens of the vocabulary that the byte pairs do not build; where a text holds one, it is that single token.
+SPECIAL = {"<|endoftext|>": 50256}
+
 
 @cache
 def tokenizer(path: str) -> tiktoken.Encoding:
-    """The vocabulary at ``path``, loaded once per process; special tokens are ordinary text."""
+    """The vocabulary at ``path``, loaded once per process."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def token_ids(text: str, path: str) -> np.ndarray:
     """Ids of ``text`` as little-endian unsigned 32-bit numbers."""
-    return tokenizer(path).encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)
+    return tokenizer(path).encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
 
 
 def default_ranks() -> str:

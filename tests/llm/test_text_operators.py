@@ -56,7 +56,8 @@ def test_odd_and_empty_tables(spark, name):
 def test_token_ids_equal_the_published_tokenizer():
     reference = pytest.importorskip("tokenizers").Tokenizer.from_file(
         os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    for text in ["It's  a test,\n\n  yes \t1234!", "  ñandú 中文　x\r\n", "", "a" * 3000]:
+    for text in ["It's  a test,\n\n  yes \t1234!", "  ñandú 中文　x\r\n", "", "a" * 3000,
+                 "a<|endoftext|>b", "x  <|endoftext|> \n<|endoftext|><|endoftext|", "<|endoftext|>"]:
         assert tokens.token_ids(text, tokens.default_ranks()).tolist() == reference.encode(
             text, add_special_tokens=False).ids
 
