@@ -39,6 +39,13 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{1,4}){3,8}(?![A-Za-z0-9])")
+# Characters of an account number in each country that issues them.
+IBAN_SIZES = {country: int(size) for size, countries in {
+    "15": "NO", "16": "BE", "18": "DK FI FK FO GL NL SD", "19": "MK SI", "20": "AT BA EE KZ LT LU MN XK",
+    "21": "CH HR LI LV", "22": "BG BH CR DE GB GE IE ME RS VA", "23": "AE GI IL IQ OM SO TL",
+    "24": "AD CZ ES MD PK RO SA SE SK TN VG", "25": "LY PT ST", "26": "IS TR", "27": "BI DJ FR GR IT MC MR SM",
+    "28": "AL AZ BY CY DO GT HN HU LB NI PL SV", "29": "BR EG PS QA UA", "30": "JO KW MU YE", "31": "MT SC",
+    "32": "LC", "33": "RU"}.items() for country in countries.split()}
 _SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,128}(?![A-Za-z0-9+/_-])")
 _DIGIT = re.compile(r"[0-9]")
 
@@ -88,10 +95,18 @@ def mod97(code: str) -> bool:
 
 
 def ibans(text: str) -> Iterator[tuple[int, int]]:
-    for match in _IBAN.finditer(text):
-        code = match.group().replace(" ", "")
-        if 15 <= len(code) <= 34 and mod97(code):
-            yield match.span()
+    """Account numbers.  Words and numbers around one can look like parts of it, so every end at a space
+    is tried, first the one that fits the country, then from the longest; and so is every later start."""
+    match = _IBAN.search(text)
+    while match:
+        start, found = match.start(), match.group()
+        codes = [(start + end, found[:end].replace(" ", ""))
+                 for end in range(len(found), 0, -1) if end == len(found) or found[end] == " "]
+        codes.sort(key=lambda code: len(code[1]) != IBAN_SIZES.get(found[:2]))
+        end = next((end for end, code in codes if 15 <= len(code) <= 34 and mod97(code)), None)
+        if end:
+            yield start, end
+        match = _IBAN.search(text, end or start + 1)
 
 
 def secrets(text: str) -> Iterator[tuple[int, int]]:

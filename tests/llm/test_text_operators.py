@@ -204,6 +204,16 @@ def test_personal_data_spans(spark):
     assert pii.mask("mail a@b.c now", pii.find_spans("mail a@b.c now")) == "mail <EMAIL> now"
 
 
+@pytest.mark.parametrize("before, after", [
+    ("", ""), ("", " BIC COBADEFF"), ("", " EUR 500"), ("", " 12 A"), ("REF AB12 ", " BIC"), ("", ", then")])
+def test_account_numbers_among_capitals_and_numbers(before, after):
+    # Published sample numbers, in invented sentences.
+    for code in ("DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "NO93 8601 1117 947"):
+        text = f"IBAN {before}{code}{after}"
+        assert [text[a:b] for a, b in pii.ibans(text)] == [code]
+    assert not list(pii.ibans("IBAN DE88 3704 0044 0532 0130 00" + after))
+
+
 @pytest.fixture(scope="module")
 def corpus(spark, data_root):
     return [spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels")]
