@@ -1,7 +1,9 @@
 """Passages that recur across documents, exactly or with small edits.
 
 Paragraphs are cut at sentence ends, and long sentences at certain words, so that a
-passage pasted into the middle of another paragraph still yields equal pieces.  Pieces
+passage pasted into the middle of another paragraph still yields equal pieces.  Where a
+piece is short, the words before or after it are added.  Paragraphs are pieces too, and
+compared with each other, so one with a few changed words is found as a whole.  Pieces
 whose MinHash signatures agree in a band are candidates; exact Jaccard similarity of
 their five-word shingles decides; connected pieces form a group, of which the first
 stays and the others are marked for removal.
@@ -23,6 +25,10 @@ from lightpath.llm.words import WORD, WordHashes, run_hashes
 SHINGLE = 5
 SIMILARITY = 0.8
 LEAST_WORDS = 8
+# Kinds of pieces.  Joined ones have LEAST_WORDS words, few enough that only equal ones are similar.
+SENTENCE, PARAGRAPH, JOINED = 0, 1, 2
+# Longer paragraphs are compared by their sentences only, so that a block of paragraphs fits in memory.
+MOST_WORDS = 2000
 # With 4 bands of 2 values a pair of similarity 0.8 becomes a candidate in 98 of 100 cases.
 BANDS, ROWS = 4, 2
 # A sentence is cut after every word whose hash is a multiple of this, if it is longer than LONG words.
@@ -31,27 +37,41 @@ CUT, LONG = 12, 32
 BLOCK = 256
 FILTER_BITS = 27
 
-_SENTENCE = re.compile(r"[^.!?\n]+")
+_SENTENCE_END, _LINE_END = re.compile(r"[.!?\n]+"), re.compile(r"\n+")
 _SEEDS = np.array([xxhash.xxh64_intdigest(b"row", seed) | 1 for seed in range(BANDS * ROWS)], np.uint64)
 _NONE = np.uint64(2**64 - 1)
 
 
-def pieces(text: str, hashes: WordHashes) -> list[tuple[int, int, list[str]]]:
-    """(start, end, words) of every piece with enough words; positions count code points."""
-    out = []
-    for sentence in _SENTENCE.finditer(text):
-        words = WORD.findall(sentence.group().lower())
-        if len(words) <= LONG:
-            if len(words) >= LEAST_WORDS:
-                out.append((*sentence.span(), words))
+def pieces(text: str, hashes: WordHashes) -> list[tuple[int, int, list[str], int]]:
+    """(start, end, words, kind) of every piece; positions count code points."""
+    spans = [match.span() for match in WORD.finditer(text)]
+    words, n = [text[a:b].lower() for a, b in spans], len(spans)
+    if n < LEAST_WORDS:
+        return []
+    begins = np.array([a for a, _ in spans])
+
+    def borders(mark: re.Pattern) -> np.ndarray:
+        return np.unique([0, *np.searchsorted(begins, [match.start() for match in mark.finditer(text)]), n])
+
+    cuts = borders(_SENTENCE_END)
+    sizes = np.diff(cuts)
+    within = np.repeat(sizes > LONG, sizes) & (hashes.of(words) % np.uint64(CUT) == 0)
+    cuts = np.union1d(cuts, np.flatnonzero(within) + 1).tolist()
+    found, last = {}, {}
+    for a, b in zip(cuts, cuts[1:]):
+        if b - a >= LEAST_WORDS:
+            found[a, b, SENTENCE] = words[a:b]
             continue
-        ends = [match.end() for match in WORD.finditer(text, *sentence.span())]
-        words = [word for word in words][:len(ends)]
-        cuts = (np.flatnonzero(hashes.of(words) % np.uint64(CUT) == 0) + 1).tolist()
-        for a, b in zip([0, *cuts], [*cuts, len(words)]):
-            if b - a >= LEAST_WORDS:
-                out.append((ends[a - 1] if a else sentence.start(), ends[b - 1], words[a:b]))
-    return out
+        for low in (b - LEAST_WORDS, a):
+            part = words[max(low, 0):low + LEAST_WORDS]
+            # In text that repeats itself a piece must not be a copy of one that it overlaps.
+            if len(part) == LEAST_WORDS and last.get(key := tuple(part), 0) <= low:
+                found[low, low + LEAST_WORDS, JOINED], last[key] = part, low + LEAST_WORDS
+    lines = borders(_LINE_END).tolist()
+    for a, b in zip(lines, lines[1:]):
+        if LEAST_WORDS <= b - a <= MOST_WORDS and (a, b, SENTENCE) not in found:
+            found[a, b, PARAGRAPH] = words[a:b]
+    return [(spans[a][0], spans[b - 1][1], part, kind) for (a, b, kind), part in found.items()]
 
 
 def shingle_sets(found: list[list[str]], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
@@ -75,8 +95,8 @@ def bands(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.stack(keys, 1)
 
 
-def piece_key(words: list[str]) -> int:
-    return xxhash.xxh64_intdigest(" ".join(words)) - (1 << 63)
+def piece_key(words: list[str], kind: int) -> int:
+    return xxhash.xxh64_intdigest(" ".join(words), int(kind == PARAGRAPH)) - (1 << 63)
 
 
 def cut_pieces(documents: DataFrame) -> DataFrame:
@@ -87,11 +107,16 @@ def cut_pieces(documents: DataFrame) -> DataFrame:
             ids = iter(batch.column("doc_id").to_pylist())
             for texts in portions(batch.column("text").to_pylist()):
                 rows = [(doc_id, *piece) for text, doc_id in zip(texts, ids) for piece in pieces(text, hashes)]
+                rows.sort(key=lambda row: row[4] == JOINED)
                 if rows:
-                    owners, starts, ends, found = zip(*rows)
-                    keys = bands(*shingle_sets(found, hashes)).view(np.int64)
+                    owners, starts, ends, found, kinds = zip(*rows)
+                    near = len(rows) - kinds.count(JOINED)
+                    # Paragraphs have bands of their own: a sentence is no copy of the paragraph that holds it.
+                    keys = [] if not near else list((
+                        bands(*shingle_sets(found[:near], hashes)) ^ _SEEDS[np.array(kinds[:near])][:, None]).view(np.int64))
                     yield {"doc_id": list(owners), "start": list(starts), "end": list(ends),
-                           "key": [piece_key(words) for words in found], "bands": list(keys)}
+                           "key": list(map(piece_key, found, kinds)),
+                           "bands": keys + [np.empty(0, np.int64)] * (len(rows) - near)}
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return map_batches(documents.select("doc_id", "text").where("text IS NOT NULL"), scan,
@@ -142,8 +167,10 @@ def shingles_of(documents: DataFrame, keys: DataFrame) -> DataFrame:
         for batch in batches:
             out: dict[int, np.ndarray] = {}
             for text in batch.column("text").to_pylist():
-                for _, _, words in pieces(text, hashes):
-                    key = piece_key(words)
+                for _, _, words, kind in pieces(text, hashes):
+                    if kind == JOINED:
+                        continue
+                    key = piece_key(words, kind)
                     if bits[key % (1 << FILTER_BITS)] and key not in out:
                         out[key] = np.unique(run_hashes(hashes.of(words), SHINGLE)).view(np.int64)
             yield {"key": list(out), "shingles": list(out.values())}
@@ -190,11 +217,11 @@ def repeated_passages(documents: DataFrame, similarity: float = SIMILARITY) -> D
     """``(doc_id, start, end, group, copies, removed)`` for every piece that occurs at least twice.
 
     ``copies`` counts the pieces of the group.  The copy with the smallest (doc_id, start) stays,
-    all others have ``removed`` set.  Repeats within one document count.  Null and short texts have
-    no pieces; repeated rows are copies of each other.
+    all others have ``removed`` set.  Repeats within one document count.  Rows of one document can
+    overlap.  Null and short texts have no pieces; repeated rows are copies of each other.
     """
     cut = store(cut_pieces(documents), "pieces")
-    distinct = cut.groupBy("key").agg(F.any_value("bands").alias("bands"))
+    distinct = cut.where("size(bands) > 0").groupBy("key").agg(F.any_value("bands").alias("bands"))
     buckets = store(shared_buckets(distinct), "buckets")
     keys = store(buckets.select("key").distinct(), "bucket-keys")
     groups = store(connected_components(similar_pieces(buckets, shingles_of(documents, keys), similarity)), "groups")

@@ -131,6 +131,34 @@ def test_pasted_and_edited_passages_are_found(spark, rng):
         assert sum(not r.removed for r in members) == 1
 
 
+def test_passages_of_short_sentences_and_lines_are_found_whole(spark, rng):
+    for end in (". ", "\n"):
+        passage = end.join(sentence(rng, 7) for _ in range(8))
+        texts = [f"{sentence(rng, n)}{end}{passage}{end}{sentence(rng, 30)}" for n in (20, 33)]
+        rows = passages.repeated_passages(table(spark, texts)).where("removed").collect()
+        at = texts[1].index(passage)
+        covered = {i for r in rows for i in range(r.start, r.end)}
+        assert {r.doc_id for r in rows} == {1} and len(covered & set(range(at, at + len(passage)))) > 0.9 * len(passage)
+
+
+def test_a_paragraph_with_two_changed_words_is_a_copy(spark, rng):
+    paragraph = ". ".join(sentence(rng, 20) for _ in range(5))
+    edited = paragraph.split()
+    edited[30] = edited[70] = "changed"
+    texts = [f"{sentence(rng, 40)}\n{part}\n{sentence(rng, 40)}" for part in (paragraph, " ".join(edited))]
+    rows = passages.repeated_passages(table(spark, texts)).where("removed").collect()
+    at = texts[1].index("\n") + 1
+    assert (1, at, at + len(" ".join(edited))) in {(r.doc_id, r.start, r.end) for r in rows}
+
+
+def test_a_sentence_is_no_copy_of_its_own_paragraph(spark, rng):
+    texts = [f"Oh no. {sentence(rng, 30)}.", "no. " * 40]
+    rows = passages.repeated_passages(table(spark, texts)).collect()
+    assert {r.doc_id for r in rows} == {1}
+    kept = [r for r in rows if not r.removed]
+    assert len(kept) == 1 and all(r.start >= kept[0].end for r in rows if r.removed)
+
+
 def test_url_rules(spark):
     pages = spark.createDataFrame(list(enumerate([
         "http://a.Example.org/es/x?q", "https://example.org/en/12#t", "http://x.org/en/1", "http://b.com/de/1",
