@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lightpath.llm import language, leaks, packing, passages, pii, quality, sharding, simhash, toxicity, urls
+from lightpath.llm import (collocations, language, leaks, packing, passages, pii, quality, sampling, sharding, simhash,
+                           spelling, toxicity, urls)
 from lightpath.sources.tables import read_table
 
 
@@ -56,3 +57,18 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document."""
     return pii.span_report(read_table(spark, data_dir, "documents"))
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and its likeness to an edited copy and to the next document."""
+    return sampling.fingerprint_report(read_table(spark, data_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of all documents, with the frequent word that each may be a variant of."""
+    return spelling.spelling_variants(read_table(spark, data_dir, "documents"))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
