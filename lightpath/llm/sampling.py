@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import xxhash
@@ -23,12 +24,11 @@ from lightpath.llm.rows import map_batches, store
 
 SAMPLES = 64
 # Weighted words whose draws are remembered per task.
-REMEMBERED = 100_000
+REMEMBERED = 250_000
 # Letters of text fingerprinted at once.
 PORTION = 500_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_NOTHING = np.uint64(2**64 - 1)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -41,49 +41,52 @@ def mixed(values: np.ndarray) -> np.ndarray:
 def draws(words: np.ndarray, weights: np.ndarray, samples: int = SAMPLES) -> np.ndarray:
     """What each word hash with its weight offers to each sample: the smallest offer wins.
 
-    The upper 32 bits are the offer's value, the lower ones name the word and the level of its weight.
+    The upper 16 bits are the offer's value, the lower ones name the word and the level of its weight.
+    Names decide between equal values, for all texts alike.
     """
-    streams = words[:, None] + _STEP * np.arange(1, 5 * samples + 1, dtype=np.uint64)
-    uniform = ((mixed(streams) >> np.uint64(11)) + 0.5) * 2.0**-53
-    u = uniform.reshape(len(words), 5, samples)
+    streams = words[:, None] + _STEP * np.arange(1, 3 * samples + 1, dtype=np.uint64)
+    u = (mixed(streams).view(np.uint32).reshape(len(words), 6, samples) + 0.5) * 2.0**-32
     r, c, shift = -np.log(u[:, 0] * u[:, 1]), -np.log(u[:, 2] * u[:, 3]), u[:, 4]  # two of Gamma(2, 1), one uniform
     level = np.floor(np.log(weights)[:, None] / r + shift)
-    value = c * np.exp(-r * (level - shift + 1))
-    name = mixed(words[:, None] + _STEP * level.astype(np.int64).view(np.uint64)) >> np.uint64(32)
-    return value.astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32) | name
+    value = (c * np.exp(-r * (level - shift + 1))).astype(np.float32).view(np.uint32)
+    name = mixed(words[:, None] + _STEP * level.astype(np.int64).view(np.uint64)) >> np.uint64(48)
+    return value << np.uint32(1) & np.uint32(0xFFFF0000) | name.astype(np.uint32)  # a value has no sign
+
+
+class Places(dict):
+    """Numbers keys in the order in which they are first asked for."""
+
+    def __missing__(self, key) -> int:
+        self[key] = place = len(self)
+        return place
 
 
 class Fingerprints:
     """Fingerprints texts; remembers the draws of the words it met."""
 
     def __init__(self, samples: int = SAMPLES):
-        self.samples = samples
-        self.places: dict[tuple[bytes, int], int] = {}
-        self.table = np.empty((0, samples), np.uint64)
+        self.samples, self.places, self.table = samples, Places(), np.empty((0, samples), np.uint32)
 
     def of(self, texts: list[bytes]) -> np.ndarray:
         """One row of ``samples`` 16-bit picks per text; a text without words has zeros."""
-        bags = [Counter(text.split()) for text in texts]
-        keys = [key for bag in bags for key in bag.items()]
         if len(self.places) > REMEMBERED:
-            self.places, self.table = {}, self.table[:0]
-        new = list({key for key in keys if key not in self.places})
-        if new:
-            hashes = np.fromiter((xxhash.xxh64_intdigest(word) for word, _ in new), np.uint64, len(new))
-            weights = np.fromiter((len(word) * n for word, n in new), float, len(new))
-            self.places.update(zip(new, range(len(self.table), len(self.table) + len(new))))
-            self.table = np.concatenate([self.table] + [
-                draws(hashes[i:i + 4096], weights[i:i + 4096], self.samples) for i in range(0, len(new), 4096)])
-        out = np.full((len(texts), self.samples), _NOTHING)
-        where = np.fromiter(map(self.places.__getitem__, keys), np.int64, len(keys))
-        at = 0
-        for row, bag in enumerate(bags):
-            for low in range(at, at + len(bag), 16_384):
-                part = self.table[where[low:min(low + 16_384, at + len(bag))]].min(0)
-                np.minimum(out[row], part, out=out[row])
-            at += len(bag)
-        out[[not bag for bag in bags]] = 0
-        return (out & np.uint64(0xFFFF)).astype(np.uint16)
+            self.places.clear()
+        known = len(self.places)
+        bags = [Counter(text.split()) for text in texts]
+        where = [np.fromiter(map(self.places.__getitem__, bag.items()), np.int64, len(bag)) for bag in bags]
+        if len(self.places) > len(self.table):
+            self.table = np.concatenate([self.table[:known], np.empty((len(self.places) + REMEMBERED // 4 - known, self.samples), np.uint32)])
+        new = list(islice(reversed(self.places), len(self.places) - known))[::-1]
+        for i in range(0, len(new), 4096):
+            some = new[i:i + 4096]
+            hashes = np.fromiter((xxhash.xxh64_intdigest(word) for word, _ in some), np.uint64, len(some))
+            weights = np.fromiter((len(word) * n for word, n in some), float, len(some))
+            self.table[known + i:known + i + len(some)] = draws(hashes, weights, self.samples)
+        out = np.zeros((len(texts), self.samples), np.uint32)
+        for row, places in enumerate(where):
+            if len(places):
+                out[row] = np.min([self.table[places[i:i + 16_384]].min(0) for i in range(0, len(places), 16_384)], 0)
+        return (out & np.uint32(0xFFFF)).astype(np.uint16)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -103,9 +106,11 @@ FIRST, LAST = "first", "last"
 def compare(rows: list[tuple], prints: Fingerprints) -> dict:
     """Result columns for rows of (doc_id, text, following text)."""
     edited = [half_replaced(text, following).encode("utf-8", "surrogatepass") for _, text, following in rows]
-    own, changed, after = (prints.of(texts) for texts in (
-        [text.encode("utf-8", "surrogatepass") for _, text, _ in rows], edited,
-        [following.encode("utf-8", "surrogatepass") for _, _, following in rows]))
+    # What follows one row is mostly the text of the next.
+    places = {text: i for i, text in enumerate(dict.fromkeys(text for row in rows for text in row[1:]))}
+    known = prints.of([text.encode("utf-8", "surrogatepass") for text in places])
+    own, after = (known[[places[row[side]] for row in rows]] for side in (1, 2))
+    changed = prints.of(edited)
     return {"doc_id": [row[0] for row in rows], "n_chars": [len(row[1]) for row in rows],
             "edited_sha256": [hashlib.sha256(text).digest() for text in edited],
             "fingerprint": [row.tobytes() for row in own], "edited_fingerprint": [row.tobytes() for row in changed],
