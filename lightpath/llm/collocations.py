@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lightpath.llm.rows import map_batches, portions, store
+from lightpath.llm.rows import bit_map, map_batches, portions, store
 from lightpath.llm.words import WordHashes, run_hashes
 
 LONGEST = 4
@@ -29,7 +29,6 @@ TOP = 2000
 COVERED = 80
 # Counters of one summary, as long as their error stays below the least count.
 CAPACITY = 1 << 21
-FILTER_BITS = 27
 # Text taken at once: bounds a task's memory, not what is counted.
 PORTION = 4_000_000
 
@@ -131,16 +130,6 @@ def frequent_keys(texts: DataFrame, length: int, shorter: np.ndarray | None, lea
     return map_batches(map_batches(texts, scan, "key long, n long").repartition(tasks, "key"), summarise, "key long")
 
 
-def bit_map(keys: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
-    """A bit map of fixed size that holds all ``key`` values, and some others by chance."""
-    at = F.expr(f"key & {(1 << bits) - 1}")
-    table = keys.groupBy(F.shiftright(at, 6).cast("int").alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toArrow()
-    out = np.zeros(1 << bits - 6, np.int64)
-    out[table["word"].to_numpy()] = table["bits"].to_numpy()
-    return np.unpackbits(out.view(np.uint8), bitorder="little").view(bool)
-
-
 def count_phrases(texts: DataFrame, longest: int = LONGEST, least_count: int = LEAST_COUNT,
                   capacity: int = CAPACITY) -> DataFrame:
     """``(lang, words, phrase, f)`` of every phrase found ``least_count`` times, and per language a row

@@ -1,191 +1,186 @@
 """Passages that recur across documents, exactly or with small edits.
 
-Paragraphs are cut at sentence ends, and long sentences at certain words, so that a
-passage pasted into the middle of another paragraph still yields equal pieces.  Where a
-piece is short, the words before or after it are added.  Paragraphs are pieces too, and
-compared with each other, so one with a few changed words is found as a whole.  Pieces
-whose MinHash signatures agree in a band are candidates; exact Jaccard similarity of
-their five-word shingles decides; connected pieces form a group, of which the first
-stays and the others are marked for removal.
+Two kinds of pieces are compared: paragraphs, and windows of 16 words that begin at
+places chosen by the words around them, so that a passage pasted into another paragraph
+yields the same windows there.  Pieces whose MinHash signatures agree in a band are
+candidates.  For paragraphs, exact Jaccard similarity of their five-word shingles decides; windows
+are too short for an edit to leave them similar, so they must be equal.  Connected pieces form a
+group, of which the first stays and the others are marked for removal.
+
+Most pieces share no band with any other.  A first pass over the texts therefore counts
+bands only, and a second one keeps just the pieces whose band occurs again.
 """
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lightpath.llm.components import connected_components
-from lightpath.llm.rows import map_batches, portions, store
-from lightpath.llm.words import WORD, WordHashes, run_hashes
+from lightpath.llm.rows import FILTER_BITS, bit_map, map_batches, portions, store
+from lightpath.llm.words import Words, mixed, range_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
-LEAST_WORDS = 8
-# Kinds of pieces.  Joined ones have LEAST_WORDS words, few enough that only equal ones are similar.
-SENTENCE, PARAGRAPH, JOINED = 0, 1, 2
-# Longer paragraphs are compared by their sentences only, so that a block of paragraphs fits in memory.
-MOST_WORDS = 2000
-# With 4 bands of 2 values a pair of similarity 0.8 becomes a candidate in 98 of 100 cases.
+# Words of a window, and least words of a paragraph.
+WINDOW = 16
+# One of any so many places in a row begins a window: a passage of twice this length always holds one.
+REACH = 16
+# With 4 bands of 2 values a pair of similarity 0.8 becomes a candidate in 98 of 100 cases.  A passage
+# holds several windows, so one band each is enough for them.
 BANDS, ROWS = 4, 2
-# A sentence is cut after every word whose hash is a multiple of this, if it is longer than LONG words.
-CUT, LONG = 12, 32
-# Pieces compared at once; a candidate bucket of any size is worked through in pairs of such blocks.
-BLOCK = 256
-FILTER_BITS = 27
+# Shingles compared at once; a candidate bucket of any size is worked through in pairs of such blocks.
+BLOCK = 50_000
 
-_SENTENCE_END, _LINE_END = re.compile(r"[.!?\n]+"), re.compile(r"\n+")
 _SEEDS = np.array([xxhash.xxh64_intdigest(b"row", seed) | 1 for seed in range(BANDS * ROWS)], np.uint64)
-_NONE = np.uint64(2**64 - 1)
-
-
-def pieces(text: str, hashes: WordHashes) -> list[tuple[int, int, list[str], int]]:
-    """(start, end, words, kind) of every piece; positions count code points."""
-    spans = [match.span() for match in WORD.finditer(text)]
-    words, n = [text[a:b].lower() for a, b in spans], len(spans)
-    if n < LEAST_WORDS:
-        return []
-    begins = np.array([a for a, _ in spans])
-
-    def borders(mark: re.Pattern) -> np.ndarray:
-        return np.unique([0, *np.searchsorted(begins, [match.start() for match in mark.finditer(text)]), n])
-
-    cuts = borders(_SENTENCE_END)
-    sizes = np.diff(cuts)
-    within = np.repeat(sizes > LONG, sizes) & (hashes.of(words) % np.uint64(CUT) == 0)
-    cuts = np.union1d(cuts, np.flatnonzero(within) + 1).tolist()
-    found, last = {}, {}
-    for a, b in zip(cuts, cuts[1:]):
-        if b - a >= LEAST_WORDS:
-            found[a, b, SENTENCE] = words[a:b]
-            continue
-        for low in (b - LEAST_WORDS, a):
-            part = words[max(low, 0):low + LEAST_WORDS]
-            # In text that repeats itself a piece must not be a copy of one that it overlaps.
-            if len(part) == LEAST_WORDS and last.get(key := tuple(part), 0) <= low:
-                found[low, low + LEAST_WORDS, JOINED], last[key] = part, low + LEAST_WORDS
-    lines = borders(_LINE_END).tolist()
-    for a, b in zip(lines, lines[1:]):
-        if LEAST_WORDS <= b - a <= MOST_WORDS and (a, b, SENTENCE) not in found:
-            found[a, b, PARAGRAPH] = words[a:b]
-    return [(spans[a][0], spans[b - 1][1], part, kind) for (a, b, kind), part in found.items()]
-
-
-def shingle_sets(found: list[list[str]], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles of many pieces in one array, and where each piece starts in it."""
-    sizes = np.array([len(words) for words in found])
-    flat = run_hashes(hashes.of([word for words in found for word in words] + [""] * (SHINGLE - 1)), SHINGLE)
-    starts = np.cumsum(sizes) - sizes
-    inside = np.arange(len(flat)) < np.repeat(starts + sizes - SHINGLE + 1, sizes)
-    return flat[inside], np.cumsum(sizes - SHINGLE + 1) - (sizes - SHINGLE + 1)
-
-
-def bands(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One 64-bit key per band and piece, from the smallest of the re-hashed shingles."""
-    least = []
-    for seed in _SEEDS:
-        mixed = shingles * seed
-        mixed ^= mixed >> np.uint64(32)
-        least.append(np.minimum.reduceat(mixed * seed, starts))
-    keys = [run_hashes(np.array(least[i * ROWS:(i + 1) * ROWS]).T.ravel(), ROWS)[::ROWS] + np.uint64(i)
-            for i in range(BANDS)]
-    return np.stack(keys, 1)
-
-
-def piece_key(words: list[str], kind: int) -> int:
-    return xxhash.xxh64_intdigest(" ".join(words), int(kind == PARAGRAPH)) - (1 << 63)
-
-
-def cut_pieces(documents: DataFrame) -> DataFrame:
-    """``(doc_id, start, end, key, bands)``; equal pieces have equal keys."""
-    def scan(batches):
-        hashes = WordHashes()
-        for batch in batches:
-            ids = iter(batch.column("doc_id").to_pylist())
-            for texts in portions(batch.column("text").to_pylist()):
-                rows = [(doc_id, *piece) for text, doc_id in zip(texts, ids) for piece in pieces(text, hashes)]
-                rows.sort(key=lambda row: row[4] == JOINED)
-                if rows:
-                    owners, starts, ends, found, kinds = zip(*rows)
-                    near = len(rows) - kinds.count(JOINED)
-                    # Paragraphs have bands of their own: a sentence is no copy of the paragraph that holds it.
-                    keys = [] if not near else list((
-                        bands(*shingle_sets(found[:near], hashes)) ^ _SEEDS[np.array(kinds[:near])][:, None]).view(np.int64))
-                    yield {"doc_id": list(owners), "start": list(starts), "end": list(ends),
-                           "key": list(map(piece_key, found, kinds)),
-                           "bands": keys + [np.empty(0, np.int64)] * (len(rows) - near)}
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return map_batches(documents.select("doc_id", "text").where("text IS NOT NULL"), scan,
-                       f"doc_id {kind}, start int, end int, key long, bands array<long>")
-
-
-def shared_buckets(distinct: DataFrame) -> DataFrame:
-    """``(band, key, block)`` of the buckets that hold at least two different pieces."""
-    dealt = distinct.select(F.explode("bands").alias("band"), "key")
-    dealt = dealt.repartition("band").sortWithinPartitions("band", "key")
 
-    def scan(batches):
-        held, at = (np.empty(0, np.int64), np.empty(0, np.int64)), 0  # the bucket that goes on, and its rows given out
-        for batch in batches:
-            band, key = (np.concatenate([h, batch.column(c).to_numpy()]) for h, c in zip(held, ("band", "key")))
-            same = band[1:] == band[:-1]
-            shared = np.append(same, False) | np.append(at > 0, same)
-            first = np.flatnonzero(np.append(True, ~same))
-            nth = np.arange(len(band)) - np.repeat(first, np.diff(np.append(first, len(band))))
-            nth[band == band[0]] += at
-            keep = len(band) - 1  # whether the last row is alone shows in the next batch
-            yield {"band": band[:keep][shared[:keep]], "key": key[:keep][shared[:keep]],
-                   "block": nth[:keep][shared[:keep]] // BLOCK}
-            held, at = (band[keep:], key[keep:]), int(nth[keep])
-        if at:
-            yield {"band": held[0], "key": held[1], "block": [at // BLOCK]}
-
-    return map_batches(dealt, scan, "band long, key long, block long")
-
-
-def key_filter(keys: DataFrame) -> np.ndarray:
-    """A bit map of fixed size that holds all ``key`` values, and some others by chance."""
-    at = F.pmod("key", F.lit(1 << FILTER_BITS))
-    words = keys.select(F.shiftright(at, 6).cast("int").alias("word"), F.expr(
-        f"shiftleft(1L, cast(pmod(key, {1 << FILTER_BITS}) & 63 as int))").alias("bit"))
-    table = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    bits[table["word"].to_numpy()] = table["bits"].to_numpy()
-    return np.unpackbits(bits.view(np.uint8), bitorder="little").view(bool)
-
-
-def shingles_of(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """``(key, shingles)`` for every piece among ``keys``, read from the documents once more."""
-    wanted = documents.sparkSession.sparkContext.broadcast(np.packbits(key_filter(keys)))
 
+def window_places(words: Words) -> np.ndarray:
+    """Where windows begin: the least of any ``REACH`` hashes in a row."""
+    n = len(words.hashes)
+    places = np.arange(n, dtype=np.uint64)
+    least = mixed(words.hashes + np.append(words.hashes[1:], words.hashes[:1])) >> np.uint64(32) << np.uint64(32) | places
+    width = 1
+    while width < REACH:
+        least = np.minimum(least, np.append(least[width:], least[-1:].repeat(min(width, n)))[:n])
+        width *= 2
+    return np.unique(least & np.uint64(2**32 - 1)).astype(np.int64)
+
+
+def fitting(words: Words, begins: np.ndarray) -> np.ndarray:
+    """Those windows that end in the text in which they begin."""
+    begins = begins[(begins >= 0) & (begins + WINDOW <= len(words.text))]
+    return begins[words.text[begins] == words.text[begins + WINDOW - 1]]
+
+
+def apart(words: Words, begins: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which windows to keep so that none overlaps an equal one, as in text that repeats itself."""
+    order = np.lexsort((begins, keys))
+    close = (np.diff(keys[order].view(np.int64)) == 0) & (np.diff(begins[order]) < WINDOW)
+    keep, last = np.ones(len(begins), bool), -1
+    for i in np.flatnonzero(close).tolist():
+        last = i if last < 0 or not close[i - 1] or i == 0 else last
+        if begins[order[i + 1]] - begins[order[last]] < WINDOW:
+            keep[order[i + 1]] = False
+        else:
+            last = i + 1
+    return keep
+
+
+class Pieces:
+    """The pieces of some texts: word ranges with a key for their content, and their band keys (0: none)."""
+
+    def __init__(self, words: Words):
+        self.words = words
+        lines = words.parts("\n")
+        windows = fitting(words, window_places(words)) if len(words.hashes) else lines[:0]
+        long = np.diff(lines) >= WINDOW
+        self.begins = np.concatenate([lines[:-1][long], windows])
+        self.ends = np.concatenate([lines[1:][long], windows + WINDOW])
+        self.is_window = np.arange(len(self.begins)) >= long.sum()
+        places = np.arange(max(0, len(words.hashes) - SHINGLE + 1))
+        self.shingles = range_hashes(words.hashes, places, places + SHINGLE)
+        self.keys = self.key_of(self.begins, self.ends, self.is_window)
+        self.bands = self.band_keys()
+
+    def key_of(self, begins: np.ndarray, ends: np.ndarray, is_window) -> np.ndarray:
+        return range_hashes(self.words.hashes, begins, ends) ^ np.where(is_window, _SEEDS[0], _SEEDS[1])
+
+    def band_keys(self) -> np.ndarray:
+        out = np.zeros((len(self.begins), BANDS), np.uint64)
+        if not len(out):
+            return out
+        padded = np.append(self.shingles, self.shingles[-1:])
+        for band in range(BANDS):
+            used = slice(None) if not band else ~self.is_window
+            ranges = np.stack([self.begins[used], self.ends[used] - SHINGLE + 1], 1).ravel()
+            if not len(ranges):
+                continue
+            key = np.where(self.is_window[used], _SEEDS[2], _SEEDS[3]) + np.uint64(band)  # kinds never meet
+            for seed in _SEEDS[band * ROWS:(band + 1) * ROWS]:
+                key = mixed(key + np.minimum.reduceat(mixed(padded ^ seed), ranges)[::2])
+            out[used, band] = key | np.uint64(1 << 63)
+        return out
+
+
+def repeated_bands(texts: DataFrame) -> DataFrame:
+    """``key`` of every band that more than one piece has."""
     def scan(batches):
-        hashes, bits = WordHashes(), np.unpackbits(wanted.value)
         for batch in batches:
-            out: dict[int, np.ndarray] = {}
-            for text in batch.column("text").to_pylist():
-                for _, _, words, kind in pieces(text, hashes):
-                    if kind == JOINED:
-                        continue
-                    key = piece_key(words, kind)
-                    if bits[key % (1 << FILTER_BITS)] and key not in out:
-                        out[key] = np.unique(run_hashes(hashes.of(words), SHINGLE)).view(np.int64)
-            yield {"key": list(out), "shingles": list(out.values())}
+            for some in portions(batch.column("text").to_pylist()):
+                bands = Pieces(Words(some)).bands.ravel()
+                keys, counts = np.unique(bands[bands > 0], return_counts=True)
+                yield {"key": keys.view(np.int64), "n": counts}
+
+    return map_batches(texts.select("text"), scan, "key long, n long").groupBy("key").agg(
+        F.sum("n").alias("n")).where("n > 1").select("key")
 
-    found = map_batches(documents.select("text").where("text IS NOT NULL"), scan, "key long, shingles array<long>")
-    return found.join(keys, "key", "left_semi").groupBy("key").agg(F.any_value("shingles").alias("shingles"))
 
+def candidate_pieces(texts: DataFrame, bands: np.ndarray) -> DataFrame:
+    """``(row, doc_id, start, end, key, bands, shingles)`` of the pieces that have one of the ``bands``.
 
-def similar_pieces(buckets: DataFrame, shingles: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links ``(a, b)`` that connect all pieces of a bucket with Jaccard similarity of at least ``similarity``.
+    Only paragraphs have bands and shingles, at the first of equal ones in a portion of text.  At either end of a
+    run of windows all the windows beside it are listed too, to find where the passage ends.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(bands))
+
+    def scan(batches):
+        wanted = np.unpackbits(shared.value).view(bool)
+        size = np.uint64(len(wanted) - 1)
+        for batch in batches:
+            at = 0
+            for some in portions(batch.column("text").to_pylist()):
+                owner = np.arange(at, at := at + len(some))
+                found = Pieces(words := Words(some))
+                hit = (found.bands > 0) & wanted[found.bands & size] & wanted[found.bands >> np.uint64(FILTER_BITS) & size]
+                chosen = hit.any(1)
+                inner = np.flatnonzero(found.is_window)
+                run, same = chosen[inner], np.diff(words.text[found.begins[inner]]) == 0
+                before, after = np.append(False, run[:-1] & same)[:len(run)], np.append(run[1:] & same, False)[:len(run)]
+                beside = [found.begins[inner[run & ~before]][:, None] - np.arange(1, REACH),
+                          found.begins[inner[run & ~after]][:, None] + np.arange(1, REACH)]
+                extra = np.setdiff1d(fitting(words, np.concatenate(beside, None)), found.begins[inner[chosen[inner]]])
+                chosen = np.flatnonzero(chosen)
+                begins = np.concatenate([found.begins[chosen], extra])
+                ends = np.concatenate([found.ends[chosen], extra + WINDOW])
+                keys = np.concatenate([found.keys[chosen], found.key_of(extra, extra + WINDOW, True)])
+                window = np.concatenate([found.is_window[chosen], np.ones(len(extra), bool)])
+                keep = np.ones(len(begins), bool)
+                keep[window] = apart(words, begins[window], keys[window])
+                first = np.zeros(len(begins), bool)
+                first[np.unique(keys, return_index=True)[1]] = True
+                first, kept = first & ~window, np.flatnonzero(keep)
+                text = owner[words.text[begins[kept]]]
+                yield {
+                    "row": batch.column("row").take(text), "doc_id": batch.column("doc_id").take(text),
+                    "start": words.starts[begins[kept]], "end": words.ends[ends[kept] - 1], "key": keys[kept].view(np.int64),
+                    "bands": [found.bands[chosen[i]][hit[chosen[i]]].view(np.int64) if first[i] else None for i in kept],
+                    "shingles": [np.unique(found.shingles[begins[i]:ends[i] - SHINGLE + 1]).view(np.int64) if first[i] else None
+                                 for i in kept]}
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return map_batches(texts.select("row", "doc_id", "text"), scan,
+                       f"row long, doc_id {kind}, start int, end int, key long, bands array<long>, shingles array<long>")
+
+
+def bucket_blocks(distinct: DataFrame) -> DataFrame:
+    """``(band, block, pieces)``: the pieces of each band that several have, in blocks of about ``BLOCK`` shingles."""
+    dealt = distinct.select(F.explode("bands").alias("band"), "key", F.size("shingles").alias("size"))
+    several = dealt.groupBy("band").agg(F.count("*").alias("n"), F.sum("size").alias("total")).where("n > 1")
+    blocks = F.ceil(F.col("total") / BLOCK)
+    placed = dealt.join(several, "band").select("band", "key", F.pmod(F.xxhash64("key"), blocks).alias("block"))
+    return placed.join(distinct.select("key", "shingles"), "key").groupBy("band", "block").agg(
+        F.collect_list(F.struct("key", "shingles")).alias("pieces"))
+
+
+def similar_pieces(distinct: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links ``(a, b)`` that connect all pieces of a band with Jaccard similarity of at least ``similarity``.
 
     Pieces that are already connected are not compared again.
     """
-    blocks = store(buckets.join(shingles, "key").groupBy("band", "block").agg(
-        F.collect_list(F.struct("key", "shingles")).alias("pieces")), "blocks")
+    blocks = store(bucket_blocks(distinct), "blocks")
     others = blocks.select("band", F.col("block").alias("other_block"), F.col("pieces").alias("others"))
     pairs = blocks.join(others, "band").where("block <= other_block").select(
         "pieces", F.when(F.col("block") < F.col("other_block"), F.col("others")).alias("others"))
@@ -213,26 +208,44 @@ def similar_pieces(buckets: DataFrame, shingles: DataFrame, similarity: float =
     return map_batches(pairs, compare, "a long, b long")
 
 
+def merged_passages(pieces: DataFrame) -> DataFrame:
+    """Pieces of one text that overlap or touch as one passage; kept and removed ones stay apart."""
+    order = Window.partitionBy("row", "removed").orderBy("start", F.desc("end"), "group")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = pieces.withColumn("new", F.when(F.col("start") <= reached + 1, 0).otherwise(1))
+    return begins.withColumn("passage", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0))).groupBy(
+        "row", "removed", "passage").agg(
+        F.any_value("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"),
+        F.min(F.struct("start", (-F.col("end")).alias("to"), "group", "copies")).alias("at")).select(
+        "doc_id", "start", "end", "at.group", "at.copies", "removed")
+
+
 def repeated_passages(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``(doc_id, start, end, group, copies, removed)`` for every piece that occurs at least twice.
+    """``(doc_id, start, end, group, copies, removed)`` for every passage that occurs at least twice.
+
+    Of equal or similar pieces the first in the order of doc_id stays and the others have ``removed``
+    set.  Neighbouring pieces with the same fate are one passage.  ``group`` and ``copies`` name and count
+    the pieces like the passage's first one.  Positions count code points.
 
-    ``copies`` counts the pieces of the group.  The copy with the smallest (doc_id, start) stays,
-    all others have ``removed`` set.  Repeats within one document count.  Rows of one document can
-    overlap.  Null and short texts have no pieces; repeated rows are copies of each other.
+    Exact copies of at least 32 words are always found, and paragraphs with small edits as a whole.  Text
+    shorter than 16 words is no passage.  Repeats within one document count, repeated rows are copies of
+    each other, null and empty texts have no passages, and very long texts and paragraphs are taken whole.
     """
-    cut = store(cut_pieces(documents), "pieces")
-    distinct = cut.where("size(bands) > 0").groupBy("key").agg(F.any_value("bands").alias("bands"))
-    buckets = store(shared_buckets(distinct), "buckets")
-    keys = store(buckets.select("key").distinct(), "bucket-keys")
-    groups = store(connected_components(similar_pieces(buckets, shingles_of(documents, keys), similarity)), "groups")
-
-    counted = cut.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
-    named = (counted.join(groups, F.col("key") == F.col("node"), "left")
-                    .withColumn("group", F.coalesce("component", "key"))
-                    .where("n > 1 OR node IS NOT NULL").select("key", "group", "n", "first"))
-    named = store(named, "repeated-keys")
-    totals = store(named.groupBy("group").agg(F.sum("n").alias("copies"), F.min("first").alias("first")), "passage-groups")
+    texts = documents.select("doc_id", "text").where("text IS NOT NULL").withColumn("row", F.monotonically_increasing_id())
+    bands = store(repeated_bands(texts), "bands")
+    # Two bits for each band, so that few others pass by chance.
+    bits = bit_map(bands.unionByName(bands.select(F.shiftrightunsigned("key", FILTER_BITS).alias("key"))))
+    pieces = store(candidate_pieces(texts, bits), "pieces")
+    distinct = store(pieces.where("shingles IS NOT NULL").groupBy("key").agg(
+        F.any_value("bands").alias("bands"), F.any_value("shingles").alias("shingles")), "distinct-pieces")
+    groups = store(connected_components(similar_pieces(distinct, similarity)), "groups")
+
+    place = F.struct("doc_id", "row", "start")
+    counted = pieces.groupBy("key").agg(F.count("*").alias("n"), F.min(place).alias("first"))
+    named = store(counted.join(groups, F.col("key") == F.col("node"), "left").where("n > 1 OR node IS NOT NULL").select(
+        "key", F.coalesce("component", "key").alias("group"), "n", "first"), "repeated-keys")
+    totals = named.groupBy("group").agg(F.sum("n").alias("copies"), F.min("first").alias("first"))
     known = store(named.select("key", "group").join(totals, "group"), "repeated-groups")
-    return (cut.select("doc_id", "start", "end", "key").join(known, "key")
-               .select("doc_id", "start", "end", "group", "copies",
-                       (F.struct("doc_id", "start") != F.col("first")).alias("removed")))
+    found = pieces.select("row", "doc_id", "start", "end", "key").join(known, "key").withColumn(
+        "removed", ~place.eqNullSafe(F.col("first")))
+    return merged_passages(found)

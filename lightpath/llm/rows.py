@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 from lightpath.session import new_run_folder
 
 Batches = Iterator[pa.RecordBatch]
+# Size of the bit maps that tell tasks which keys are wanted: 16 MB, however many keys there are.
+FILTER_BITS = 27
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Iterator[dict]], schema: str | StructType) -> DataFrame:
@@ -61,3 +65,13 @@ def portions(texts: list, size: int = 1_000_000) -> Iterator[list]:
             run, held = [], 0
     if run:
         yield run
+
+
+def bit_map(keys: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
+    """A bit map of fixed size that holds all ``key`` values, and some others by chance."""
+    at = F.expr(f"key & {(1 << bits) - 1}")
+    table = keys.groupBy(F.shiftright(at, 6).cast("int").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toArrow()
+    out = np.zeros(1 << bits - 6, np.int64)
+    out[table["word"].to_numpy()] = table["bits"].to_numpy()
+    return np.unpackbits(out.view(np.uint8), bitorder="little").view(bool)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lightpath.llm.rows import map_batches, store
+from lightpath.llm.words import mixed
 
 SAMPLES = 64
 # Weighted words whose draws are remembered per task.
@@ -31,13 +32,6 @@ PORTION = 500_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def mixed(values: np.ndarray) -> np.ndarray:
-    """Evenly spread 64-bit numbers (the splitmix64 finaliser)."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
 def draws(words: np.ndarray, weights: np.ndarray, samples: int = SAMPLES) -> np.ndarray:
     """What each word hash with its weight offers to each sample: the smallest offer wins.
 

@@ -258,3 +258,46 @@ def test_toxicity_on_held_out_documents(corpus):
     found = toxicity.toxicity_report(docs, labels).join(labels, "doc_id").where("held_out")
     share = {r.toxic: r.p for r in found.groupBy("toxic").agg(F.avg("predicted").alias("p")).collect()}
     assert share[1] > 0.7 and share[0] < 0.02
+
+
+def common_runs(a, b, least):
+    """(place in a, place in b, length) of the maximal runs of words that two lists share."""
+    lengths = np.zeros(len(b) + 1, int)
+    for i, word in enumerate([*a, None]):
+        row = np.zeros(len(b) + 1, int)
+        row[1:] = np.where(np.array(b) == word, lengths[:-1] + 1, 0)
+        for j in np.flatnonzero((lengths >= least) & (np.append(row[1:], 0) == 0)):
+            yield i - lengths[j], j - lengths[j], int(lengths[j])
+        lengths = row
+
+
+def test_shared_runs_of_words_are_found_as_brute_force_finds_them(spark, rng):
+    passages_ = [sentence(rng, int(n)) for n in rng.integers(20, 90, 8)]
+    texts = []
+    for _ in range(40):
+        parts = [sentence(rng, int(rng.integers(5, 60))), str(rng.choice(passages_)), sentence(rng, int(rng.integers(5, 60)))]
+        texts.append(str(rng.choice([" ", ".\n", ", "])).join(parts if rng.random() < 0.6 else parts[::2]))
+    rows = passages.repeated_passages(table(spark, texts)).collect()
+    kept, removed = ({(r.doc_id, i) for r in rows if r.removed == flag for i in range(r.start, r.end)} for flag in (False, True))
+    words = [text.replace(",", " ").replace(".", " ").split() for text in texts]
+    begins = [[m.start() for m in re.finditer(r"\w+", text)] for text in texts]
+    wanted, allowed = 0, set()
+    for x, y in itertools.combinations(range(len(texts)), 2):
+        for _, j, n in common_runs(words[x], words[y], 16):
+            places = {(y, begins[y][k]) for k in range(j, j + n)}
+            allowed |= places
+            if n >= 32:
+                wanted += n
+                assert len(places & removed) >= n - 1  # every long copy is found, to its last word
+    assert wanted > 1000 and {p for p in removed if p[1] in begins[p[0]]} <= allowed and not kept & removed
+
+
+def test_removed_text_is_never_lost(spark, rng):
+    phrase = sentence(rng, 7)
+    texts = [" ".join([phrase] * 30), " ".join([phrase] * 12), "x y " * 400, "ab " * 5000]
+    rows = passages.repeated_passages(table(spark, texts)).collect()
+    left = [set(re.findall(r"\w+", text)) for text in texts]
+    for i, text in enumerate(texts):
+        gone = {k for r in rows if r.removed and r.doc_id == i for k in range(r.start, r.end)}
+        left[i] = set(re.findall(r"\w+", "".join(" " if k in gone else c for k, c in enumerate(text))))
+    assert set.union(*left) == set(re.findall(r"\w+", " ".join(texts)))
