@@ -2,10 +2,10 @@
 
 Two kinds of pieces are compared: paragraphs, and windows of 16 words that begin at
 places chosen by the words around them, so that a passage pasted into another paragraph
-yields the same windows there.  Pieces whose MinHash signatures agree in a band are
-candidates.  For paragraphs, exact Jaccard similarity of their five-word shingles decides; windows
-are too short for an edit to leave them similar, so they must be equal.  Connected pieces form a
-group, of which the first stays and the others are marked for removal.
+yields the same windows there.  Paragraphs whose MinHash signatures agree in a band are
+candidates, and exact Jaccard similarity of their five-word shingles decides.  Windows are too
+short for an edit to leave them similar, so they must be equal.  Connected pieces form a group,
+of which the first stays and the others are marked for removal.
 
 Most pieces share no band with any other.  A first pass over the texts therefore counts
 bands only, and a second one keeps just the pieces whose band occurs again.
@@ -28,8 +28,7 @@ SIMILARITY = 0.8
 WINDOW = 16
 # One of any so many places in a row begins a window: a passage of twice this length always holds one.
 REACH = 16
-# With 4 bands of 2 values a pair of similarity 0.8 becomes a candidate in 98 of 100 cases.  A passage
-# holds several windows, so one band each is enough for them.
+# With 4 bands of 2 values a pair of similarity 0.8 becomes a candidate in 98 of 100 cases.
 BANDS, ROWS = 4, 2
 # Shingles compared at once; a candidate bucket of any size is worked through in pairs of such blocks.
 BLOCK = 50_000
@@ -89,20 +88,16 @@ class Pieces:
         return range_hashes(self.words.hashes, begins, ends) ^ np.where(is_window, _SEEDS[0], _SEEDS[1])
 
     def band_keys(self) -> np.ndarray:
+        """Only equal windows are wanted, so the key of their content is their one band."""
         out = np.zeros((len(self.begins), BANDS), np.uint64)
-        if not len(out):
-            return out
-        padded = np.append(self.shingles, self.shingles[-1:])
-        for band in range(BANDS):
-            used = slice(None) if not band else ~self.is_window
-            ranges = np.stack([self.begins[used], self.ends[used] - SHINGLE + 1], 1).ravel()
-            if not len(ranges):
-                continue
-            key = np.where(self.is_window[used], _SEEDS[2], _SEEDS[3]) + np.uint64(band)  # kinds never meet
+        out[self.is_window, 0] = self.keys[self.is_window]
+        ranges = np.stack([self.begins, self.ends - SHINGLE + 1], 1)[~self.is_window].ravel()
+        for band in range(BANDS if len(ranges) else 0):
+            key = np.full(len(ranges) // 2, band, np.uint64)
             for seed in _SEEDS[band * ROWS:(band + 1) * ROWS]:
-                key = mixed(key + np.minimum.reduceat(mixed(padded ^ seed), ranges)[::2])
-            out[used, band] = key | np.uint64(1 << 63)
-        return out
+                key = mixed(key + np.minimum.reduceat(mixed(np.append(self.shingles, seed) ^ seed), ranges)[::2])
+            out[~self.is_window, band] = key
+        return out | np.where(out, np.uint64(1 << 63), np.uint64(0))
 
 
 def repeated_bands(texts: DataFrame) -> DataFrame:
@@ -225,7 +220,8 @@ def repeated_passages(documents: DataFrame, similarity: float = SIMILARITY) -> D
 
     Of equal or similar pieces the first in the order of doc_id stays and the others have ``removed``
     set.  Neighbouring pieces with the same fate are one passage.  ``group`` and ``copies`` name and count
-    the pieces like the passage's first one.  Positions count code points.
+    the pieces like the passage's first one.  A paragraph can stay as the first of its kind while the
+    same words are removed as a copy of an earlier text.  Positions count code points.
 
     Exact copies of at least 32 words are always found, and paragraphs with small edits as a whole.  Text
     shorter than 16 words is no passage.  Repeats within one document count, repeated rows are copies of

@@ -278,7 +278,7 @@ def test_shared_runs_of_words_are_found_as_brute_force_finds_them(spark, rng):
         parts = [sentence(rng, int(rng.integers(5, 60))), str(rng.choice(passages_)), sentence(rng, int(rng.integers(5, 60)))]
         texts.append(str(rng.choice([" ", ".\n", ", "])).join(parts if rng.random() < 0.6 else parts[::2]))
     rows = passages.repeated_passages(table(spark, texts)).collect()
-    kept, removed = ({(r.doc_id, i) for r in rows if r.removed == flag for i in range(r.start, r.end)} for flag in (False, True))
+    removed = {(r.doc_id, i) for r in rows if r.removed for i in range(r.start, r.end)}
     words = [text.replace(",", " ").replace(".", " ").split() for text in texts]
     begins = [[m.start() for m in re.finditer(r"\w+", text)] for text in texts]
     wanted, allowed = 0, set()
@@ -288,8 +288,8 @@ def test_shared_runs_of_words_are_found_as_brute_force_finds_them(spark, rng):
             allowed |= places
             if n >= 32:
                 wanted += n
-                assert len(places & removed) >= n - 1  # every long copy is found, to its last word
-    assert wanted > 1000 and {p for p in removed if p[1] in begins[p[0]]} <= allowed and not kept & removed
+                assert len(places & removed) >= n - 1, (x, y, j, n, sorted(places - removed))  # every long copy is found, to its last word
+    assert wanted > 1000 and {p for p in removed if p[1] in begins[p[0]]} <= allowed
 
 
 def test_removed_text_is_never_lost(spark, rng):
