@@ -44,7 +44,7 @@ class Items:
 
     def __init__(self, ids: list, texts: list[str]):
         hashes = WordHashes()
-        self.ids, self.words = ids, [hashes.of(WORD.findall(text.lower())) for text in texts]
+        self.ids, self.words = ids, [hashes.of([word.lower() for word in WORD.findall(text)]) for text in texts]
         runs = [run_hashes(words, RUN) for words in self.words]
         item = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
         place = np.concatenate([np.arange(len(r)) for r in runs] or [np.empty(0, int)])
@@ -161,7 +161,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
             for batch in batches:
                 rows = []
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                    leaks = list(leaks_in(hashes.of(WORD.findall(text.lower())), shared.value, least_share))
+                    leaks = list(leaks_in(hashes.of([word.lower() for word in WORD.findall(text)]), shared.value, least_share))
                     spans = [match.span() for match in WORD.finditer(text)] if leaks else []
                     rows += [(doc_id, shared.value.ids[item], share, spans[min(a, len(spans) - 1)][0], spans[min(b, len(spans)) - 1][1])
                              for item, share, a, b in leaks]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{1,4}){3,8}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
 # Characters of an account number in each country that issues them.
 IBAN_SIZES = {country: int(size) for size, countries in {
     "15": "NO", "16": "BE", "18": "DK FI FK FO GL NL SD", "19": "MK SI", "20": "AT BA EE KZ LT LU MN XK",
@@ -94,16 +95,20 @@ def mod97(code: str) -> bool:
     return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+@cache
+def code_of(size: int) -> re.Pattern:
+    """A code of ``size`` capitals and digits, with single spaces anywhere, that ends at a word's end."""
+    return re.compile(rf"[A-Z0-9](?: ?[A-Z0-9]){{{size - 1}}}(?![A-Za-z0-9])")
+
+
 def ibans(text: str) -> Iterator[tuple[int, int]]:
-    """Account numbers.  Words and numbers around one can look like parts of it, so every end at a space
-    is tried, first the one that fits the country, then from the longest; and so is every later start."""
+    """Account numbers.  Words and numbers after one can look like parts of it, so the country decides
+    its length; for countries without a known length the longest that passes the check counts."""
     match = _IBAN.search(text)
     while match:
-        start, found = match.start(), match.group()
-        codes = [(start + end, found[:end].replace(" ", ""))
-                 for end in range(len(found), 0, -1) if end == len(found) or found[end] == " "]
-        codes.sort(key=lambda code: len(code[1]) != IBAN_SIZES.get(found[:2]))
-        end = next((end for end, code in codes if 15 <= len(code) <= 34 and mod97(code)), None)
+        start, known = match.start(), IBAN_SIZES.get(match.group()[:2])
+        codes = (code_of(size).match(text, start) for size in ([known] if known else range(34, 14, -1)))
+        end = next((code.end() for code in codes if code and mod97(code.group().replace(" ", ""))), None)
         if end:
             yield start, end
         match = _IBAN.search(text, end or start + 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import cache
 
 import numpy as np
@@ -16,6 +17,11 @@ PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\
 # Tokens of the vocabulary that the byte pairs do not build; where a text holds one, it is that single token.
 SPECIAL = {"<|endoftext|>": 50256}
 
+# White space as the pattern above understands it.  A run of it before a word ends one character before the word,
+# so texts can be cut there; the tokenizer refuses runs of about a million.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_GAP = re.compile(rf"(?<![{_SPACE}])[{_SPACE}]{{10000,}}(?=[^{_SPACE}])(?!<\|endoftext\|>)")
+
 
 @cache
 def tokenizer(path: str) -> tiktoken.Encoding:
@@ -27,7 +33,9 @@ def tokenizer(path: str) -> tiktoken.Encoding:
 
 def token_ids(text: str, path: str) -> np.ndarray:
     """Ids of ``text`` as little-endian unsigned 32-bit numbers."""
-    return tokenizer(path).encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+    cuts = [0, *(gap.end() - 1 for gap in _LONG_GAP.finditer(text)), len(text)]
+    ids = [tokenizer(path).encode_to_numpy(text[a:b], allowed_special="all") for a, b in zip(cuts, cuts[1:])]
+    return np.concatenate(ids).astype("<u4", copy=False)
 
 
 def default_ranks() -> str:

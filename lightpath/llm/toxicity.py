@@ -1,8 +1,10 @@
 """Toxicity by multiple-instance learning: documents are labelled, sentences are scored.
 
-A sentence's chance of being toxic is a logistic function of its words and word
+A sentence's chance of being toxic is a logistic function of its telling words and word
 beginnings.  A document is toxic if at least one sentence is (noisy-or), so document
-labels are enough to learn which sentences offend.
+labels are enough to learn which sentences offend.  When documents are scored, the most
+suspicious sentence takes part, and every other one that is likelier toxic than not.  The
+small chances of harmless sentences do not add up, so a long text is not toxic for its length.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ STEMS = (4, 5, 6, 7, 8)
 LEAST_CHI_SQUARE = 19.5
 # Training reads at most this many labelled documents of each class, those whose ids hash lowest.
 SAMPLE_PER_CLASS = 4000
+# Up to so many labels are sent to all tasks, some 50 MB; more meet their documents in a shuffle.
+BROADCAST_LABELS = 2_000_000
 SPAN_TYPE = "array<struct<start:int,end:int,score:double>>"
 
 
@@ -73,7 +77,9 @@ class ToxicityModel:
     def score(self, found: list[tuple[int, int, set[str]]], weight_of: Remembered) -> tuple[float, list[float]]:
         """Document score and sentence scores; a document without sentences scores as one empty sentence."""
         logits = np.array([sum(map(weight_of.__getitem__, words)) for _, _, words in found] or [0.0]) + self.bias
-        clean = np.logaddexp(0, logits).sum()
+        taking_part = logits > -self.shift
+        taking_part[logits.argmax()] = True
+        clean = np.logaddexp(0, logits[taking_part]).sum()
         odds = np.log(-np.expm1(-clean)) + clean + self.shift
         return float(1 / (1 + np.exp(-odds))), (1 / (1 + np.exp(-logits))).tolist()
 
@@ -140,17 +146,21 @@ def fit(bags: Bags, used: np.ndarray, toxic_share: float, steps: int = 300, rate
 
 
 def train(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
-    """Fit on documents with a 0/1 ``toxic`` label: at most ``per_class`` of each class reach the driver.
+    """Fit on documents with a 0/1 ``toxic`` label.
 
-    Only sentence features travel, not texts.  Null labels and null texts are left out.
+    All of them decide which features are telling.  The weights are fitted on at most ``per_class``
+    documents of each class, of which only the telling features reach the driver, not texts.  Null labels and null texts are left out.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)").distinct()
     shares = {row.toxic: row["count"] for row in marked.groupBy("toxic").count().collect()}
+    few = sum(shares.values()) <= BROADCAST_LABELS
+    labelled = documents.select("doc_id", "text").where("text IS NOT NULL").join(
+        F.broadcast(marked) if few else marked, "doc_id")
+    used = telling_features(labelled.select("toxic", "text"))
     chosen = [marked.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
               for toxic in (0, 1)]
     rows = store(documents.select("doc_id", "text").where("text IS NOT NULL")
                  .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("toxic", "text"), "toxicity-sample")
-    used = telling_features(rows)
 
     def scan(batches):
         telling = set(used.tolist())

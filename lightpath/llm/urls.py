@@ -32,8 +32,8 @@ DEFAULT_RULES = (
 def build_index(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> dict:
     """Write the digest array of ``rules`` and ship it; returns the handle that ``UrlRules`` opens.
 
-    Hosts are lower-cased.  The path lengths that occur are kept beside the array:
-    only prefixes of these lengths need a probe.
+    Hosts are lower-cased.  The path lengths and the numbers of host labels that occur are kept
+    beside the array: only these prefixes and suffixes of a URL need a probe.
     """
     texts = {}
     for rule, verdict in rules:
@@ -50,7 +50,8 @@ def build_index(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> dict:
     for part, array in arrays.items():
         np.save(os.path.join(folder, f"{name}-{part}.npy"), array)
         spark.sparkContext.addFile(os.path.join(folder, f"{name}-{part}.npy"))
-    return {"name": name, "path_lengths": sorted({len(rule) - rule.index("/") for rule in texts if "/" in rule})}
+    return {"name": name, "path_lengths": sorted({len(rule) - rule.index("/") for rule in texts if "/" in rule}),
+            "host_labels": sorted({rule.partition("/")[0].count(".") + 1 for rule in texts})}
 
 
 class UrlRules:
@@ -60,13 +61,12 @@ class UrlRules:
         self.digests, self.starts, self.strings = (
             np.load(SparkFiles.get(f"{handle['name']}-{part}.npy"), mmap_mode="r")
             for part in ("digests", "starts", "strings"))
-        self.path_lengths = handle["path_lengths"]
+        self.path_lengths, self.host_labels = handle["path_lengths"], handle["host_labels"]
 
     def candidates(self, host: str, path: str) -> list[str]:
         """Every rule text that would fit, longest first; at equal length the longer host comes first."""
-        hosts = [host]
-        while "." in hosts[-1]:
-            hosts.append(hosts[-1].partition(".")[2])
+        labels = host.rsplit(".", max(self.host_labels, default=0))
+        hosts = [".".join(labels[-n:]) for n in self.host_labels if n <= len(labels)]
         paths = [path[:n] for n in self.path_lengths if n <= len(path)]
         return sorted((h + p for h in hosts if h for p in paths), key=lambda r: (-len(r), r.index("/")))
 
@@ -110,7 +110,7 @@ def filter_urls(pages: DataFrame, rules: Iterable[tuple[str, str]] = DEFAULT_RUL
     """``(page_id, host, path, rule, verdict)`` for every page.
 
     A URL that no rule fits, also a null or malformed one, has a null rule and the
-    verdict ``otherwise``.  Repeated pages are judged row by row; other columns are not read.
+    verdict ``otherwise``.  Very long URLs are judged whole.  Repeated pages are judged row by row; other columns are not read.
     """
     handle = build_index(pages.sparkSession, rules)
 

@@ -81,6 +81,43 @@ def test_packing_is_a_round_trip(spark, rng):
     assert max(sequences.values()) <= 2048 and len(sequences) <= 1 + total / 2048 * 1.05
 
 
+def test_long_gaps_do_not_stop_the_tokenizer(spark):
+    reference = pytest.importorskip("tokenizers").Tokenizer.from_file(
+        os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for gap in (" " * 12_000, "\n" * 12_001, " \t" * 6000, "\u2003" * 11_000):
+        for text in (f"a{gap}b", f"{gap}<|endoftext|>{gap}", f"{gap}. {gap}é"):
+            assert tokens.token_ids(text, tokens.default_ranks()).tolist() == reference.encode(
+                text, add_special_tokens=False).ids
+    assert len(tokens.token_ids("a" + " " * 2_000_000 + "b", tokens.default_ranks())) > 1
+
+
+# Texts of a million characters: one gap, one word, one line, one line of capitals and digits.
+LONG = ["a" + " " * 1_000_000 + "b", "w" * 1_000_000, "one line of words " * 55_000, "AB12 " + "A1B2C3D4 " * 110_000]
+
+
+@pytest.mark.parametrize("name", ["packing", "passages", "sharding", "quality", "language", "simhash", "personal data", "leaks"])
+def test_a_million_characters(spark, name):
+    docs = table(spark, [*LONG, "one line of words one line"])
+    items = docs.where("doc_id = 4").selectExpr("doc_id AS item_id", "text")
+    found = leaks.find_leaks(docs, items) if name == "leaks" else OPERATORS[name](docs)
+    assert {r.doc_id for r in found.select("doc_id").distinct().collect()} == {
+        "leaks": {2, 4}, "passages": {2, 3}}.get(name, {0, 1, 2, 3, 4})
+
+
+def test_hosts_with_very_many_dots(spark):
+    host = "a." * 40_000
+    pages = spark.createDataFrame([(0, f"http://{host}example.org/es/1"), (1, f"http://{host}"), (2, "http://org./")],
+                                  "page_id long, url string")
+    assert [r.rule for r in urls.filter_urls(pages).orderBy("page_id").collect()] == ["example.org/es/", None, None]
+
+
+def test_places_of_leaks_count_the_original_letters(spark, rng):
+    item, before = sentence(rng, 30), "\u0130stanbul " * 20  # this letter becomes two in lower case
+    bench = spark.createDataFrame([(0, item)], "item_id long, text string")
+    row = leaks.find_leaks(table(spark, [before + item]), bench).first()
+    assert (row.start, row.end) == (len(before), len(before) + len(item))
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 400)] + [(7, 7), (500, 500)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
@@ -260,6 +297,17 @@ def test_toxicity_on_held_out_documents(corpus):
     assert share[1] > 0.7 and share[0] < 0.02
 
 
+def test_long_harmless_texts_are_not_toxic(corpus):
+    docs, labels = corpus
+    model = toxicity.train(docs, labels.where(~toxicity.held_out()))
+    rows = docs.join(labels, "doc_id").where("text IS NOT NULL").select("text", "toxic").orderBy("doc_id").collect()
+    weight_of = toxicity.Remembered(model.word_weight)
+    clean = "\n".join([r.text for r in rows if not r.toxic][:400])
+    worst = max((s for r in rows[:400] if r.toxic for s in [toxicity.sentences(r.text)]), key=lambda s: model.score(s, weight_of)[0])
+    assert model.score(toxicity.sentences(clean), weight_of)[0] < 0.5
+    assert model.score(toxicity.sentences(clean) + worst, weight_of)[0] >= 0.5
+
+
 def common_runs(a, b, least):
     """(place in a, place in b, length) of the maximal runs of words that two lists share."""
     lengths = np.zeros(len(b) + 1, int)
