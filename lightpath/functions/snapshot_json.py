@@ -1,29 +1,32 @@
 """JSON snapshot messages: ``{"profile": [...], "timestamp": <epoch seconds>}``.
 
-Decoding parses the value once with ``from_json`` against a fixed message
-schema.  Ports are read as 64-bit integers and narrowed with a range check, so
-a port above 32 bits, a fraction or a quoted number becomes null for that
-field only.  Wave shaper measurements are rounded to 32-bit floats, the
-precision the history tables have always stored.
+Decoding parses each value once with ``from_json`` against a fixed message schema, which
+gives null for a member of another type and keeps its neighbours.  Only a list that holds
+something else than objects makes that reader give up the list; it is then read entry by
+entry.  Wave shaper measurements are rounded to 32-bit floats, the precision the history
+tables have always stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lightpath.functions.checked import finite, float32, int32, text_to_double
-
-# The value is read as the only element of a list: text after the object then makes
-# the whole value invalid.  List entries are read one by one, so an entry of another
-# type does not cost its neighbours.  The timestamp is read as text because producers
-# send it both as a JSON number and as a quoted decimal.
-MESSAGE_SCHEMA = "ARRAY<STRUCT<profile: ARRAY<VARIANT>, timestamp: STRING>>"
-TIME_SCHEMA = "ARRAY<STRUCT<timestamp: STRING>>"
+from lightpath.functions.checked import finite, float32, text_to_double
 
 OFS_ENTRY_TYPE = "STRUCT<port_in: INT, port_out: INT>"
 WSS_ENTRY_TYPE = "STRUCT<frequency: DOUBLE, attenuation: DOUBLE, phase: DOUBLE, port_number: INT>"
 
+# Members that nobody reads may hold numbers and nested lists of any length.
+JSON_OPTIONS = {"maxNumLen": str(2**31 - 1), "maxNestingDepth": "100000", "allowSingleQuotes": "false"}
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
 
 def value_text(value: Column) -> Column:
     """A binary record value as text, null unless it is valid UTF-8."""
@@ -31,38 +34,42 @@ def value_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def _parse(value: Column, schema: str) -> Column:
-    """The one JSON object in ``value``, or null."""
-    parsed = F.from_json(F.concat(F.lit("["), value_text(value), F.lit("]")), schema)
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+def _messages(text: Column, members: str) -> Column:
+    """``text`` as a list of JSON objects with the given members.
+
+    It is read as the only element of a list: text after the object then makes the whole value
+    invalid, or gives a second element.  The timestamp is read as text because producers send it both as
+    a JSON number and as a quoted decimal.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<{members}>", JSON_OPTIONS)
 
 
-def _member(entry: Column, name: str, kind: str) -> Column:
-    """A numeric member of a list entry as ``kind``; null for text, and for fractions where ``kind`` is BIGINT."""
-    stored = F.schema_of_variant(F.try_variant_get(entry, f"$.{name}", "variant"))
-    numeric = (stored == "BIGINT") if kind == "bigint" else stored.rlike("^(BIGINT|DOUBLE|DECIMAL)")
-    return F.when(numeric, F.try_variant_get(entry, f"$.{name}", kind))
+def _snapshot_ts(message: Column) -> Column:
+    return finite(text_to_double(F.trim(message["timestamp"])))
 
 
-def _is_object(entry: Column) -> Column:
-    return F.schema_of_variant(entry).startswith("OBJECT")
+def _decode(value: Column, entry_type: str, finish: Callable[[Column], Column] | None = None) -> Column:
+    """``struct<profile, snapshot_ts>``, both null unless the value is one JSON object."""
+    def entries(text: Column) -> Column:
+        """The list entry by entry; entries that are no objects are null."""
+        listed = F.get(_messages(text, "STRUCT<profile: ARRAY<STRING>>"), F.lit(0))["profile"]
+        return F.transform(listed, lambda e: F.when(e.startswith("{"), F.from_json(e, entry_type, JSON_OPTIONS)))
 
+    def read(text: Column, messages: Column) -> Column:
+        message = F.get(messages, F.lit(0))
+        profile = F.coalesce(message["profile"], entries(text))
+        if finish:
+            profile = F.transform(profile, lambda e: F.when(e.isNotNull(), finish(e)))
+        single = F.size(messages) == 1
+        return F.struct(F.when(single, profile).alias("profile"), F.when(single, _snapshot_ts(message)).alias("snapshot_ts"))
 
-def _snapshot_ts(parsed: Column) -> Column:
-    return finite(text_to_double(F.trim(parsed["timestamp"])))
+    return once(value_text(value), lambda text: once(
+        _messages(text, f"STRUCT<profile: ARRAY<{entry_type}>, timestamp: STRING>"), lambda messages: read(text, messages)))
 
 
 def decode_ofs(value: Column) -> Column:
     """Binary value -> ``struct<profile, snapshot_ts>`` for a fiber switch snapshot."""
-    parsed = _parse(value, MESSAGE_SCHEMA)
-    profile = F.transform(
-        parsed["profile"],
-        lambda e: F.when(
-            _is_object(e),
-            F.struct(int32(_member(e, "port_in", "bigint")).alias("port_in"), int32(_member(e, "port_out", "bigint")).alias("port_out")),
-        ),
-    )
-    return F.struct(profile.alias("profile"), _snapshot_ts(parsed).alias("snapshot_ts"))
+    return _decode(value, OFS_ENTRY_TYPE)
 
 
 def decode_wss(value: Column, precision: str = "float") -> Column:
@@ -71,27 +78,15 @@ def decode_wss(value: Column, precision: str = "float") -> Column:
     ``precision="float"`` rounds measurements to 32-bit floats (the stored
     precision); ``"double"`` keeps them as sent.
     """
-    parsed = _parse(value, MESSAGE_SCHEMA)
     narrow = float32 if precision == "float" else finite
-    profile = F.transform(
-        parsed["profile"],
-        lambda e: F.when(
-            _is_object(e),
-            F.struct(
-                narrow(_member(e, "frequency", "double")).alias("frequency"),
-                narrow(_member(e, "attenuation", "double")).alias("attenuation"),
-                narrow(_member(e, "phase", "double")).alias("phase"),
-                int32(_member(e, "port_number", "bigint")).alias("port_number"),
-            ),
-        ),
-    )
-    return F.struct(profile.alias("profile"), _snapshot_ts(parsed).alias("snapshot_ts"))
+    return _decode(value, WSS_ENTRY_TYPE, lambda e: F.struct(
+        *[narrow(e[name]).alias(name) for name in ("frequency", "attenuation", "phase")], e["port_number"].alias("port_number")))
 
 
 def snapshot_ts_only(value: Column) -> Column:
     """Only the ``timestamp`` member in epoch seconds, without touching the profile."""
-    parsed = _parse(value, TIME_SCHEMA)
-    return _snapshot_ts(parsed)
+    return once(_messages(value_text(value), "STRUCT<timestamp: STRING>"),
+                lambda messages: F.when(F.size(messages) == 1, _snapshot_ts(F.get(messages, F.lit(0)))))
 
 
 def profile_status(value: Column) -> Column:
@@ -100,20 +95,21 @@ def profile_status(value: Column) -> Column:
     Reasons in order: null_value, bad_utf8, not_json, no_profile,
     null_profile, not_list, empty_profile.
     """
+    def listed(text: Column) -> Column:
+        size = F.size(F.get(_messages(text, "STRUCT<profile: ARRAY<STRING>>"), F.lit(0))["profile"])
+        return once(size, lambda n: F.when(n.isNull() | (n < 0), F.lit("not_list")).when(n == 0, F.lit("empty_profile")))
+
+    def reason(text: Column, messages: Column) -> Column:
+        members = F.get(messages, F.lit(0))
+        return (F.when(messages.isNull() | (F.size(messages) != 1) | members.isNull(), F.lit("not_json"))
+                .when(~F.map_contains_key(members, F.lit("profile")), F.lit("no_profile"))
+                .when(members["profile"].isNull(), F.lit("null_profile"))
+                .otherwise(listed(text)))
+
     text = value.cast("string")
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "ARRAY<VARIANT>")
-    whole = F.get(parsed, F.lit(0))
-    profile = F.try_variant_get(whole, "$.profile", "variant")
-    kind = F.schema_of_variant(profile)
-    return (
-        F.when(value.isNull() | (F.length(value) == 0), F.lit("null_value"))
-        .when(~F.is_valid_utf8(text), F.lit("bad_utf8"))
-        .when(parsed.isNull() | (F.size(parsed) != 1) | ~_is_object(whole), F.lit("not_json"))
-        .when(profile.isNull(), F.lit("no_profile"))
-        .when(F.is_variant_null(profile), F.lit("null_profile"))
-        .when(~kind.startswith("ARRAY"), F.lit("not_list"))
-        .when(F.json_array_length(F.get_json_object(text, "$.profile")) == 0, F.lit("empty_profile"))
-    )
+    return (F.when(value.isNull() | (F.length(value) == 0), F.lit("null_value"))
+            .when(~F.is_valid_utf8(text), F.lit("bad_utf8"))
+            .otherwise(once(_messages(text, "MAP<STRING, STRING>"), lambda messages: reason(text, messages))))
 
 
 def encode_snapshot(profile: Column, epoch_seconds: Column) -> Column:

@@ -21,10 +21,11 @@ SNAPSHOT_COLUMNS = ["partition", "offset", "device_id", "profile", "snapshot_ts"
 
 def _decode(records: DataFrame, topic: str, decoder) -> DataFrame:
     recs = topic_records(records.select("key", "value", "topic", "partition", "offset", "timestamp"), topic)
+    # The generator keeps the optimizer from repeating the parse wherever a later step mentions its result.
     return recs.select(
         "partition", "offset",
         key_to_device(F.col("key")).alias("device_id"),
-        decoder(F.col("value")).alias("msg"), "timestamp",
+        F.inline(F.array(F.struct(decoder(F.col("value")).alias("msg")))), "timestamp",
     ).select("partition", "offset", "device_id", "msg.profile", "msg.snapshot_ts", "timestamp")
 
 
@@ -78,16 +79,16 @@ def split_gate(entries: DataFrame, reason) -> tuple[DataFrame, DataFrame]:
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
-def ofs_history_rows(entries: DataFrame) -> DataFrame:
+def ofs_history_rows(entries: DataFrame, *carry: str) -> DataFrame:
     """Fiber switch entries as history rows ``device_id, port1, port2`` (lineage kept)."""
     return entries.select("partition", "offset", "pos", "device_id",
-                          F.col("port_in").alias("port1"), F.col("port_out").alias("port2"))
+                          F.col("port_in").alias("port1"), F.col("port_out").alias("port2"), *carry)
 
 
-def wss_history_rows(entries: DataFrame) -> DataFrame:
+def wss_history_rows(entries: DataFrame, *carry: str) -> DataFrame:
     """Active wave shaper entries as history rows (lineage kept)."""
     return entries.select("partition", "offset", "pos", "device_id",
-                          "frequency", "attenuation", "phase", "port_number")
+                          "frequency", "attenuation", "phase", "port_number", *carry)
 
 
 def required_columns_rejects(records: DataFrame) -> DataFrame:

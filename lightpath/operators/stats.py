@@ -25,14 +25,14 @@ def hourly_flow_volume(records: DataFrame) -> DataFrame:
     """Per snapshot topic and broker hour: records, decoded snapshots, stored and quarantined entries."""
     cols = ("value", *RECORD_ID, "timestamp")
     ofs = topic_records(records.select(*cols), OFS_TOPIC).select(
-        *RECORD_ID, "timestamp", decode_ofs(F.col("value"))["profile"].alias("p"),
+        *RECORD_ID, "timestamp", F.inline(F.array(F.struct(decode_ofs(F.col("value"))["profile"].alias("p")))),
     ).select(
         *RECORD_ID, "timestamp", F.col("p").isNotNull().alias("decoded"),
         _count(F.col("p"), lambda e: e["port_in"].isNotNull() & e["port_out"].isNotNull()).alias("entries"),
         _count(F.col("p"), lambda e: e.isNull() | e["port_in"].isNull() | e["port_out"].isNull()).alias("quarantined"),
     )
     wss = topic_records(records.select(*cols), WSS_TOPIC).select(
-        *RECORD_ID, "timestamp", decode_wss(F.col("value"))["profile"].alias("p"),
+        *RECORD_ID, "timestamp", F.inline(F.array(F.struct(decode_wss(F.col("value"))["profile"].alias("p")))),
     ).select(
         *RECORD_ID, "timestamp", F.col("p").isNotNull().alias("decoded"),
         _count(F.col("p"), lambda e: (e["port_number"] > 0) & e["frequency"].isNotNull()).alias("entries"),

@@ -12,9 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lightpath.functions.checked import epoch_to_timestamp
 from lightpath.session import new_run_folder
-from lightpath.sources.tables import table_path
-from lightpath.streaming import jobs
+from lightpath.sources.tables import read_table, table_path
+from lightpath.streaming import anomalies, jobs, publish
 from lightpath.streaming.ledger import read_committed
 
 
@@ -101,3 +102,39 @@ def wss_port_attenuation_windows(spark: SparkSession, data_dir: str, run_dir: st
                                            os.path.join(run_dir, "checkpoints", "windows"))
     jobs.await_all([query])
     return jobs.attenuation_windows(spark, warehouse)
+
+
+def live_telemetry_flow(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                        polls: jobs.StreamSettings | None = None) -> DataFrame:
+    """Publish the polls that arrive as a stream, ingest both topics as streams, and return all stored entries.
+
+    Every part goes on where its checkpoint in ``run_dir`` ends, so the job can be stopped and run
+    again as polls come in.  ``polls`` replaces the captured polls as the source.
+    """
+    run_dir = run_dir or new_run_folder(spark, "live_telemetry_flow")
+    warehouse, topics = os.path.join(run_dir, "warehouse"), os.path.join(run_dir, "topics")
+    settings = polls or jobs.StreamSettings(source=table_path(data_dir, "polls"))
+    jobs.await_all([publish.start_publish(
+        spark, settings, read_table(spark, data_dir, "devices", "device_id", "xml_namespace"),
+        publish.TopicSink(options={"path": topics}), run_dir, os.path.join(run_dir, "checkpoints", "publish"))])
+    records = jobs.StreamSettings(source=topics)
+    jobs.await_all([jobs.start_ofs_ingest(spark, records, warehouse, os.path.join(run_dir, "checkpoints", "ofs")),
+                    jobs.start_wss_ingest(spark, records, warehouse, os.path.join(run_dir, "checkpoints", "wss"))])
+
+    measured = "frequency DOUBLE, attenuation DOUBLE, phase DOUBLE, port_number INT"
+    lineage = "device_id BIGINT, snapshot_ts DOUBLE, pos INT"
+    ofs = _read(spark, os.path.join(warehouse, jobs.OFS_TABLE), f"{lineage}, port1 INT, port2 INT")
+    wss = _read(spark, os.path.join(warehouse, jobs.WSS_TABLE), f"{lineage}, {measured}")
+    both = ofs.withColumn("flow", F.lit("ofs")).unionByName(wss.withColumn("flow", F.lit("wss")), allowMissingColumns=True)
+    return both.select("flow", "device_id", epoch_to_timestamp(F.col("snapshot_ts")).alias("polled_at"), "pos", "port1", "port2",
+                       "frequency", "attenuation", "phase", "port_number")
+
+
+def attenuation_anomalies(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                          settings: jobs.StreamSettings | None = None) -> DataFrame:
+    """Slices whose attenuation departs from the latest values of their wave shaper and frequency."""
+    run_dir = run_dir or new_run_folder(spark, "attenuation_anomalies")
+    warehouse = os.path.join(run_dir, "warehouse")
+    jobs.await_all([anomalies.start_anomalies(spark, settings or _settings(data_dir), warehouse,
+                                              os.path.join(run_dir, "checkpoints", "anomalies"))])
+    return spark.read.schema(anomalies.ANOMALY_SCHEMA).parquet(os.path.join(warehouse, "attenuation_anomalies"))

@@ -64,7 +64,14 @@ def stream_records(spark: SparkSession, source: str, topics: tuple[str, ...] | N
         if topics:
             reader = reader.option("subscribe", ",".join(topics))
         return reader.load()
-    reader = spark.readStream.schema(RECORD_SCHEMA).options(**options)
+    stream = stream_files(spark, source, RECORD_SCHEMA, source_format, options, max_files_per_trigger)
+    return topic_records(stream, *topics) if topics else stream
+
+
+def stream_files(spark: SparkSession, source: str, schema: str, source_format: str = "parquet",
+                 options: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The files of a folder, or one ``<folder>/<name>.parquet``, as a stream with a fixed schema."""
+    reader = spark.readStream.schema(schema).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     folder, name = source.rstrip("/"), None
@@ -72,5 +79,4 @@ def stream_records(spark: SparkSession, source: str, topics: tuple[str, ...] | N
         folder, name = folder.rsplit("/", 1)
     if name:
         reader = reader.option("pathGlobFilter", name)
-    stream = reader.format(source_format).load(folder)
-    return topic_records(stream, *topics) if topics else stream
+    return reader.format(source_format).load(folder)

@@ -62,7 +62,7 @@ class StreamSettings:
     precision: str = "float"
 
 
-def _records(spark: SparkSession, settings: StreamSettings, topic: str) -> DataFrame:
+def records(spark: SparkSession, settings: StreamSettings, topic: str) -> DataFrame:
     options = dict(settings.options or {})
     if settings.source_format == "kafka":
         options.setdefault("maxOffsetsPerTrigger", str(settings.max_offsets_per_trigger))
@@ -70,7 +70,7 @@ def _records(spark: SparkSession, settings: StreamSettings, topic: str) -> DataF
                           settings.max_files_per_trigger)
 
 
-def _start(df: DataFrame, sink, checkpoint: str, settings: StreamSettings, name: str) -> StreamingQuery:
+def start(df: DataFrame, sink, checkpoint: str, settings: StreamSettings, name: str) -> StreamingQuery:
     writer = df.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(sink)
     if settings.available_now:
         writer = writer.trigger(availableNow=True)
@@ -80,15 +80,15 @@ def _start(df: DataFrame, sink, checkpoint: str, settings: StreamSettings, name:
 
 
 def _ofs_split(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    stored, refused = decode.split_gate(decode.explode_entries(snapshots), decode.ofs_entry_reason())
-    return (decode.ofs_history_rows(stored),
+    stored, refused = decode.split_gate(decode.explode_entries(snapshots, "snapshot_ts"), decode.ofs_entry_reason())
+    return (decode.ofs_history_rows(stored, "snapshot_ts"),
             refused.select("partition", "offset", "pos", "device_id", "port_in", "port_out", "reason"))
 
 
 def _wss_split(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    entries = decode.active_slices(decode.explode_entries(snapshots))
+    entries = decode.active_slices(decode.explode_entries(snapshots, "snapshot_ts"))
     stored, refused = decode.split_gate(entries, decode.wss_entry_reason())
-    return (decode.wss_history_rows(stored),
+    return (decode.wss_history_rows(stored, "snapshot_ts"),
             refused.select("partition", "offset", "pos", "device_id", "frequency", "attenuation", "phase",
                            "port_number", "reason"))
 
@@ -96,22 +96,22 @@ def _wss_split(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
 def start_ofs_ingest(spark: SparkSession, settings: StreamSettings, warehouse: str, checkpoint: str,
                      clock=None, on_error: str = "raise") -> StreamingQuery:
     """Fiber switch topic -> ``<warehouse>/ofs_profile`` (+ quarantine), exactly once."""
-    snapshots = decode.ofs_snapshots(_records(spark, settings, OFS_TOPIC), distinct=False)
+    snapshots = decode.ofs_snapshots(records(spark, settings, OFS_TOPIC), distinct=False)
     sink = HistorySink(os.path.join(warehouse, OFS_TABLE), os.path.join(warehouse, OFS_QUARANTINE),
-                       sink=_sink_name(checkpoint), split=_ofs_split, clock=clock, on_error=on_error)
-    return _start(snapshots, sink, checkpoint, settings, "ofs_ingest")
+                       sink=sink_name(checkpoint), split=_ofs_split, clock=clock, on_error=on_error)
+    return start(snapshots, sink, checkpoint, settings, "ofs_ingest")
 
 
 def start_wss_ingest(spark: SparkSession, settings: StreamSettings, warehouse: str, checkpoint: str,
                      clock=None, on_error: str = "raise") -> StreamingQuery:
     """Wave shaper topic -> ``<warehouse>/wss16000a_profile`` (+ quarantine), exactly once."""
-    snapshots = decode.wss_snapshots(_records(spark, settings, WSS_TOPIC), distinct=False, precision=settings.precision)
+    snapshots = decode.wss_snapshots(records(spark, settings, WSS_TOPIC), distinct=False, precision=settings.precision)
     sink = HistorySink(os.path.join(warehouse, WSS_TABLE), os.path.join(warehouse, WSS_QUARANTINE),
-                       sink=_sink_name(checkpoint), split=_wss_split, clock=clock, on_error=on_error)
-    return _start(snapshots, sink, checkpoint, settings, "wss_ingest")
+                       sink=sink_name(checkpoint), split=_wss_split, clock=clock, on_error=on_error)
+    return start(snapshots, sink, checkpoint, settings, "wss_ingest")
 
 
-def _sink_name(checkpoint: str) -> str:
+def sink_name(checkpoint: str) -> str:
     """A stable writer name derived from the checkpoint folder (one writer per checkpoint)."""
     return "q" + hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:12]
 
@@ -177,9 +177,9 @@ def start_state_upsert(spark: SparkSession, settings: StreamSettings, warehouse:
     Repeated deliveries need no deduplication here: a snapshot is never
     newer than itself.
     """
-    snapshots = history.usable(decode.ofs_snapshots(_records(spark, settings, OFS_TOPIC), distinct=False))
-    sink = StateUpsertSink(os.path.join(warehouse, STATE_TABLE), _sink_name(checkpoint))
-    return _start(snapshots, sink, checkpoint, settings, "ofs_state_upsert")
+    snapshots = history.usable(decode.ofs_snapshots(records(spark, settings, OFS_TOPIC), distinct=False))
+    sink = StateUpsertSink(os.path.join(warehouse, STATE_TABLE), sink_name(checkpoint))
+    return start(snapshots, sink, checkpoint, settings, "ofs_state_upsert")
 
 
 def current_state(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -243,9 +243,9 @@ def start_attenuation_windows(spark: SparkSession, settings: StreamSettings, war
     Windows are closed by merging partials at read time, so a row arriving
     hours late still lands in its window; no state store holds open windows.
     """
-    snapshots = decode.wss_snapshots(_records(spark, settings, WSS_TOPIC), distinct=False, precision=settings.precision)
-    sink = WindowPartialsSink(os.path.join(warehouse, WINDOW_TABLE), _sink_name(checkpoint), window)
-    return _start(snapshots, sink, checkpoint, settings, "wss_attenuation_windows")
+    snapshots = decode.wss_snapshots(records(spark, settings, WSS_TOPIC), distinct=False, precision=settings.precision)
+    sink = WindowPartialsSink(os.path.join(warehouse, WINDOW_TABLE), sink_name(checkpoint), window)
+    return start(snapshots, sink, checkpoint, settings, "wss_attenuation_windows")
 
 
 def attenuation_windows(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -92,3 +92,26 @@ def test_tsv_slices(spark, body, parsed, profile):
     row = parse_slices(spark.createDataFrame([(body,)], "b string"), "b", "x").first()["x"]
     assert row["parsed"] == parsed
     assert (None if row["profile"] is None else [tuple(s) for s in row["profile"]]) == profile
+
+
+def test_members_that_nobody_reads_cost_nothing(spark):
+    # Made-up messages with repeated members, very long numbers, deep lists and entries of other types.
+    long, deep = "9" * 2000, "[" * 1200 + "]" * 1200
+    expected = {
+        '{"profile":[{"port_in":1,"port_out":3,"x":1,"x":2}],"timestamp":1.5}': [(1, 3)],
+        '{"n":%s,"profile":[{"port_in":1,"port_out":3}],"timestamp":1.5}' % long: [(1, 3)],
+        '{"profile":[{"port_in":1,"port_out":%s}],"timestamp":1.5}' % long: [(1, None)],
+        '{"profile":[{"port_in":1,"port_out":3,"d":%s}],"timestamp":1.5}' % deep: [(1, 3)],
+        '{"profile":[5,{"port_in":1,"x":1,"x":2,"port_out":3},null,"text",[1]],"timestamp":"1.5"}': [None, (1, 3), None, None, None],
+    }
+    for text, profile in expected.items():
+        row = spark.createDataFrame([(bytearray(text.encode()),)], "v binary").select(
+            decode_ofs(F.col("v")).alias("d"), profile_status(F.col("v")).alias("s")).first()
+        assert [e and tuple(e) for e in row.d.profile] == profile and row.d.snapshot_ts == 1.5 and (row.s is None or deep in text)
+
+
+def test_each_message_is_parsed_once(spark, sf001):
+    from lightpath.plans import history
+    plan = history.latest_ofs_state(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    # One typed read, and the two readers for lists that hold other things than objects.
+    assert plan.count("from_json") == 3
