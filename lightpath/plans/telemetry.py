@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lightpath.operators import decode, quality, stats
 from lightpath.session import new_run_folder
 from lightpath.sources.topics import OFS_TOPIC, SNAPSHOT_TOPICS, WSS_TOPIC, read_records, records_since, topic_records
-from lightpath.streaming.tables import slice_path, write_slice
+from lightpath.streaming.tables import commit_load, committed_loads, read_loads, slice_path, write_slice
 
 RELOAD_SINCE = datetime(2026, 3, 2, 12, 0, 0, tzinfo=timezone.utc)
 
@@ -48,48 +48,58 @@ def required_columns_gate(spark: SparkSession, data_dir: str, warehouse: str | N
     """
     warehouse = warehouse or new_run_folder(spark, "required_columns_gate")
     records = read_records(spark, data_dir)
-    refused = f"{warehouse}/required_columns_quarantine"
-    write_slice(decode.required_columns_rejects(records), refused, load)
-    ofs = decode.explode_entries(decode.ofs_snapshots(records))
-    write_slice(decode.ofs_history_rows(decode.split_gate(ofs, decode.ofs_entry_reason())[0]),
-                f"{warehouse}/ofs_profile", load)
-    wss = decode.active_slices(decode.explode_entries(decode.wss_snapshots(records)))
-    write_slice(decode.wss_history_rows(decode.split_gate(wss, decode.wss_entry_reason())[0]),
-                f"{warehouse}/wss16000a_profile", load)
-    return spark.read.parquet(refused).where(F.col("load") == load).drop("load")
+    refused = []
+    for topic, table, entries, reason, rows in _flows(records):
+        tagged = entries.withColumn("reason", reason).persist()
+        write_slice(rows(tagged.where("reason IS NULL")), f"{warehouse}/{table}", load)
+        bad = tagged.where("reason IS NOT NULL").select(
+            F.lit(topic).alias("topic"), "partition", "offset", "pos", "device_id", "reason")
+        write_slice(bad, f"{warehouse}/{table}_refused", load)
+        refused.append(spark.read.schema(bad.schema).parquet(slice_path(f"{warehouse}/{table}_refused", load)))
+        tagged.unpersist()
+    quarantine = f"{warehouse}/required_columns_quarantine"
+    write_slice(refused[0].unionByName(refused[1]), quarantine, load)
+    return spark.read.schema(refused[0].schema).parquet(slice_path(quarantine, load))
+
+
+def _flows(records: DataFrame, *carry: str, precision: str = "float") -> tuple:
+    """Per snapshot topic: its name, its history table, its entries, why one is refused, and the table's rows."""
+    return (
+        (OFS_TOPIC, "ofs_profile", decode.explode_entries(decode.ofs_snapshots(records), *carry),
+         decode.ofs_entry_reason(), decode.ofs_history_rows),
+        (WSS_TOPIC, "wss16000a_profile",
+         decode.active_slices(decode.explode_entries(decode.wss_snapshots(records, precision=precision), *carry)),
+         decode.wss_entry_reason(), decode.wss_history_rows),
+    )
+
+
+BATCH_SCHEMA = "flow STRING, batch_start TIMESTAMP, entries BIGINT, invalid BIGINT, stored BIGINT"
 
 
 def strict_batch_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None,
                         load: str = "strict_batch_ingest") -> DataFrame:
     """Store entries in batches of five seconds of broker time, each whole or not at all.
 
-    One entry without a required value refuses its batch.  The batch report is written first;
-    the history tables then take the batches it accepts, replacing this load's earlier rows.
+    One entry without a required value refuses its batch.  Both history tables and the batch report become
+    visible together when the load is committed (:func:`lightpath.streaming.tables.read_loads`).  A load that
+    was interrupted is written again; one that was committed is not, so give new records a new ``load``.
     """
     warehouse = warehouse or new_run_folder(spark, "strict_batch_ingest")
-    records = read_records(spark, data_dir)
-    flows = {
-        "ofs": (decode.explode_entries(decode.ofs_snapshots(records), "timestamp"),
-                decode.ofs_entry_reason(), decode.ofs_history_rows, "ofs_profile"),
-        "wss": (decode.active_slices(decode.explode_entries(decode.wss_snapshots(records), "timestamp")),
-                decode.wss_entry_reason(), decode.wss_history_rows, "wss16000a_profile"),
-    }
-    start = F.window("timestamp", "5 seconds")["start"].alias("batch_start")
-    reports = []
-    for flow, (entries, reason, _, _) in flows.items():
-        counts = entries.select(start, reason.isNotNull().cast("long").alias("bad")).groupBy("batch_start").agg(
-            F.count("*").alias("entries"), F.sum("bad").alias("invalid"))
-        reports.append(counts.select(F.lit(flow).alias("flow"), "batch_start", "entries", "invalid",
-                                     F.when(F.col("invalid") == 0, F.col("entries")).otherwise(0).alias("stored")))
-    path = f"{warehouse}/ingest_batches"
-    write_slice(reports[0].unionByName(reports[1]), path, load)
-    report = spark.read.schema(reports[0].schema.add("load", "string")).parquet(path).where(
-        F.col("load") == load).drop("load")
-    for flow, (entries, _, rows, table) in flows.items():
-        accepted = report.where((F.col("flow") == flow) & (F.col("invalid") == 0)).select("batch_start")
-        whole = entries.select("*", start).join(accepted, "batch_start", "left_semi")
-        write_slice(rows(whole), f"{warehouse}/{table}", load)
-    return report
+    if committed_loads(spark, warehouse).where(F.col("load") == load).isEmpty():
+        start, reports = F.window("timestamp", "5 seconds")["start"].alias("batch_start"), []
+        for (_, table, entries, reason, rows), flow in zip(_flows(read_records(spark, data_dir), "timestamp"), ("ofs", "wss")):
+            entries = entries.select("*", start, reason.isNotNull().cast("long").alias("bad")).persist()
+            counts = entries.groupBy("batch_start").agg(F.count("*").alias("entries"), F.sum("bad").alias("invalid"))
+            report = counts.select(F.lit(flow).alias("flow"), "*", F.when(F.col("invalid") == 0, F.col("entries")).otherwise(
+                0).alias("stored"))
+            write_slice(report, f"{warehouse}/ingest_batches_{flow}", load)
+            reports.append(spark.read.schema(BATCH_SCHEMA).parquet(slice_path(f"{warehouse}/ingest_batches_{flow}", load)))
+            refused = reports[-1].where("invalid > 0").select("batch_start")
+            write_slice(rows(entries.join(refused, "batch_start", "left_anti")), f"{warehouse}/{table}", load)
+            entries.unpersist()
+        write_slice(reports[0].unionByName(reports[1]), f"{warehouse}/ingest_batches", load)
+        commit_load(spark, warehouse, load)
+    return read_loads(spark, warehouse, "ingest_batches", BATCH_SCHEMA).where(F.col("load") == load).drop("load")
 
 
 def telemetry_reload(spark: SparkSession, data_dir: str, since: datetime = RELOAD_SINCE, precision: str = "double",
@@ -101,15 +111,8 @@ def telemetry_reload(spark: SparkSession, data_dir: str, since: datetime = RELOA
     """
     warehouse = warehouse or new_run_folder(spark, "telemetry_reload")
     records = records_since(topic_records(read_records(spark, data_dir), *SNAPSHOT_TOPICS), since)
-    flows = (
-        (OFS_TOPIC, "ofs_profile", decode.explode_entries(decode.ofs_snapshots(records)),
-         decode.ofs_entry_reason(), decode.ofs_history_rows),
-        (WSS_TOPIC, "wss16000a_profile",
-         decode.active_slices(decode.explode_entries(decode.wss_snapshots(records, precision=precision))),
-         decode.wss_entry_reason(), decode.wss_history_rows),
-    )
     stored = []
-    for topic, table, entries, reason, rows in flows:
+    for topic, table, entries, reason, rows in _flows(records, precision=precision):
         valid, refused = decode.split_gate(entries, reason)
         write_slice(refused, f"{warehouse}/{table}_quarantine", load)
         write_slice(rows(valid), f"{warehouse}/{table}", load)

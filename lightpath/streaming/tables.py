@@ -5,6 +5,9 @@ A table is a folder of Parquet files partitioned by one string column,
 only its own ``load`` partition, also when there are no new rows, so running the
 same batch again, after a crash or on purpose, replaces its rows instead of
 adding to them.  Readers of the folder see every slice.
+
+A load that fills several slices can be committed as a whole: one more file then names
+it, and :func:`read_loads` shows rows of such loads only.
 """
 
 from __future__ import annotations
@@ -35,3 +38,21 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
         if schema is not None and "PATH_NOT_FOUND" in str(err):
             return spark.createDataFrame([], f"{schema}, {LOAD_COLUMN} STRING")
         raise
+
+
+COMMITS = "committed_loads"
+
+
+def commit_load(spark: SparkSession, warehouse: str, load: str) -> None:
+    """Make all slices of ``load`` visible at once, by writing a single file."""
+    write_slice(spark.range(1).coalesce(1), f"{warehouse}/{COMMITS}", load)
+
+
+def committed_loads(spark: SparkSession, warehouse: str) -> DataFrame:
+    """``load`` of every load that was completed."""
+    return read_table(spark, f"{warehouse}/{COMMITS}", "id BIGINT").select(LOAD_COLUMN).distinct()
+
+
+def read_loads(spark: SparkSession, warehouse: str, table: str, schema: str) -> DataFrame:
+    """The rows of committed loads, with their ``load``; what an interrupted one left behind is not seen."""
+    return read_table(spark, f"{warehouse}/{table}", schema).join(committed_loads(spark, warehouse), LOAD_COLUMN, "left_semi")

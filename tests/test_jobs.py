@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lightpath.plans import polling, provisioning, streaming, telemetry
 from lightpath.sources.topics import RECORD_SCHEMA
-from lightpath.streaming import jobs
+from lightpath.streaming import jobs, tables
 
 T0 = dt.datetime(2026, 3, 2)
 EPOCH = T0.replace(tzinfo=dt.timezone.utc).timestamp()
@@ -156,6 +156,29 @@ def test_one_bad_entry_refuses_its_batch(spark, fleet, tmp_path):
         assert rows(spark.read.parquet(f"{tmp_path}/ofs_profile"), "port1", "port2") == [(1, 10), (1, 10), (1, 12)]
 
 
+def test_an_interrupted_load_shows_nothing(spark, fleet, tmp_path, monkeypatch):
+    schema, warehouse = "port1 INT, port2 INT", str(tmp_path)
+
+    def fail(df, path, load):
+        if "wss16000a_profile" in path:  # the other table is complete by then
+            raise RuntimeError("made-up failure")
+        tables.write_slice(df, path, load)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(telemetry, "write_slice", fail)
+        with pytest.raises(RuntimeError):
+            telemetry.strict_batch_ingest(spark, fleet, warehouse)
+    assert spark.read.parquet(f"{tmp_path}/ofs_profile").count() == 3
+    assert tables.read_loads(spark, warehouse, "ofs_profile", schema).isEmpty()
+    telemetry.strict_batch_ingest(spark, fleet, warehouse)
+    assert rows(tables.read_loads(spark, warehouse, "ofs_profile", schema), "port1", "port2") == [(1, 10), (1, 10), (1, 12)]
+
+
+def test_active_slices(spark, fleet):
+    assert rows(telemetry.active_slices(spark, fleet), "device_id", "frequency", "attenuation", "port_number") == expected(
+        (3, 191.25, 1.0, 1), (3, 191.5, 3.0, 1), (3, 192.0, 5.0, 1), (3, 191.0, None, 2))
+
+
 def test_a_failing_flow_stops_the_other(spark, fleet, tmp_path, monkeypatch):
     def fail(_):
         raise RuntimeError("made-up failure")
