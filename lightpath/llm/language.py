@@ -21,9 +21,6 @@ UNDETERMINED = "und"
 ORDER = 4
 BITS = 16
 DISCOUNT = 0.75
-# N-grams rarer than this share of a language's text are left to the shorter contexts.
-# A model therefore never has more than 1 / SHARE_FLOOR entries, however large the corpus is.
-SHARE_FLOOR = 1e-6
 # Language scores are compared through this many bits per character to give a confidence.
 SHARPNESS = 20.0
 REJECT_QUANTILE = 0.999
@@ -147,12 +144,13 @@ class LanguageModels:
 
 
 def train(labelled: DataFrame) -> LanguageModels:
-    """Fit one model per ``lang`` on all rows that have a text and a language."""
+    """Fit one model per ``lang`` on all rows that have a text and a language.
+
+    Every n-gram counts, so the models grow with the variety of the texts: 16 bytes an n-gram on the driver.
+    """
     counts = store(count_grams(labelled.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")),
                    "language-grams")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    table = (counts.join(totals, "lang").where(F.col("n") >= SHARE_FLOOR * F.col("total"))
-                   .select("lang", "gram", "n").toArrow().to_pandas())
+    table = counts.select("lang", "gram", "n").toArrow().to_pandas()
     return LanguageModels({lang: KneserNey(part["gram"].to_numpy().view(np.uint64), part["n"].to_numpy())
                            for lang, part in table.groupby("lang")})
 
@@ -196,7 +194,11 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 
 
 def language_report(documents: DataFrame) -> DataFrame:
-    """Train on four fifths of the documents and identify all of them."""
-    identified = identify(documents, train(documents.where(~held_out())))
-    return reject_outliers(identified, ~held_out()).select(
+    """Train on four fifths of the documents and identify all of them.
+
+    One in twenty of these documents is kept from the models and sets the limits for rejection instead.
+    """
+    calibrating = F.pmod(F.xxhash64("doc_id"), F.lit(20)) == 0
+    identified = identify(documents, train(documents.where(~held_out() & ~calibrating)))
+    return reject_outliers(identified, ~held_out() & calibrating).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")

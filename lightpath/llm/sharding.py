@@ -7,7 +7,8 @@ is stored as a new version.  The default edit levels the bytes per shard.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lightpath.session import new_run_folder
@@ -46,13 +47,22 @@ def level(slot_bytes: dict[int, int], shard_of: dict[int, int], shards: int) ->
     return out
 
 
-def store_map(documents: DataFrame, shard_of: dict[int, int], folder: str, version: int) -> DataFrame:
-    """Write one version of the map below ``folder`` and read it back."""
-    spark = documents.sparkSession
-    path = f"{folder}/version={version}"
+def store_map(spark: SparkSession, shard_of: dict[int, int], folder: str, version: int) -> None:
+    """Write one version of the map below ``folder``."""
     rows = spark.createDataFrame(sorted(shard_of.items()), "virtual_slot int, shard int")
-    rows.coalesce(1).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.coalesce(1).write.parquet(f"{folder}/version={version}")
+
+
+def newest_map(spark: SparkSession, folder: str) -> tuple[int, dict[int, int]]:
+    """The newest stored version of the map and its number; -1 and an empty map if there is none."""
+    try:
+        versions = spark.read.schema("virtual_slot int, shard int, version int").parquet(folder)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return -1, {}
+        raise
+    newest = versions.agg(F.max("version")).first()[0]
+    return newest, {row.virtual_slot: row.shard for row in versions.where(F.col("version") == newest).collect()}
 
 
 def shard_documents(documents: DataFrame, shards: int = 16, slots: int = SLOTS,
@@ -63,16 +73,22 @@ def shard_documents(documents: DataFrame, shards: int = 16, slots: int = SLOTS,
     counts of the shard's earlier slots plus the row's number within its slot, so no task
     sorts a whole shard.  Null ids share one slot; repeated rows take neighbouring places.
 
-    The map starts as slot modulo shards (version 0) and is then edited once to level the
-    bytes (version 1).  Only one line per slot, at most ``slots``, reaches the driver.
+    The newest map in ``folder`` is edited to level the bytes over ``shards`` shards and stored as the
+    next version; slots move only where that is needed.  Without a map it starts as slot modulo shards
+    (version 0).  Only one line per slot, at most ``slots``, reaches the driver.
     """
     folder = folder or new_run_folder(documents.sparkSession, "slot-map")
     rows = with_slots(documents, slots)
     totals = rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()
-    first = {slot: slot % shards for slot in range(slots)}
-    store_map(documents, first, folder, 0)
-    edited = first | level({t.virtual_slot: t.bytes for t in totals}, first, shards)
-    store_map(documents, edited, folder, 1)
+    spark = documents.sparkSession
+    version, held = newest_map(spark, folder)
+    if version < 0:
+        version, held = 0, {slot: slot % shards for slot in range(slots)}
+        store_map(spark, held, folder, version)
+    unused = {slot: shard if shard < shards else slot % shards for slot, shard in held.items()}
+    edited = unused | level({t.virtual_slot: t.bytes for t in totals}, held, shards)
+    if edited != held:
+        store_map(spark, edited, folder, version + 1)
 
     begins, filled = {}, [0] * shards
     for total in sorted(totals, key=lambda t: t.virtual_slot):

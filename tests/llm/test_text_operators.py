@@ -216,6 +216,21 @@ def test_shards_are_level_and_places_gapless(spark, rng):
         assert places == list(range(len(places)))
 
 
+def test_the_shard_map_is_read_edited_and_stored(spark, rng, tmp_path):
+    docs, folder = table(spark, ["x" * int(n) for n in rng.integers(0, 900, 800)]), str(tmp_path / "map")
+    shards = [{r.doc_id: r.shard for r in sharding.shard_documents(docs, n, folder=folder).collect()} for n in (4, 4, 5)]
+    moved = [sum(a[i] != b[i] for i in a) for a, b in zip(shards, shards[1:])]
+    assert moved[0] < 8 and moved[1] < 0.3 * 800 and set(shards[2].values()) == set(range(5))
+    assert sharding.newest_map(spark, folder)[0] >= 2
+
+
+def test_boilerplate_lines_are_removed(spark, rng):
+    notice, own = "Home |  About us", [sentence(rng, 9) for _ in range(40)]
+    texts = [f"{line}\n\n{notice.upper() if i % 2 else notice}\n{own[0]}" for i, line in enumerate(own[1:])] + [None, "", notice]
+    cleaned = {r.doc_id: r.text for r in quality.remove_boilerplate(table(spark, texts)).collect()}
+    assert [cleaned[i] for i in range(42)] == [f"{line}\n" for line in own[1:]] + [None, "", ""]
+
+
 def test_quality_figures_and_boilerplate(spark, rng):
     assert quality.measure("a b c a b c x".encode())["n_repeat_words"] == 6
     assert quality.measure("é# a\n\né# a\nb".encode()) | {"lines": 0} == {
