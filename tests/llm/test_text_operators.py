@@ -218,9 +218,10 @@ def test_shards_are_level_and_places_gapless(spark, rng):
 
 def test_the_shard_map_is_read_edited_and_stored(spark, rng, tmp_path):
     docs, folder = table(spark, ["x" * int(n) for n in rng.integers(0, 900, 800)]), str(tmp_path / "map")
-    shards = [{r.doc_id: r.shard for r in sharding.shard_documents(docs, n, folder=folder).collect()} for n in (4, 4, 5)]
-    moved = [sum(a[i] != b[i] for i in a) for a, b in zip(shards, shards[1:])]
-    assert moved[0] < 8 and moved[1] < 0.3 * 800 and set(shards[2].values()) == set(range(5))
+    shards = [{r.doc_id: (r.shard, r.size) for r in sharding.shard_documents(docs, n, folder=folder).collect()} for n in (4, 4, 5)]
+    total = sum(size for _, size in shards[0].values())
+    moved = [sum(a[i][1] for i in a if a[i] != b[i]) / total for a, b in zip(shards, shards[1:])]
+    assert moved[0] < 0.01 and moved[1] < 0.25 and {shard for shard, _ in shards[2].values()} == set(range(5))
     assert sharding.newest_map(spark, folder)[0] >= 2
 
 
