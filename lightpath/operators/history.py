@@ -93,8 +93,8 @@ def first_of_each_key(sorted_col: str) -> Column:
 def consecutive_changes(snapshots: DataFrame, key: str, value: str, keep) -> DataFrame:
     """Compare each usable snapshot's ``key -> smallest value`` map with the previous one.
 
-    Returns ``partition, offset, device_id, k, old, new, snapshot_ts`` for keys
-    whose value differs (``old`` null: added; ``new`` null: removed), keyed by
+    Returns ``partition, offset, device_id, k, old, new, snapshot_ts, previous_ts`` for
+    keys whose value differs (``old`` null: added; ``new`` null: removed), keyed by
     the later snapshot.  A device's first snapshot gives no rows.
 
     The compact per-snapshot map travels with the neighbour search, so each
@@ -107,17 +107,19 @@ def consecutive_changes(snapshots: DataFrame, key: str, value: str, keep) -> Dat
             .select("partition", "offset", "device_id", "snapshot_ts", first_of_each_key("_sorted").alias("m")))
     seq = with_neighbours(maps, ["device_id"], ORDER, hour_bucket(F.col("snapshot_ts")), carry=["m"], next_=False)
     paired = seq.where(F.col("prev").isNotNull()).select(
-        "partition", "offset", "device_id", "snapshot_ts", "m", F.col("prev.m").alias("pm"))
+        "partition", "offset", "device_id", "snapshot_ts", "m", F.col("prev.m").alias("pm"),
+        F.col("prev.snapshot_ts").alias("previous_ts"))
     value_type = maps.schema["m"].dataType.elementType["v"].dataType
     none = F.lit(None).cast(value_type)
-    current = paired.select("partition", "offset", "device_id", "snapshot_ts", F.explode("m").alias("e")).select(
+    current = paired.select("partition", "offset", "device_id", "snapshot_ts", "previous_ts", F.explode("m").alias("e")).select(
         "partition", "offset", "device_id", F.col("e.k").alias("k"), none.alias("old"), F.col("e.v").alias("new"),
-        "snapshot_ts")
-    previous = paired.select("partition", "offset", "device_id", "snapshot_ts", F.explode("pm").alias("e")).select(
+        "snapshot_ts", "previous_ts")
+    previous = paired.select("partition", "offset", "device_id", "snapshot_ts", "previous_ts", F.explode("pm").alias("e")).select(
         "partition", "offset", "device_id", F.col("e.k").alias("k"), F.col("e.v").alias("old"), none.alias("new"),
-        "snapshot_ts")
+        "snapshot_ts", "previous_ts")
     both = current.unionByName(previous).groupBy("partition", "offset", "device_id", "k").agg(
-        F.max("old").alias("old"), F.max("new").alias("new"), F.max("snapshot_ts").alias("snapshot_ts"))
+        F.max("old").alias("old"), F.max("new").alias("new"), F.max("snapshot_ts").alias("snapshot_ts"),
+        F.max("previous_ts").alias("previous_ts"))
     return both.where(F.col("old").isNull() | F.col("new").isNull() | (F.col("old") != F.col("new")))
 
 
@@ -129,7 +131,8 @@ def cross_connect_changes(snapshots: DataFrame) -> DataFrame:
             .when(F.col("new").isNull(), F.lit("removed")).otherwise(F.lit("changed")))
     return ch.select("partition", "offset", F.col("k").alias("port_in"), "device_id", kind.alias("change"),
                      F.col("old").alias("old_port_out"), F.col("new").alias("new_port_out"),
-                     epoch_to_timestamp(F.col("snapshot_ts")).alias("snapshot_time"))
+                     epoch_to_timestamp(F.col("snapshot_ts")).alias("snapshot_time"),
+                     epoch_to_timestamp(F.col("previous_ts")).alias("previous_time"))
 
 
 def wss_slice_changes(snapshots: DataFrame) -> DataFrame:
@@ -167,32 +170,101 @@ def changed_snapshots(snapshots: DataFrame) -> DataFrame:
         epoch_to_timestamp(F.col("snapshot_ts")).alias("snapshot_time"), F.col("pairs").cast("int").alias("pairs"))
 
 
-def cross_connect_intervals(snapshots: DataFrame) -> DataFrame:
-    """Maximal runs of consecutive snapshots of a device that all list a cross-connect.
+def item_runs(lists: DataFrame, order: list[str], bucket: Column, fields: list[str]) -> DataFrame:
+    """Maximal runs of a device's consecutive rows that all list an item.
+
+    ``lists`` is ``device_id``, the ``order`` columns and ``items``, whose entries have the non-null ``fields``.
+    Returns ``device_id``, the fields, ``first`` and ``last`` (the order columns at both ends) and ``length``.
 
-    A run starts where the pair is missing from the previous snapshot and ends where it is
-    missing from the next.  Neighbouring pair lists are compared inside the row, so only
+    A run starts where the item is missing from the previous row and ends where it is
+    missing from the next.  Neighbouring lists are compared inside the row, so only
     starts and ends are exploded; the event after a start is always the end of its run.
     """
-    lists = usable(snapshots).select("device_id", *ORDER, ofs_pairs(F.col("profile")).alias("pairs"))
-    seq = with_neighbours(lists, ["device_id"], ORDER, hour_bucket(F.col("snapshot_ts")), carry=["pairs"], rank=True)
+    seq = with_neighbours(lists, ["device_id"], order, bucket, carry=["items"], rank=True)
 
     def missing_from(neighbour: str, kind: int) -> Column:
-        pairs = F.when(F.col(neighbour).isNull(), F.col("pairs")).otherwise(F.array_except("pairs", f"{neighbour}.pairs"))
-        return F.transform(pairs, lambda e: F.struct(F.lit(kind).alias("kind"), e["port_in"].alias("port_in"),
-                                                     e["port_out"].alias("port_out")))
+        items = F.when(F.col(neighbour).isNull(), F.col("items")).otherwise(F.array_except("items", f"{neighbour}.items"))
+        return F.transform(items, lambda e: F.struct(F.lit(kind).alias("kind"), *[e[f].alias(f) for f in fields]))
 
-    events = seq.select("device_id", "rank", "snapshot_ts",
+    events = seq.select("device_id", "rank", F.struct(*order).alias("at"),
                         F.explode(F.concat(missing_from("prev", 0), missing_from("next", 1))).alias("e"),
-                        ).select("device_id", "rank", "snapshot_ts", "e.*")
-    runs = with_neighbours(events, ["device_id", "port_in", "port_out"], ["rank", "kind"], F.shiftright("rank", 10),
-                           carry=["snapshot_ts"], prev=False).where("kind = 0")
-    return runs.select(
-        "device_id", "port_in", "port_out",
-        epoch_to_timestamp(F.col("snapshot_ts")).alias("first_seen"),
-        epoch_to_timestamp(F.col("next.snapshot_ts")).alias("last_seen"),
-        (F.col("next.rank") - F.col("rank") + 1).cast("bigint").alias("snapshots"),
-    )
+                        ).select("device_id", "rank", "at", "e.*")
+    runs = with_neighbours(events, ["device_id", *fields], ["rank", "kind"], F.shiftright("rank", 10),
+                           carry=["at"], prev=False).where("kind = 0")
+    return runs.select("device_id", *fields, F.col("at").alias("first"), F.col("next.at").alias("last"),
+                       (F.col("next.rank") - F.col("rank") + 1).cast("bigint").alias("length"))
+
+
+def cross_connect_intervals(snapshots: DataFrame) -> DataFrame:
+    """Maximal runs of consecutive snapshots of a device that all list a cross-connect."""
+    lists = usable(snapshots).select("device_id", *ORDER, ofs_pairs(F.col("profile")).alias("items"))
+    runs = item_runs(lists, ORDER, hour_bucket(F.col("snapshot_ts")), ["port_in", "port_out"])
+    return runs.select("device_id", "port_in", "port_out",
+                       epoch_to_timestamp(F.col("first.snapshot_ts")).alias("first_seen"),
+                       epoch_to_timestamp(F.col("last.snapshot_ts")).alias("last_seen"),
+                       F.col("length").alias("snapshots"))
+
+
+def channel_history(slices: DataFrame) -> DataFrame:
+    """Runs of consecutive polls of a wave shaper that show the same optical channel.
+
+    ``slices`` is ``poll_id, device_id, polled_at, slices``, one row per answered poll, blocked slices included.
+    A channel is a maximal run of slices, in order of frequency, that lead to one port above 0.
+    A frequency listed repeatedly counts with its smallest such port.
+    """
+    blocked = 2**31 - 1  # sorts after every port, so that an open port wins
+    ports = F.array_sort(F.transform("slices", lambda s: F.struct(
+        s["frequency"].alias("k"), F.when(s["port_number"] > 0, s["port_number"]).otherwise(blocked).alias("v"))))
+    order = ["polled_at", "poll_id"]
+    spectrum = slices.select("device_id", *order, ports.alias("_sorted")).select(
+        "device_id", *order, first_of_each_key("_sorted").alias("_ports"))
+    listed = F.col("_ports")
+
+    def edges(step: int) -> Column:
+        """Slices whose neighbour, one ``step`` away, leads elsewhere or does not exist."""
+        def beside(i: Column) -> Column:
+            return F.get(listed, i + step)["v"]
+        return F.filter(listed, lambda s, i: (s["v"] != blocked) & ~beside(i).eqNullSafe(s["v"]))
+
+    channels = F.zip_with(edges(-1), edges(1), lambda low, high: F.struct(
+        low["v"].alias("port_number"), low["k"].alias("low_frequency"), high["k"].alias("high_frequency")))
+    runs = item_runs(spectrum.select("device_id", *order, channels.alias("items")), order, F.date_trunc("hour", "polled_at"),
+                     ["port_number", "low_frequency", "high_frequency"])
+    return runs.select(F.col("first.poll_id").alias("first_poll_id"), "low_frequency", "high_frequency", "device_id",
+                       "port_number", F.col("first.polled_at").alias("first_seen"), F.col("last.polled_at").alias("last_seen"),
+                       F.col("length").alias("polls"))
+
+
+HOUR_MICROS = 3_600_000_000
+
+
+def cross_connect_usage(snapshots: DataFrame, sites: DataFrame) -> DataFrame:
+    """Observed and connected seconds per hour, for every device, every site and the whole fleet.
+
+    A snapshot holds until the next one of its device.  ``connected_s`` counts each held second once per
+    cross-connect.  Times are summed as whole microseconds, so the three levels agree exactly.
+    ``sites`` is ``(device_id, site)``.
+    """
+    sized = usable(snapshots).select("device_id", F.unix_micros(epoch_to_timestamp(F.col("snapshot_ts"))).alias("t"),
+                                     "partition", "offset", F.size(ofs_pairs(F.col("profile"))).alias("pairs")).where("t IS NOT NULL")
+    hour_start = F.col("t") - F.pmod(F.col("t"), F.lit(HOUR_MICROS))
+    held = with_neighbours(sized, ["device_id"], ["t", "partition", "offset"], hour_start, prev=False).where(
+        F.col("next.t") > F.col("t")).withColumn("until", F.col("next.t"))
+    parts = held.select("device_id", "t", "until", "pairs",
+                        F.explode(F.sequence(hour_start, F.col("until") - 1, F.lit(HOUR_MICROS))).alias("hour"))
+    micros = F.least("until", F.col("hour") + HOUR_MICROS) - F.greatest("t", "hour")
+    hourly = parts.groupBy("device_id", "hour").agg(F.sum(micros).alias("observed"), F.sum(micros * F.col("pairs")).alias("connected"))
+
+    def level(name: str, site: Column, device: Column) -> Column:
+        return F.struct(F.lit(name).alias("level"), site.cast("string").alias("site"), device.cast("bigint").alias("device"))
+
+    nothing = F.lit(None)
+    levels = F.array(level("device", F.col("site"), F.col("device_id")), level("site", F.col("site"), nothing),
+                     level("fleet", nothing, nothing))
+    return hourly.join(sites, "device_id", "left").select("hour", "observed", "connected", F.inline(levels)).groupBy(
+        "level", "site", "device", "hour").agg(F.sum("observed").alias("observed"), F.sum("connected").alias("connected")).select(
+        "level", "site", F.col("device").alias("device_id"), F.timestamp_micros("hour").alias("hour"),
+        (F.col("observed") / 1e6).alias("observed_s"), (F.col("connected") / 1e6).alias("connected_s"))
 
 
 def profile_conflicts(snapshots: DataFrame) -> DataFrame:

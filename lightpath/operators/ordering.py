@@ -58,6 +58,21 @@ def with_neighbours(df: DataFrame, group: list[str], order: list[str], bucket: C
     return out.select(*cols)
 
 
+def greatest_so_far(df: DataFrame, group: list[str], order: str, bucket: Column, value: str) -> DataFrame:
+    """Add ``greatest``: the greatest ``value`` among the group's rows up to each row, ties in ``order`` included.
+
+    ``bucket`` must not decrease along ``order``.  Rows without an ``order`` see only each other.
+    """
+    framed = df.withColumn("_bucket", bucket)
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    summary = framed.groupBy(*group, "_bucket").agg(F.max(value).alias("_most")).select(
+        *group, "_bucket", F.max("_most").over(before).alias("_earlier"))
+    # A window with an order and no frame ends with the last row of equal order.
+    inner = framed.withColumn("_inner", F.max(value).over(Window.partitionBy(*group, "_bucket").orderBy(order)))
+    return inner.join(summary, [*group, "_bucket"], "left").select(
+        *df.columns, F.greatest("_inner", "_earlier").alias("greatest"))
+
+
 def hour_bucket(epoch_seconds: Column) -> Column:
     """Hour number of an epoch-seconds value, the bucket for snapshot sequences."""
     return F.floor(epoch_seconds / F.lit(3600))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lightpath.functions.checked import float32, timestamp_to_epoch
-from lightpath.functions.slices_tsv import parse_slices
+from lightpath.functions.slices_tsv import finish_slices, parse_slices, slice_candidates
 from lightpath.functions.snapshot_json import encode_snapshot
 from lightpath.functions.xconnect_xml import parse_cross_connects
 from lightpath.operators.ordering import with_neighbours
@@ -58,6 +58,16 @@ def wss_profiles(polls: DataFrame) -> DataFrame:
     return parse_slices(wanted, "body", "x").select("poll_id", "device_id", "x.parsed", "x.profile").dropDuplicates(["poll_id"])
 
 
+def wss_spectra(polls: DataFrame) -> DataFrame:
+    """All slices, blocked ones too, of each wave shaper poll that was answered in full.
+
+    Columns ``poll_id, device_id, polled_at, slices``; one row per poll.
+    """
+    wanted = polls.where(~_is_ofs() & (F.col("http_status") == 200)).select(
+        "poll_id", "device_id", "polled_at", slice_candidates(F.col("body")).alias("slices"))
+    return wanted.where(finish_slices(F.col("slices"))["parsed"]).dropDuplicates(["poll_id"])
+
+
 def outcomes(polls: DataFrame, namespaces: DataFrame, default_ns: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Classify each poll and give the profile its device would publish.
 

@@ -16,6 +16,7 @@ from lightpath.functions.checked import text_to_int32, timestamp_to_epoch
 from lightpath.functions.plan_csv import column_index, data_lines, split_fields
 from lightpath.functions.xconnect_xml import render_payload
 from lightpath.operators.history import ofs_pairs, usable
+from lightpath.operators.ordering import greatest_so_far
 
 SOURCE, DESTINATION = "source_port", "destination_port"
 
@@ -246,6 +247,11 @@ def state_drift(state: DataFrame, rows: DataFrame, requests: DataFrame, newest:
 
     expected = replay_control(state.join(seen, "device_id", "left_semi"), until_snapshot(rows, "submitted_at"),
                               until_snapshot(requests, "requested_at")).withColumnRenamed("port_out", "expected_port_out")
+    return differing_pairs(expected, newest)
+
+
+def differing_pairs(expected: DataFrame, newest: DataFrame) -> DataFrame:
+    """Ingress ports whose ``expected_port_out`` differs from what the ``newest`` snapshots list."""
     observed = newest.select("device_id", F.explode(ofs_pairs(F.col("profile"))).alias("e")).groupBy(
         "device_id", F.col("e.port_in").alias("port_in")).agg(F.min("e.port_out").alias("observed_port_out"))
     drift = (F.when(F.col("observed_port_out").isNull(), "missing")
@@ -253,3 +259,70 @@ def state_drift(state: DataFrame, rows: DataFrame, requests: DataFrame, newest:
              .when(F.col("expected_port_out") != F.col("observed_port_out"), "different"))
     return expected.join(observed, ["device_id", "port_in"], "full").select(
         "device_id", "port_in", "expected_port_out", "observed_port_out", drift.alias("drift")).where("drift IS NOT NULL")
+
+
+def repair_requests(state: DataFrame, rows: DataFrame, requests: DataFrame, newest: DataFrame) -> DataFrame:
+    """The numbered requests that bring each device from its ``newest`` snapshot to its intended pairs.
+
+    Ports that should be free are deleted first, one request each; one patch then sets every pair that is
+    missing or leads elsewhere.  Devices absent from ``state`` are left alone: nothing says what else they
+    should hold.  A device's requests are put together in one row, whose size its number of ports bounds.
+    """
+    known = newest.join(state.select("device_id"), "device_id", "left_semi")
+    intended = replay_control(state, rows, requests).join(known.select("device_id"), "device_id", "left_semi")
+    wrong = differing_pairs(intended.withColumnRenamed("port_out", "expected_port_out"), known)
+    free = F.col("drift") == "unexpected"
+    pair = F.struct("port_in", F.col("port_in").cast("string").alias(SOURCE),
+                    F.col("expected_port_out").cast("string").alias(DESTINATION))
+    devices = wrong.groupBy("device_id").agg(F.sort_array(F.collect_list(F.when(free, F.col("port_in")))).alias("free"),
+                                             F.sort_array(F.collect_list(F.when(~free, pair))).alias("pairs"))
+
+    def request(seq, method, pair_id, payload):
+        return F.struct(seq.cast("int").alias("seq"), F.lit(method).alias("method"),
+                        pair_id.cast("string").alias("pair_id"), payload.cast("string").alias("payload"))
+
+    deletes = F.transform("free", lambda port, i: request(i + 1, "DELETE", port, F.lit(None)))
+    patch = F.array(request(F.size("free") + 1, "PATCH", F.lit(None), render_payload(F.col("pairs"))))
+    return devices.select("device_id", F.inline(F.concat(deletes, F.when(F.size("pairs") > 0, patch).otherwise(F.array()))))
+
+
+def change_causes(changes: DataFrame, rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """The plan or delete request behind each change between two snapshots of a device, if any.
+
+    ``changes`` are those of :func:`lightpath.operators.history.cross_connect_changes`.  A cause lies after the
+    earlier snapshot and not after the later one; the latest counts.  Every change looks up the last event
+    that could have had its effect: a plan that set the same pair, a delete of its port, or of the whole device.
+    """
+    port, device = F.concat(F.lit("port "), F.col("port_in")), F.lit("device")
+
+    def pair(port_out: str):
+        return F.concat(port, F.lit(" to "), F.col(port_out))
+
+    def cause(time: str, name: str, plan_id, request_id, requested_by):
+        return F.struct(F.col(time).alias("at"), plan_id.cast("string").alias("plan_id"),
+                        request_id.cast("bigint").alias("request_id"), F.lit(name).alias("cause"),
+                        requested_by.cast("string").alias("requested_by"))
+
+    nothing = F.lit(None)
+    plans = planned_pairs(rows).select("device_id", pair("planned_port_out").alias("effect"), cause(
+        "submitted_at", "plan", F.col("plan_id"), nothing, nothing).alias("event"))
+    asked = requests.select("request_id", "device_id", "action", "requested_at", "requested_by",
+                            text_to_int32(F.col("pair_id")).alias("port_in"))
+
+    def deletes(action: str, effect):
+        return asked.where(F.col("action") == action).select("device_id", effect.alias("effect"), cause(
+            "requested_at", action, nothing, F.col("request_id"), F.col("requested_by")).alias("event"))
+
+    events = plans.unionByName(deletes("delete_pair", port)).unionByName(deletes("delete_all", device)).where(
+        "effect IS NOT NULL").withColumn("at", F.col("event.at"))
+    change = F.struct("partition", "offset", "port_in", "change", "previous_time")
+    effects = F.when(F.col("change") == "removed", F.array(port, device)).otherwise(F.array(pair("new_port_out")))
+    lookups = changes.select("device_id", F.explode(effects).alias("effect"), change.alias("seen"),
+                             F.col("snapshot_time").alias("at"))
+    both = lookups.unionByName(events, allowMissingColumns=True)
+    found = greatest_so_far(both, ["device_id", "effect"], "at", F.date_trunc("hour", "at"), "event").where("seen IS NOT NULL")
+    return found.groupBy("device_id", "seen.partition", "seen.offset", "seen.port_in", "seen.change").agg(
+        F.max(F.when(F.col("greatest.at") > F.col("seen.previous_time"), F.col("greatest"))).alias("c")).select(
+        "partition", "offset", "port_in", "device_id", "change", F.coalesce("c.cause", F.lit("unexplained")).alias("cause"),
+        F.coalesce("c.plan_id", F.col("c.request_id").cast("string")).alias("cause_id"), F.col("c.at").alias("caused_at"),
+        "c.requested_by")

@@ -46,7 +46,12 @@ def ofs_state_as_of(spark: SparkSession, data_dir: str, at: datetime = AS_OF_DEF
 
 def cross_connect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-connects added, removed or re-routed between consecutive snapshots."""
-    return history.cross_connect_changes(_ofs(spark, data_dir))
+    return history.cross_connect_changes(_ofs(spark, data_dir)).drop("previous_time")
+
+
+def cross_connect_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long cross-connects were up in each hour, per fiber switch, per site and for the fleet."""
+    return history.cross_connect_usage(_ofs(spark, data_dir), read_table(spark, data_dir, "devices", "device_id", "site"))
 
 
 def cross_connect_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lightpath.functions.checked import key_to_device
+from lightpath.operators import history
 from lightpath.operators import polls as ops
 from lightpath.session import new_run_folder
 from lightpath.sources.tables import read_table
@@ -54,6 +55,11 @@ def device_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.outages(_outcomes(spark, data_dir))
 
 
+def wss_channel_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every optical channel of the wave shapers: its port and band, and the polls from first to last that show it."""
+    return history.channel_history(ops.wss_spectra(_polls(spark, data_dir)))
+
+
 def device_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last poll, last success, last outcome and last published record of every device."""
     records = topic_records(read_records(spark, data_dir, "key", "topic", "timestamp"), *SNAPSHOT_TOPICS)

@@ -93,17 +93,39 @@ def plan_payload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.preview_plans(ops.usable_rows(_parsed(spark, data_dir)), snapshots)
 
 
+def _newest_snapshots(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Each device's newest snapshot, written to ``out_dir`` so that the topic is decoded once."""
+    path = os.path.join(out_dir, "newest_snapshots")
+    history.latest_snapshot(decode.ofs_snapshots(read_records(spark, data_dir), distinct=False)).write.mode(
+        "overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def cross_connect_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cross-connects that a fiber switch reports otherwise than inventory, plans and requests say.
 
-    The newest snapshot of each device is written to ``<out_dir>/newest_snapshots`` first, so
-    that the topic is decoded once.
+    The newest snapshot of each device is kept in ``<out_dir>/newest_snapshots``.
     """
-    path = os.path.join(out_dir or new_run_folder(spark, "cross_connect_drift"), "newest_snapshots")
-    history.latest_snapshot(decode.ofs_snapshots(read_records(spark, data_dir), distinct=False)).write.mode(
-        "overwrite").parquet(path)
+    newest = _newest_snapshots(spark, data_dir, out_dir or new_run_folder(spark, "cross_connect_drift"))
     return ops.state_drift(_state(spark, data_dir), ops.usable_rows(_parsed(spark, data_dir)),
-                           _requests(spark, data_dir), spark.read.parquet(path))
+                           _requests(spark, data_dir), newest)
+
+
+def cross_connect_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The delete and patch requests, in order, that bring drifted fiber switches back to their intended pairs.
+
+    The newest snapshot of each device is kept in ``<out_dir>/newest_snapshots``.
+    """
+    newest = _newest_snapshots(spark, data_dir, out_dir or new_run_folder(spark, "cross_connect_repair"))
+    return ops.repair_requests(_state(spark, data_dir), ops.usable_rows(_parsed(spark, data_dir)),
+                               _requests(spark, data_dir), newest)
+
+
+def cross_connect_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cross-connect change seen on a fiber switch with the plan or delete request behind it, if any."""
+    requests = read_table(spark, data_dir, "control_requests", *REQUEST_COLUMNS, "requested_by")
+    changes = history.cross_connect_changes(decode.ofs_snapshots(read_records(spark, data_dir)))
+    return ops.change_causes(changes, ops.usable_rows(_parsed(spark, data_dir)), requests)
 
 
 # ---------------------------------------------------------------------------
