@@ -126,6 +126,61 @@ def clear_devices(state: DataFrame, requests: DataFrame) -> DataFrame:
     return state.join(cleared, "device_id", "left_anti")
 
 
+# What last happened to an ingress port.  Events are ordered by their first fields: inventory before everything,
+# requests before plans of the same time, then by id, and rows of a plan by ``seq``.
+EVENT_TYPE = ("STRUCT<t: TIMESTAMP, kind: INT, req: BIGINT, plan: STRING, seq: INT, is_set: BOOLEAN, port_out: INT, "
+              "set_at: TIMESTAMP>")
+CLEAR_TYPE = "STRUCT<t: TIMESTAMP, kind: INT, req: BIGINT>"
+
+
+def _event(time, kind: int, req, plan, seq, is_set: bool, port_out, set_at) -> Column:
+    return F.struct(time, F.lit(kind), req, plan, seq, F.lit(is_set), port_out, set_at).cast(EVENT_TYPE).alias("ev")
+
+
+def inventory_events(state: DataFrame, set_at: Column | None = None) -> DataFrame:
+    """``device_id, port_in, ev`` for every pair of the inventory."""
+    none = F.lit(None)
+    return state.select("device_id", "port_in", _event(none, -1, none, none, none, True, F.col("port_out"),
+                                                       none if set_at is None else set_at))
+
+
+def plan_events(usable: DataFrame) -> DataFrame:
+    """``device_id, port_in, ev`` for every row of a plan."""
+    return usable.select("device_id", "port_in", _event(
+        F.col("submitted_at"), 1, F.lit(None), F.col("plan_id"), F.col("seq"), True, F.col("port_out"), F.col("submitted_at")))
+
+
+def delete_events(requests: DataFrame) -> DataFrame:
+    """``device_id, port_in, ev`` for every request that deletes a pair."""
+    none = F.lit(None)
+    return distinct_requests(requests).where((F.col("action") == "delete_pair") & F.col("port_in").isNotNull()).select(
+        "device_id", "port_in", _event(F.col("requested_at"), 0, F.col("request_id"), none, none, False, none, none))
+
+
+def last_events(events: DataFrame) -> DataFrame:
+    """The last event of every ingress port."""
+    return events.groupBy("device_id", "port_in").agg(F.max("ev").alias("ev"))
+
+
+def clear_events(requests: DataFrame) -> DataFrame:
+    """``device_id, clear`` for every request that clears a device."""
+    return distinct_requests(requests).where(F.col("action") == "delete_all").select(
+        "device_id", F.struct("requested_at", F.lit(0), "request_id").cast(CLEAR_TYPE).alias("clear"))
+
+
+def last_clears(clears: DataFrame) -> DataFrame:
+    """The last time each device was cleared."""
+    return clears.groupBy("device_id").agg(F.max("clear").alias("clear"))
+
+
+def pairs_left(last: DataFrame, clears: DataFrame) -> DataFrame:
+    """The pairs that exist after the ``last`` events and ``clears``: ``device_id, port_in, port_out, plan_id, set_at``."""
+    key_order = F.struct(F.col("ev.t"), F.col("ev.kind"), F.col("ev.req"))
+    survives = F.col("ev.is_set") & (F.col("clear").isNull() | (F.col("clear") < key_order))
+    return last.join(clears, "device_id", "left").where(survives).select(
+        "device_id", "port_in", "ev.port_out", F.col("ev.plan").alias("plan_id"), "ev.set_at")
+
+
 def replay_control(state: DataFrame, usable: DataFrame, requests: DataFrame) -> DataFrame:
     """State after all plans and requests, applied per device in time order.
 
@@ -134,29 +189,8 @@ def replay_control(state: DataFrame, usable: DataFrame, requests: DataFrame) ->
     is its latest event (initial state counts as the earliest), unless a
     later ``delete_all`` of its device removes it.
     """
-    def event(time, kind, req, plan, seq, is_set, port_out):
-        return F.struct(time.alias("t"), F.lit(kind).alias("kind"), req.alias("req"), plan.alias("plan"),
-                        seq.alias("seq"), F.lit(is_set).alias("is_set"), port_out.alias("port_out"))
-
-    null_ts, null_long, null_str, null_int = (F.lit(None).cast(t) for t in ("timestamp", "bigint", "string", "int"))
-    reqs = distinct_requests(requests)
-    initial = state.select("device_id", "port_in",
-                           event(null_ts, -1, null_long, null_str, null_int, True, F.col("port_out")).alias("ev"))
-    sets = usable.select("device_id", "port_in",
-                         event(F.col("submitted_at"), 1, null_long, F.col("plan_id"), F.col("seq"), True,
-                               F.col("port_out")).alias("ev"))
-    deletes = reqs.where((F.col("action") == "delete_pair") & F.col("port_in").isNotNull()).select(
-        "device_id", "port_in",
-        event(F.col("requested_at"), 0, F.col("request_id"), null_str, null_int, False, null_int).alias("ev"))
-    last = initial.unionByName(sets).unionByName(deletes).groupBy("device_id", "port_in").agg(
-        F.max("ev").alias("ev"))
-    clears = reqs.where(F.col("action") == "delete_all").groupBy("device_id").agg(
-        F.max(F.struct(F.col("requested_at").alias("t"), F.lit(0).alias("kind"),
-                       F.col("request_id").alias("req"))).alias("clear"))
-    joined = last.join(clears, "device_id", "left")
-    key_order = F.struct(F.col("ev.t"), F.col("ev.kind"), F.col("ev.req"))
-    survives = F.col("ev.is_set") & (F.col("clear").isNull() | (F.col("clear") < key_order))
-    return joined.where(survives).select("device_id", "port_in", F.col("ev.port_out").alias("port_out"))
+    events = inventory_events(state).unionByName(plan_events(usable)).unionByName(delete_events(requests))
+    return pairs_left(last_events(events), last_clears(clear_events(requests))).select("device_id", "port_in", "port_out")
 
 
 def planned_pairs(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lightpath.functions.checked import epoch_to_timestamp, key_to_device
-from lightpath.functions.snapshot_json import profile_status, snapshot_ts_only
+from lightpath.functions.json_shape import json_shape
+from lightpath.functions.snapshot_json import profile_status, snapshot_ts_only, value_text
 from lightpath.operators.ordering import offset_block, with_neighbours
 from lightpath.sources.topics import RECORD_ID, SNAPSHOT_TOPICS, topic_records
 
@@ -34,6 +35,19 @@ def corrupt_records(records: DataFrame) -> DataFrame:
     return tagged.where(F.col("reason").isNotNull()).distinct()
 
 
+def message_shapes(records: DataFrame) -> DataFrame:
+    """Paths and types inside the JSON messages of each topic: how many records hold them, first and last time.
+
+    Columns ``topic, path, type, records, first_seen, last_seen``.  Values that are no JSON object are left out.
+    """
+    shaped = records.select(*RECORD_ID, "timestamp", json_shape(value_text(F.col("value"))).alias("shape")).dropDuplicates(RECORD_ID)
+    counted = shaped.select("topic", "timestamp", F.explode("shape").alias("entry")).groupBy("topic", "entry").agg(
+        F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    kind = F.substring_index("entry", " ", 1)
+    return counted.select("topic", F.substring(F.col("entry"), F.length(kind) + 2, F.length("entry")).alias("path"),
+                          kind.alias("type"), "records", "first_seen", "last_seen")
+
+
 def late_snapshots(records: DataFrame, max_delay_s: float = 300.0) -> DataFrame:
     """Snapshot records whose broker time is more than ``max_delay_s`` after their own timestamp."""
     recs = topic_records(records.select("key", "value", *RECORD_ID, "timestamp"), *SNAPSHOT_TOPICS)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lightpath.functions.checked import epoch_to_timestamp
 from lightpath.session import new_run_folder
 from lightpath.sources.tables import read_table, table_path
-from lightpath.streaming import anomalies, jobs, publish
+from lightpath.streaming import anomalies, jobs, publish, silence
 from lightpath.streaming.ledger import read_committed
 
 
@@ -138,3 +138,13 @@ def attenuation_anomalies(spark: SparkSession, data_dir: str, run_dir: str | Non
     jobs.await_all([anomalies.start_anomalies(spark, settings or _settings(data_dir), warehouse,
                                               os.path.join(run_dir, "checkpoints", "anomalies"))])
     return spark.read.schema(anomalies.ANOMALY_SCHEMA).parquet(os.path.join(warehouse, "attenuation_anomalies"))
+
+
+def device_silence_alerts(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                          settings: jobs.StreamSettings | None = None) -> DataFrame:
+    """Every silence of a device that publishes snapshots: since when, and when it reported again, if it has."""
+    run_dir = run_dir or new_run_folder(spark, "device_silence_alerts")
+    warehouse = os.path.join(run_dir, "warehouse")
+    jobs.await_all([silence.start_silence_alerts(spark, settings or _settings(data_dir), warehouse,
+                                                 os.path.join(run_dir, "checkpoints", "silence"))])
+    return silence.silence_alerts(spark, warehouse)

@@ -128,6 +128,11 @@ def corrupt_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.corrupt_records(read_records(spark, data_dir))
 
 
+def message_shape_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and types that producers really send, per topic, with how many records hold them."""
+    return quality.message_shapes(read_records(spark, data_dir, "topic", "partition", "offset", "timestamp", "value"))
+
+
 def record_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broker record once, with its delivery count."""
     return quality.replay_dedup(read_records(spark, data_dir))

@@ -62,11 +62,11 @@ class StreamSettings:
     precision: str = "float"
 
 
-def records(spark: SparkSession, settings: StreamSettings, topic: str) -> DataFrame:
+def records(spark: SparkSession, settings: StreamSettings, *topics: str) -> DataFrame:
     options = dict(settings.options or {})
     if settings.source_format == "kafka":
         options.setdefault("maxOffsetsPerTrigger", str(settings.max_offsets_per_trigger))
-    return stream_records(spark, settings.source, (topic,), settings.source_format, options,
+    return stream_records(spark, settings.source, topics, settings.source_format, options,
                           settings.max_files_per_trigger)
 
 

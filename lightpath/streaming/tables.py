@@ -12,7 +12,11 @@ it, and :func:`read_loads` shows rows of such loads only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LOAD_COLUMN = "load"
 
@@ -56,3 +60,46 @@ def committed_loads(spark: SparkSession, warehouse: str) -> DataFrame:
 def read_loads(spark: SparkSession, warehouse: str, table: str, schema: str) -> DataFrame:
     """The rows of committed loads, with their ``load``; what an interrupted one left behind is not seen."""
     return read_table(spark, f"{warehouse}/{table}", schema).join(committed_loads(spark, warehouse), LOAD_COLUMN, "left_semi")
+
+
+# Every so many batches a merging table takes in all that its writer held; readers need no slice before that.
+FULL_EVERY = 50
+
+
+@dataclass
+class MergingTable:
+    """A table of facts that ``merge`` combines in any order and any number of times.
+
+    A batch writes only what it brings, so late rows, repeated rows and repeated batches need no care.
+    Each writer numbers its batches from 0 without gaps, as streaming queries do.
+    """
+
+    path: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame]
+
+    def _slices(self, spark: SparkSession, writer: str, numbers: range) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(*[slice_path(self.path, f"{writer}-{n:012d}") for n in numbers])
+
+    def before(self, spark: SparkSession, writer: str, batch_id: int) -> DataFrame:
+        """What the writer's batches before ``batch_id`` left."""
+        if batch_id == 0:
+            return spark.createDataFrame([], self.schema)
+        return self.merge(self._slices(spark, writer, range((batch_id - 1) // FULL_EVERY * FULL_EVERY, batch_id)))
+
+    def add(self, rows: DataFrame, writer: str, batch_id: int) -> None:
+        """Write the rows of a batch; running it again replaces them."""
+        if batch_id and batch_id % FULL_EVERY == 0:
+            rows = rows.unionByName(self.before(rows.sparkSession, writer, batch_id))
+        write_slice(self.merge(rows), self.path, f"{writer}-{batch_id:012d}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The merged rows of all writers."""
+        load = F.col(LOAD_COLUMN)
+        newest = read_table(spark, self.path, self.schema).select(load).distinct().groupBy(
+            F.substring_index(load, "-", 1).alias("writer")).agg(
+            F.max(F.substring_index(load, "-", -1).cast("long")).alias("batch")).collect()  # one row per writer
+        rows = spark.createDataFrame([], self.schema)
+        for n in newest:
+            rows = rows.unionByName(self._slices(spark, n.writer, range(n.batch // FULL_EVERY * FULL_EVERY, n.batch + 1)))
+        return self.merge(rows)
