@@ -37,11 +37,16 @@ def value_text(value: Column) -> Column:
 def _messages(text: Column, members: str) -> Column:
     """``text`` as a list of JSON objects with the given members.
 
-    It is read as the only element of a list: text after the object then makes the whole value
-    invalid, or gives a second element.  The timestamp is read as text because producers send it both as
+    It is read as a list of itself and a null: text after the object makes the list invalid, or gives
+    it other elements (see :func:`_is_single`).  The timestamp is read as text because producers send it both as
     a JSON number and as a quoted decimal.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<{members}>", JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"ARRAY<{members}>", JSON_OPTIONS)
+
+
+def _is_single(messages: Column) -> Column:
+    """Whether the text was one JSON value and nothing else."""
+    return (F.size(messages) == 2) & F.get(messages, F.lit(1)).isNull()
 
 
 def _snapshot_ts(message: Column) -> Column:
@@ -60,7 +65,7 @@ def _decode(value: Column, entry_type: str, finish: Callable[[Column], Column] |
         profile = F.coalesce(message["profile"], entries(text))
         if finish:
             profile = F.transform(profile, lambda e: F.when(e.isNotNull(), finish(e)))
-        single = F.size(messages) == 1
+        single = _is_single(messages)
         return F.struct(F.when(single, profile).alias("profile"), F.when(single, _snapshot_ts(message)).alias("snapshot_ts"))
 
     return once(value_text(value), lambda text: once(
@@ -86,7 +91,7 @@ def decode_wss(value: Column, precision: str = "float") -> Column:
 def snapshot_ts_only(value: Column) -> Column:
     """Only the ``timestamp`` member in epoch seconds, without touching the profile."""
     return once(_messages(value_text(value), "STRUCT<timestamp: STRING>"),
-                lambda messages: F.when(F.size(messages) == 1, _snapshot_ts(F.get(messages, F.lit(0)))))
+                lambda messages: F.when(_is_single(messages), _snapshot_ts(F.get(messages, F.lit(0)))))
 
 
 def profile_status(value: Column) -> Column:
@@ -101,7 +106,7 @@ def profile_status(value: Column) -> Column:
 
     def reason(text: Column, messages: Column) -> Column:
         members = F.get(messages, F.lit(0))
-        return (F.when(messages.isNull() | (F.size(messages) != 1) | members.isNull(), F.lit("not_json"))
+        return (F.when(messages.isNull() | ~_is_single(messages) | members.isNull(), F.lit("not_json"))
                 .when(~F.map_contains_key(members, F.lit("profile")), F.lit("no_profile"))
                 .when(members["profile"].isNull(), F.lit("null_profile"))
                 .otherwise(listed(text)))

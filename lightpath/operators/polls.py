@@ -63,8 +63,9 @@ def wss_spectra(polls: DataFrame) -> DataFrame:
 
     Columns ``poll_id, device_id, polled_at, slices``; one row per poll.
     """
+    # The generator keeps the optimizer from repeating the parse in the filter below.
     wanted = polls.where(~_is_ofs() & (F.col("http_status") == 200)).select(
-        "poll_id", "device_id", "polled_at", slice_candidates(F.col("body")).alias("slices"))
+        "poll_id", "device_id", "polled_at", F.inline(F.array(F.struct(slice_candidates(F.col("body")).alias("slices")))))
     return wanted.where(finish_slices(F.col("slices"))["parsed"]).dropDuplicates(["poll_id"])
 
 

@@ -47,13 +47,21 @@ def test_wss_json_rounds_to_float32_and_reads_string_times(spark):
     (b"collector restarted", "not_json"), (b'{"profile": [1', "not_json"), (b"[1]", "not_json"),
     (b'{"timestamp": 1}', "no_profile"), (b'{"profile": null}', "null_profile"),
     (b'{"profile": "x"}', "not_list"), (b'{"profile": []}', "empty_profile"),
-    (b'{"profile": [{"port_in": 1, "port_out": 2}]}', None),
+    (b'{"profile": [{"port_in": 1, "port_out": 2}]}', None), (b' {"profile": [{"port_in": 1}]}\n', None),
+    (b'{"profile": [{"port_in": 1}]}]', "not_json"), (b'{"profile": [{"port_in": 1}]}] }', "not_json"),
+    (b'{"profile": [{"port_in": 1}]},{}', "not_json"), (b'{"profile": [{"port_in": 1}]} x', "not_json"),
 ])
 def test_corrupt_reasons(spark, value, reason):
     df = spark.createDataFrame([(value,)], "v binary")
     assert df.select(profile_status(F.col("v"))).first()[0] == reason
 
 
+@pytest.mark.parametrize("rest", ["]", "] }", ",{}", "}", " x"])
+def test_text_after_the_object_spoils_a_snapshot(spark, rest):
+    got = _one(spark, '{"profile": [{"port_in": 1, "port_out": 2}], "timestamp": 1}' + rest, decode_ofs)
+    assert (got["profile"], got["snapshot_ts"]) == (None, None)
+
+
 GOOD_XML = f"""<cross-connects xmlns="{NS}">
   <pair><ingress>1</ingress><egress>193</egress><label>环路</label></pair>
   <pair><ingress> 2 </ingress><egress>213</egress></pair>
