@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +55,20 @@ class Words:
         keys = run_hashes(self.hashes, length) ^ self.salt
         return keys, self.ends[length:][:len(keys)] == self.ends[:len(keys)]
 
+    def phrases(self, places: np.ndarray, length: int) -> list[bytes]:
+        """The text of the runs of ``length`` words from ``places`` on."""
+        begins, ends = self.borders[places], self.borders[places + length] - 1
+        return [self.line[begin:end] for begin, end in zip(begins.tolist(), ends.tolist())]
+
+    @cached_property
+    def line(self) -> bytes:
+        return b" ".join(self.words)
+
+    @cached_property
+    def borders(self) -> np.ndarray:
+        """Where each word begins in ``line``, and where one after the last would."""
+        return np.cumsum([0, *map(len, self.words)]) + np.arange(len(self.words) + 1)
+
 
 def words_of(batches, hashes: WordHashes) -> Iterator[tuple[str, Words]]:
     """The texts of each language, in portions."""
@@ -148,10 +164,10 @@ def count_phrases(texts: DataFrame, longest: int = LONGEST, least_count: int = L
                 keys, whole = words.keys(length)
                 places = np.flatnonzero(whole & bits[(keys & np.uint64(len(bits) - 1)).astype(np.int64)])
                 _, first, n = np.unique(keys[places], return_index=True, return_counts=True)
-                phrases += [b" ".join(words.words[i:i + length]) for i in places[first].tolist()]
+                phrases += words.phrases(places[first], length)
                 counts += n.tolist()
                 sizes += [length] * len(n)
-            yield {"lang": [lang] * len(sizes), "words": sizes, "phrase": [p.decode() for p in phrases], "f": counts}
+            yield {"lang": [lang] * len(sizes), "words": sizes, "phrase": pa.array(phrases, pa.binary()).cast(pa.string()), "f": counts}
 
     found = map_batches(texts, scan, "lang string, words int, phrase string, f long")
     return found.groupBy("lang", "words", "phrase").agg(F.sum("f").alias("f")).where(
