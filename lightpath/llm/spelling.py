@@ -141,10 +141,12 @@ class Acceptor:
         return found[self.start]
 
 
-def near_in_partition(middles: list[str], counts: list[int], size: int, at_end: bool) -> Iterator[tuple[int, int, int]]:
+def near_in_partition(middles: list[str], counts: list[int], size: int, at_end: bool,
+                      tail: str = "") -> Iterator[tuple[int, int, int]]:
     """(word, its near words, the most frequent of them), as numbers, for words that differ in one part only.
 
     ``size`` is the part's length in the shorter words; pairs of two longer words belong to another partition.
+    All words end in ``tail``, which decides the order of two words if one's part begins the other's.
     """
     near: dict[int, list[int]] = {}
     for pair in Acceptor(middles).one_edit_pairs(at_end):
@@ -153,7 +155,7 @@ def near_in_partition(middles: list[str], counts: list[int], size: int, at_end:
             near.setdefault(a, []).append(b)
             near.setdefault(b, []).append(a)
     for word, others in near.items():
-        yield word, len(others), min(others, key=lambda other: (-counts[other], other))
+        yield word, len(others), min(others, key=lambda other: (-counts[other], middles[other] + tail))
 
 
 def near_words(vocabulary: DataFrame, least_letters: int = LEAST_LETTERS) -> DataFrame:
@@ -180,7 +182,7 @@ def near_words(vocabulary: DataFrame, least_letters: int = LEAST_LETTERS) -> Dat
                 continue
             size, part, head, tail = frame.split(" ")
             out += [(head + middles[word] + tail, near, head + middles[best] + tail, counts[best])
-                    for word, near, best in near_in_partition(middles, counts, int(size), int(part) == PARTS - 1)]
+                    for word, near, best in near_in_partition(middles, counts, int(size), int(part) == PARTS - 1, tail)]
             if len(out) >= 50_000:
                 yield dict(zip(("word", "n_near", "near", "near_n"), zip(*out)))
                 out = []

@@ -69,6 +69,14 @@ def test_spelling_variants_equal_brute_force(spark, rng):
     assert any(r.root not in (r.word, r.form) for r in rows) and any(r.n_near > 1 for r in rows)
 
 
+def test_equally_frequent_forms_are_chosen_by_the_order_of_whole_words(spark):
+    # Both forms of "bbcdefgh" are as frequent; the longer one sorts first, though "ab" sorts before "abb".
+    for rare, forms in ("bbcdefgh", ("abcdefgh", "abbcdefgh")), ("xybbcdefg", ("xyabcdefg", "xyabbcdefg")):
+        counted = spark.createDataFrame([(rare, 2), *((form, 40) for form in forms)], "word string, n long")
+        found = {r.word: r for r in spelling.near_words(counted).collect()}
+        assert (found[rare].n_near, found[rare].near, found[rare].near_n) == (2, min(forms), 40)
+
+
 def slow_phrases(texts, langs, least=3):
     counts, totals = defaultdict(Counter), Counter()
     for text, lang in zip(texts, langs):
