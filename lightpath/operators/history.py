@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lightpath.functions.checked import epoch_to_timestamp
+from lightpath.functions.snapshot_json import once
 from lightpath.operators.ordering import hour_bucket, with_neighbours
 
 ORDER = ["snapshot_ts", "partition", "offset"]
@@ -267,17 +268,34 @@ def cross_connect_usage(snapshots: DataFrame, sites: DataFrame) -> DataFrame:
         (F.col("observed") / 1e6).alias("observed_s"), (F.col("connected") / 1e6).alias("connected_s"))
 
 
+def partner_counts(pairs: str, port: str) -> Column:
+    """``struct<port, partners>`` for every ``port`` that the distinct ``pairs`` list with two or more partners."""
+    def starts(ports: Column) -> Column:
+        """Where each port's run begins in the sorted list."""
+        places = F.transform(ports, lambda p, i: F.struct(p.alias("port"), i.alias("at")))
+        return F.filter(places, lambda s: (s["at"] == 0) | (F.get(ports, s["at"] - 1) != s["port"]))
+
+    def counts(ports: Column, runs: Column) -> Column:
+        return F.transform(runs, lambda s, i: F.struct(
+            s["port"].alias("port"), (F.coalesce(F.get(runs, i + 1)["at"], F.size(ports)) - s["at"]).alias("partners")))
+
+    ports = F.array_sort(F.transform(pairs, lambda e: e[port]))
+    return F.filter(once(ports, lambda p: once(starts(p), lambda runs: counts(p, runs))), lambda c: c["partners"] >= 2)
+
+
 def profile_conflicts(snapshots: DataFrame) -> DataFrame:
     """Ports listed with two or more different partners inside one fiber switch snapshot.
 
-    Pairs are deduplicated inside the row, so the per-port counts combine
-    map-side and only conflicting ports reach the shuffle's output.
+    Conflicts are found inside the row, so repeated deliveries may still be among the ``snapshots``:
+    they are removed afterwards, when a row holds its few conflicts and no profile.
     """
-    pairs = snapshots.select("partition", "offset", "device_id",
-                             F.explode(ofs_pairs(F.col("profile"))).alias("e"))
-    ingress = pairs.groupBy("partition", "offset", "device_id", F.col("e.port_in").alias("port")).agg(
-        F.count(F.lit(1)).alias("partners")).withColumn("kind", F.lit("ingress"))
-    egress = pairs.groupBy("partition", "offset", "device_id", F.col("e.port_out").alias("port")).agg(
-        F.count(F.lit(1)).alias("partners")).withColumn("kind", F.lit("egress"))
-    both = ingress.unionByName(egress).where(F.col("partners") >= 2)
-    return both.select("partition", "offset", "kind", "port", "device_id", F.col("partners").cast("int"))
+    def conflicts(kind: str, port: str) -> Column:
+        return F.transform(partner_counts("_pairs", port), lambda c: F.struct(
+            F.lit(kind).alias("kind"), c["port"].alias("port"), c["partners"].alias("partners")))
+
+    pairs = snapshots.select("partition", "offset", "device_id", ofs_pairs(F.col("profile")).alias("_pairs"))
+    found = pairs.select("partition", "offset", "device_id", F.concat(
+        conflicts("ingress", "port_in"), conflicts("egress", "port_out")).alias("conflicts"))
+    return found.dropDuplicates(["partition", "offset"]).select(
+        "partition", "offset", "device_id", F.inline("conflicts")).select(
+        "partition", "offset", "kind", "port", "device_id", "partners")

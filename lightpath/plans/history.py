@@ -76,7 +76,7 @@ def wss_slice_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ofs_profile_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots listing a port with two or more different partners."""
-    return history.profile_conflicts(_ofs(spark, data_dir))
+    return history.profile_conflicts(_ofs(spark, data_dir, distinct=False))
 
 
 def site_cross_connect_counts(spark: SparkSession, data_dir: str) -> DataFrame:
