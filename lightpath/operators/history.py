@@ -91,6 +91,26 @@ def first_of_each_key(sorted_col: str) -> Column:
     return F.filter(arr, lambda x, i: (i == 0) | (F.get(arr, i - 1)["k"] != x["k"]))
 
 
+def differing_keys(old: Column, new: Column) -> Column:
+    """``struct<k, old, new>`` for every key whose value differs between two ``struct<k array, v array>`` maps.
+
+    Both are sorted into one list, where the two entries of a key stand side by side.
+    """
+    def entries(m: Column, later: bool) -> Column:
+        return F.zip_with(m["k"], m["v"], lambda k, v: F.struct(k.alias("k"), F.lit(later).alias("later"), v.alias("v")))
+
+    def compare(both: Column) -> Column:
+        def entry(e: Column, i: Column) -> Column:
+            before, after = F.get(both, i - 1), F.get(both, i + 1)
+            new_value = F.when(e["later"], e["v"]).when(after["k"] == e["k"], after["v"])
+            differs = F.when(e["later"], ~before["k"].eqNullSafe(e["k"])).otherwise(~new_value.eqNullSafe(e["v"]))
+            return F.struct(e["k"].alias("k"), F.when(~e["later"], e["v"]).alias("old"), new_value.alias("new"),
+                            differs.alias("differs"))
+        return F.filter(F.transform(both, entry), lambda e: e["differs"])
+
+    return once(F.sort_array(F.concat(entries(old, False), entries(new, True))), compare)
+
+
 def consecutive_changes(snapshots: DataFrame, key: str, value: str, keep) -> DataFrame:
     """Compare each usable snapshot's ``key -> smallest value`` map with the previous one.
 
@@ -98,30 +118,22 @@ def consecutive_changes(snapshots: DataFrame, key: str, value: str, keep) -> Dat
     keys whose value differs (``old`` null: added; ``new`` null: removed), keyed by
     the later snapshot.  A device's first snapshot gives no rows.
 
-    The compact per-snapshot map travels with the neighbour search, so each
-    snapshot meets its predecessor's map in its own row; the final grouping
-    is keyed by that row and combines entirely map-side.
+    Repeated deliveries may still be among the ``snapshots``.  They are removed when each is reduced to its
+    map, held as two plain arrays, which take a fraction of the memory of a list of entries.  The map travels
+    with the neighbour search, so each snapshot is compared with its predecessor in its own row.
     """
-    maps = (usable(snapshots)
+    maps = (snapshots
             .select("partition", "offset", "device_id", "snapshot_ts",
                     smallest_per_key(F.col("profile"), key, value, keep).alias("_sorted"))
-            .select("partition", "offset", "device_id", "snapshot_ts", first_of_each_key("_sorted").alias("m")))
-    seq = with_neighbours(maps, ["device_id"], ORDER, hour_bucket(F.col("snapshot_ts")), carry=["m"], next_=False)
-    paired = seq.where(F.col("prev").isNotNull()).select(
-        "partition", "offset", "device_id", "snapshot_ts", "m", F.col("prev.m").alias("pm"),
-        F.col("prev.snapshot_ts").alias("previous_ts"))
-    value_type = maps.schema["m"].dataType.elementType["v"].dataType
-    none = F.lit(None).cast(value_type)
-    current = paired.select("partition", "offset", "device_id", "snapshot_ts", "previous_ts", F.explode("m").alias("e")).select(
-        "partition", "offset", "device_id", F.col("e.k").alias("k"), none.alias("old"), F.col("e.v").alias("new"),
-        "snapshot_ts", "previous_ts")
-    previous = paired.select("partition", "offset", "device_id", "snapshot_ts", "previous_ts", F.explode("pm").alias("e")).select(
-        "partition", "offset", "device_id", F.col("e.k").alias("k"), F.col("e.v").alias("old"), none.alias("new"),
-        "snapshot_ts", "previous_ts")
-    both = current.unionByName(previous).groupBy("partition", "offset", "device_id", "k").agg(
-        F.max("old").alias("old"), F.max("new").alias("new"), F.max("snapshot_ts").alias("snapshot_ts"),
-        F.max("previous_ts").alias("previous_ts"))
-    return both.where(F.col("old").isNull() | F.col("new").isNull() | (F.col("old") != F.col("new")))
+            .select("partition", "offset", "device_id", "snapshot_ts", first_of_each_key("_sorted").alias("_first"))
+            .select("partition", "offset", "device_id", "snapshot_ts", F.when(F.col("_first").isNotNull(), F.struct(
+                F.col("_first.k").alias("k"), F.col("_first.v").alias("v"))).alias("profile"))
+            .dropDuplicates(["partition", "offset"]))
+    seq = with_neighbours(usable(maps), ["device_id"], ORDER, hour_bucket(F.col("snapshot_ts")), carry=["profile"], next_=False)
+    changed = seq.where(F.col("prev").isNotNull() & (F.col("prev.profile") != F.col("profile")))
+    return changed.select(
+        "partition", "offset", "device_id", "snapshot_ts", F.col("prev.snapshot_ts").alias("previous_ts"),
+        F.inline(differing_keys(F.col("prev.profile"), F.col("profile")))).drop("differs")
 
 
 def cross_connect_changes(snapshots: DataFrame) -> DataFrame:

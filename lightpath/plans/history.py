@@ -26,6 +26,7 @@ def _wss(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame
 # The newest snapshot per device needs no removal of repeated deliveries
 # first: a redelivered record is an identical row, so it cannot change which
 # snapshot wins, and skipping it saves a shuffle of every decoded snapshot.
+# Changes and conflicts remove repeats themselves, after reducing each snapshot.
 
 
 def latest_ofs_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def ofs_state_as_of(spark: SparkSession, data_dir: str, at: datetime = AS_OF_DEF
 
 def cross_connect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-connects added, removed or re-routed between consecutive snapshots."""
-    return history.cross_connect_changes(_ofs(spark, data_dir)).drop("previous_time")
+    return history.cross_connect_changes(_ofs(spark, data_dir, distinct=False)).drop("previous_time")
 
 
 def cross_connect_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """Changes and conflicts of snapshots against plain Python versions, on invented snapshots with repeated deliveries."""
 
 import random
+from collections import defaultdict
+
+import pytest
 
 from lightpath.operators import history
 
@@ -22,6 +25,21 @@ def snapshots(key=lambda k: k, n=120):
     return rows + rows[::3]
 
 
+def slow_changes(rows, keep):
+    devices, out = defaultdict(list), set()
+    for partition, offset, device, ts, profile in set((*r[:4], None if r[4] is None else tuple(r[4])) for r in rows):
+        if device is not None and profile is not None:
+            ports = {}
+            for k, v in sorted(e for e in profile if keep(e)):
+                ports.setdefault(k, v)
+            devices[device].append((ts, partition, offset, ports))
+    for device, seen in devices.items():
+        seen.sort(key=lambda s: s[:3])
+        for (*_, old), (_, partition, offset, new) in zip(seen, seen[1:]):
+            out |= {(partition, offset, k, device, old.get(k), new.get(k)) for k in old.keys() | new.keys() if old.get(k) != new.get(k)}
+    return out
+
+
 def test_conflicts_equal_brute_force_and_ignore_repeated_deliveries(spark):
     rows, wanted = snapshots(), set()
     for partition, offset, device, _, profile in rows:
@@ -32,3 +50,17 @@ def test_conflicts_equal_brute_force_and_ignore_repeated_deliveries(spark):
                     wanted.add((partition, offset, kind, port, device, partners))
     found = [tuple(r) for r in history.profile_conflicts(spark.createDataFrame(rows, OFS)).collect()]
     assert len(found) == len(set(found)) and set(found) == wanted and len({f[2] for f in found}) == 2
+
+
+@pytest.mark.parametrize("schema", [OFS, WSS])
+def test_changes_equal_brute_force_and_ignore_repeated_deliveries(spark, schema):
+    if schema == OFS:
+        rows, keep = snapshots(), lambda e: None not in e
+        found = history.cross_connect_changes(spark.createDataFrame(rows, schema)).select(
+            "partition", "offset", "port_in", "device_id", "old_port_out", "new_port_out")
+    else:
+        rows, keep = snapshots(lambda k: 191.5 + k / 8), lambda e: None not in e and e[1] > 0
+        found = history.wss_slice_changes(spark.createDataFrame(rows, schema)).select(
+            "partition", "offset", "frequency", "device_id", "old_port", "new_port")
+    found = [tuple(r) for r in found.collect()]
+    assert len(found) == len(set(found)) > 50 and set(found) == slow_changes(rows, keep)
