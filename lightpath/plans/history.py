@@ -67,7 +67,7 @@ def changed_snapshots_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_connect_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly added / removed / changed cross-connect counts per fiber switch."""
-    return history.churn_per_hour(history.cross_connect_changes(_ofs(spark, data_dir)))
+    return history.churn_per_hour(history.cross_connect_changes(_ofs(spark, data_dir, distinct=False)))
 
 
 def wss_slice_changes(spark: SparkSession, data_dir: str) -> DataFrame:
