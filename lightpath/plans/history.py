@@ -72,7 +72,7 @@ def cross_connect_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wss_slice_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spectrum slices switched on, off or moved between consecutive snapshots."""
-    return history.wss_slice_changes(_wss(spark, data_dir))
+    return history.wss_slice_changes(_wss(spark, data_dir, distinct=False))
 
 
 def ofs_profile_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
