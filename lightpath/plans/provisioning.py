@@ -124,7 +124,7 @@ def cross_connect_repair(spark: SparkSession, data_dir: str, out_dir: str | None
 def cross_connect_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cross-connect change seen on a fiber switch with the plan or delete request behind it, if any."""
     requests = read_table(spark, data_dir, "control_requests", *REQUEST_COLUMNS, "requested_by")
-    changes = history.cross_connect_changes(decode.ofs_snapshots(read_records(spark, data_dir)))
+    changes = history.cross_connect_changes(decode.ofs_snapshots(read_records(spark, data_dir), distinct=False))
     return ops.change_causes(changes, ops.usable_rows(_parsed(spark, data_dir)), requests)
 
 
