@@ -39,6 +39,10 @@ OFS_TABLE, WSS_TABLE = "ofs_profile", "wss16000a_profile"
 OFS_QUARANTINE, WSS_QUARANTINE = "ofs_profile_quarantine", "wss16000a_profile_quarantine"
 
 
+# Record files hold thousands of snapshots each.
+FILES_PER_TRIGGER = 200
+
+
 @dataclass
 class StreamSettings:
     """Where a streaming job reads from and how it triggers.
@@ -49,7 +53,8 @@ class StreamSettings:
     ``available_now=True`` processes what is there and stops (backfills,
     tests); otherwise the query runs with ``processing_time`` triggers.
     ``max_files_per_trigger`` and ``max_offsets_per_trigger`` bound a micro-batch, also
-    in a backfill.  ``precision`` is that of wave shaper measurements, float or double.
+    in a backfill; unset, the first is :data:`FILES_PER_TRIGGER`, or more for small files such as plans.
+    ``precision`` is that of wave shaper measurements, float or double.
     """
 
     source: str
@@ -57,7 +62,7 @@ class StreamSettings:
     options: dict | None = None
     available_now: bool = True
     processing_time: str = "10 seconds"
-    max_files_per_trigger: int = 200
+    max_files_per_trigger: int | None = None
     max_offsets_per_trigger: int = 5_000_000
     precision: str = "float"
 
@@ -67,7 +72,7 @@ def records(spark: SparkSession, settings: StreamSettings, *topics: str) -> Data
     if settings.source_format == "kafka":
         options.setdefault("maxOffsetsPerTrigger", str(settings.max_offsets_per_trigger))
     return stream_records(spark, settings.source, topics, settings.source_format, options,
-                          settings.max_files_per_trigger)
+                          settings.max_files_per_trigger or FILES_PER_TRIGGER)
 
 
 def start(df: DataFrame, sink, checkpoint: str, settings: StreamSettings, name: str) -> StreamingQuery:

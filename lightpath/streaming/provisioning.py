@@ -17,9 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 from lightpath.functions.checked import text_to_bigint
 from lightpath.operators import provisioning as ops
 from lightpath.sources.topics import stream_files
-from lightpath.streaming.jobs import StreamSettings, await_all, sink_name, start
+from lightpath.streaming.jobs import FILES_PER_TRIGGER, StreamSettings, await_all, sink_name, start
 from lightpath.streaming.tables import MergingTable, read_table, write_slice
 
+# A plan file holds about a kilobyte, and every batch has a fixed cost.
+PLAN_FILES_PER_TRIGGER = 5_000
+
 REQUEST_SCHEMA = "request_id BIGINT, device_id BIGINT, action STRING, pair_id STRING, requested_at TIMESTAMP"
 
 
@@ -97,9 +100,9 @@ def start_provisioning(spark: SparkSession, plans: StreamSettings, requests: Str
     events = port_events(warehouse)
     if read_table(spark, events.path, events.schema).where("load LIKE 'inventory-%'").isEmpty():
         events.add(ops.inventory_events(state, F.col("observed_at")), "inventory", 0)
-    files = stream_plan_files(spark, plans.source, plans.max_files_per_trigger)
+    files = stream_plan_files(spark, plans.source, plans.max_files_per_trigger or PLAN_FILES_PER_TRIGGER)
     asked = stream_files(spark, requests.source, REQUEST_SCHEMA, requests.source_format, requests.options,
-                         requests.max_files_per_trigger)
+                         requests.max_files_per_trigger or FILES_PER_TRIGGER)
     plan_checkpoint, request_checkpoint = os.path.join(checkpoints, "plans"), os.path.join(checkpoints, "requests")
     return [start(files, PlanSink(warehouse, sink_name(plan_checkpoint)), plan_checkpoint, plans, "plan_files"),
             start(asked, RequestSink(warehouse, sink_name(request_checkpoint)), request_checkpoint, requests, "delete_requests")]

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lightpath.operators import polls as ops
 from lightpath.sources.topics import RECORD_SCHEMA, stream_files
-from lightpath.streaming.jobs import StreamSettings, start
+from lightpath.streaming.jobs import FILES_PER_TRIGGER, StreamSettings, start
 
 POLL_SCHEMA = "poll_id BIGINT, device_id BIGINT, device_type STRING, polled_at TIMESTAMP, http_status INT, body STRING"
 INDEX_SCHEMA = "poll_id BIGINT, hour STRING"
@@ -80,7 +80,7 @@ def start_publish(spark: SparkSession, settings: StreamSettings, namespaces: Dat
     ``namespaces`` is ``(device_id, xml_namespace)``.  ``settings.source`` holds files of polls.
     """
     polls = stream_files(spark, settings.source, POLL_SCHEMA, settings.source_format, settings.options,
-                         settings.max_files_per_trigger)
+                         settings.max_files_per_trigger or FILES_PER_TRIGGER)
     # Empty tables, so that the readers of both find their folders before the first poll arrives.
     spark.createDataFrame([], INDEX_SCHEMA).select("poll_id").write.mode("append").parquet(
         os.path.join(folder, "published", "hour=0"))

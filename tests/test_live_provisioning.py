@@ -53,3 +53,13 @@ def test_late_plans_take_their_place(spark, tmp_path):
         ("early", 3, "missing_port"), ("no header", None, "missing_header"), ("stray.csv", None, "unnamed_file")]
     payloads = spark.read.parquet(os.path.join(run, "warehouse", "payloads"))
     assert {r.plan_id: r.pairs for r in payloads.collect()} == {"late: 50%+1": 2, "early": 2, "cleared": 1}
+
+
+def test_many_small_plan_files_make_one_batch(spark, tmp_path):
+    uploads, asked, run = tmp_path / "uploads", str(tmp_path / "requests"), str(tmp_path / "run")
+    for i in range(210):
+        upload(uploads, f"plan-{i}", i, 1, HEADER + "2,25\n")
+    spark.createDataFrame([], REQUEST_SCHEMA).write.parquet(asked)
+    state = spark.createDataFrame([], "device_id bigint, port_in int, port_out int, observed_at timestamp")
+    assert live_provisioning(spark, StreamSettings(source=str(uploads)), StreamSettings(source=asked), state, run).count() == 210
+    assert len([name for name in os.listdir(os.path.join(run, "warehouse", "payloads")) if name.startswith("load=")]) == 1
