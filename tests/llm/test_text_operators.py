@@ -338,9 +338,9 @@ def common_runs(a, b, least):
 def test_shared_runs_of_words_are_found_as_brute_force_finds_them(spark, rng):
     passages_ = [sentence(rng, int(n)) for n in rng.integers(20, 90, 8)]
     texts = []
-    for _ in range(40):
-        parts = [sentence(rng, int(rng.integers(5, 60))), str(rng.choice(passages_)), sentence(rng, int(rng.integers(5, 60)))]
-        texts.append(str(rng.choice([" ", ".\n", ", "])).join(parts if rng.random() < 0.6 else parts[::2]))
+    for draw in [rng] * 40 + rng.spawn(1) * 12:
+        parts = [sentence(draw, int(draw.integers(5, 60))), str(draw.choice(passages_)), sentence(draw, int(draw.integers(5, 60)))]
+        texts.append(str(draw.choice([" ", ".\n", ", "])).join(parts if draw.random() < 0.6 else parts[::2]))
     rows = passages.repeated_passages(table(spark, texts)).collect()
     removed = {(r.doc_id, i) for r in rows if r.removed for i in range(r.start, r.end)}
     words = [text.replace(",", " ").replace(".", " ").split() for text in texts]
