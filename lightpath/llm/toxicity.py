@@ -115,10 +115,12 @@ def telling_features(labelled: DataFrame) -> np.ndarray:
     return np.sort(feature[(chi > LEAST_CHI_SQUARE) & (feature < FEATURES)])
 
 
-def fit(bags: Bags, used: np.ndarray, toxic_share: float, steps: int = 300, rate: float = 0.05, decay: float = 0.0001) -> ToxicityModel:
+def fit(bags: Bags, used: np.ndarray, toxic_share: float, steps: int = 600, rate: float = 0.2, decay: float = 1e-6) -> ToxicityModel:
     """Noisy-or maximum likelihood with Adam; only the features in ``used`` get a weight.
 
     Both classes weigh the same in training; ``toxic_share`` is the share in the data at large.
+    ``decay`` pulls on a weight far less than a single document does, so that one insult that only toxic
+    documents hold is enough to tell one.
     With one class only there is nothing to learn, and every text gets a score that follows its length alone.
     """
     weights, bias, labels = np.zeros(FEATURES), -5.0, bags.labels
@@ -128,17 +130,22 @@ def fit(bags: Bags, used: np.ndarray, toxic_share: float, steps: int = 300, rate
     column = np.full(FEATURES, -1)
     column[used] = np.arange(len(used))
     flat = column[bags.features]
-    sentence_of, flat, bag_of = bags.sentence_of[flat >= 0], flat[flat >= 0], bags.bag_of
+    # Sentences without a telling feature all score alike, so they are only counted.
+    telling, sentence_of = np.unique(bags.sentence_of[flat >= 0], return_inverse=True)
+    flat, bag_of = flat[flat >= 0], bags.bag_of[telling]
+    plain = np.bincount(bags.bag_of, minlength=len(labels)) - np.bincount(bag_of, minlength=len(labels))
     weight_of = np.where(labels > 0, 0.5 / labels.mean(), 0.5 / (1 - labels.mean())) / len(labels)
     w = np.append(np.zeros(len(used)), bias)
     moment, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
         logits = np.bincount(sentence_of, w[flat], len(bag_of)) + w[-1]
-        clean = np.maximum(np.bincount(bag_of, np.logaddexp(0, logits), len(labels)), 1e-9)
+        clean = np.bincount(bag_of, np.logaddexp(0, logits), len(labels)) + plain * np.logaddexp(0, w[-1])
+        clean = np.maximum(clean, 1e-9)
         # The loss falls by 1 / (exp(clean) - 1) per unit of a toxic document, and grows by 1 for a clean one.
         pull = weight_of * np.where(labels > 0, -1 / np.expm1(np.minimum(clean, 50)), 1.0)
         slope = pull[bag_of] / (1 + np.exp(-logits))
-        gradient = np.append(np.bincount(flat, slope[sentence_of], len(used)) + decay * w[:-1], slope.sum())
+        gradient = np.append(np.bincount(flat, slope[sentence_of], len(used)) + decay * w[:-1],
+                             slope.sum() + (pull @ plain) / (1 + np.exp(-w[-1])))
         moment, square = 0.9 * moment + 0.1 * gradient, 0.999 * square + 0.001 * gradient ** 2
         w -= rate * (moment / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
     weights[used] = w[:-1]

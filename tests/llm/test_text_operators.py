@@ -324,6 +324,18 @@ def test_long_harmless_texts_are_not_toxic(corpus):
     assert model.score(toxicity.sentences(clean) + worst, weight_of)[0] >= 0.5
 
 
+def test_one_known_insult_is_enough():
+    # Made-up documents of ten sentences; toxic ones hold one to five of ten insults, each in its own sentence.
+    draw, toxic = np.random.default_rng(3), np.arange(900) % 9 == 0
+    insults = [draw.choice(10, int(draw.integers(1, 6)), replace=False) if bad else [] for bad in toxic]
+    bags = toxicity.Bags(toxic.astype(float), np.concatenate(insults).astype(int),
+                         np.array([10 * i + j for i, found in enumerate(insults) for j in range(len(found))]), np.arange(9000) // 10)
+    model = toxicity.fit(bags, np.arange(10), toxic.mean())
+    weight_of = {"harmless": 0.0} | {str(i): model.weights[i] for i in range(10)}
+    assert all(model.score([(0, 1, {str(i)}), (1, 2, {"harmless"})], weight_of)[0] >= 0.5 for i in range(10))
+    assert model.score([(0, 1, {"harmless"})] * 100, weight_of)[0] < 0.01
+
+
 def common_runs(a, b, least):
     """(place in a, place in b, length) of the maximal runs of words that two lists share."""
     lengths = np.zeros(len(b) + 1, int)
