@@ -14,15 +14,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lightpath.llm.rows import bit_map, map_batches, portions, store
-from lightpath.llm.words import WordHashes, run_hashes
+from lightpath.llm.rows import FILTER_BITS, bit_set, in_bits, map_batches, portions, store
+from lightpath.llm.words import byte_hashes, extended, grouped
 
 LONGEST = 4
 LEAST_COUNT = 30
@@ -33,44 +34,59 @@ COVERED = 80
 CAPACITY = 1 << 21
 # Text taken at once: bounds a task's memory, not what is counted.
 PORTION = 4_000_000
+# Runs, and bytes of phrases, that a task gathers from several portions before it adds up equal ones and passes them on.
+HELD_RUNS = 1 << 22
+HELD_BYTES = 64_000_000
+# Bits for each frequent run in the maps that tell tasks of them, as long as a map stays within its greatest size.
+BITS_A_KEY = 64
 
 # A-Z in lower case, tabs as spaces, and every mark that ends a piece as a line end.
 _PLAIN = bytes(10 if c in b".,;:!?\n\v\f\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
-_END = b"\n"
 
+# Places where runs of words of one length begin, and the runs' keys.
+Runs = tuple[np.ndarray, np.ndarray]
 
-class Words:
-    """The words of texts of one language in a row, with a mark between pieces, and keys of their runs."""
-
-    def __init__(self, lang: str, texts: list[bytes], hashes: WordHashes):
-        self.words = list(filter(None, b"\n".join(texts).translate(_PLAIN).replace(_END, b" \n ").split(b" ")))
-        self.hashes, self.salt = hashes.of(self.words), np.uint64(hashes[b"\n" + lang.encode()])
-        self.ends = np.concatenate([[0], np.cumsum(self.hashes == np.uint64(hashes[_END]))])
-
-    def count(self) -> int:
-        return len(self.words) - int(self.ends[-1])
 
-    def keys(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Key of the run of ``length`` words from each place on, and whether it lies within one piece."""
-        keys = run_hashes(self.hashes, length) ^ self.salt
-        return keys, self.ends[length:][:len(keys)] == self.ends[:len(keys)]
+class Words:
+    """The words of texts of one language in a row, and keys of their runs within a piece."""
+
+    def __init__(self, lang: str, texts: list[bytes]):
+        self.line = b"\n".join(texts).translate(_PLAIN)
+        while b"  " in self.line:
+            self.line = self.line.replace(b"  ", b" ")
+        codes = np.frombuffer(self.line, np.uint8)
+        inside = np.zeros(len(codes) + 2, bool)
+        np.logical_and(codes != 32, codes != 10, out=inside[1:-1])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        self.begins, self.ends = edges[::2], edges[1::2]
+        self.hashes, self.salt = byte_hashes(self.line, self.begins, self.ends), np.uint64(xxhash.xxh64_intdigest(lang))
+        line_ends = np.searchsorted(self.begins, np.flatnonzero(codes == 10))
+        self.pieces = np.cumsum(np.bincount(line_ends, minlength=len(self.begins)))
+
+    def single(self) -> Runs:
+        """All single words."""
+        return np.arange(len(self.hashes)), extended(self.salt, self.hashes)
+
+    def longer(self, runs: Runs, length: int) -> Runs:
+        """The runs of one word more than ``length`` whose both shorter ones are among ``runs``."""
+        places, keys = runs
+        whole = np.flatnonzero((np.diff(places) == 1) & (np.diff(self.pieces[places]) == 0))
+        places = places[whole]
+        return places, extended(keys[whole], self.hashes[places + length])
 
     def phrases(self, places: np.ndarray, length: int) -> list[bytes]:
         """The text of the runs of ``length`` words from ``places`` on."""
-        begins, ends = self.borders[places], self.borders[places + length] - 1
+        begins, ends = self.begins[places], self.ends[places + length - 1]
         return [self.line[begin:end] for begin, end in zip(begins.tolist(), ends.tolist())]
 
-    @cached_property
-    def line(self) -> bytes:
-        return b" ".join(self.words)
 
-    @cached_property
-    def borders(self) -> np.ndarray:
-        """Where each word begins in ``line``, and where one after the last would."""
-        return np.cumsum([0, *map(len, self.words)]) + np.arange(len(self.words) + 1)
+def known(runs: Runs, bits: np.ndarray) -> Runs:
+    """Those of ``runs`` that are in a bit map."""
+    hit = in_bits(runs[1], bits)
+    return runs[0][hit], runs[1][hit]
 
 
-def words_of(batches, hashes: WordHashes) -> Iterator[tuple[str, Words]]:
+def words_of(batches) -> Iterator[tuple[str, Words]]:
     """The texts of each language, in portions."""
     for batch in batches:
         by_language: dict[str, list[bytes]] = {}
@@ -78,7 +94,7 @@ def words_of(batches, hashes: WordHashes) -> Iterator[tuple[str, Words]]:
             by_language.setdefault(lang, []).append(text)
         for lang, texts in by_language.items():
             for some in portions(texts, PORTION):
-                yield lang, Words(lang, some, hashes)
+                yield lang, Words(lang, some)
 
 
 class Summary:
@@ -90,10 +106,9 @@ class Summary:
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
         """Merge other counters into this summary."""
-        self.keys, where = np.unique(np.concatenate([self.keys, keys]), return_inverse=True)
-        total = np.zeros(len(self.keys), np.int64)
-        np.add.at(total, where, np.concatenate([self.counts, counts]))
-        self.counts = total
+        keys, counts = np.concatenate([self.keys, keys]), np.concatenate([self.counts, counts])
+        order, first = grouped(keys)
+        self.keys, self.counts = keys[order[first]], np.add.reduceat(counts[order], first) if len(first) else counts
         while len(self.keys) > self.capacity:
             cut = int(np.partition(self.counts, -self.capacity - 1)[-self.capacity - 1])
             if self.error + cut >= self.least_count:  # more phrases are frequent than expected
@@ -108,28 +123,32 @@ class Summary:
         return self.keys[self.counts + self.error >= self.least_count]
 
 
-def frequent_keys(texts: DataFrame, length: int, shorter: np.ndarray | None, least_count: int,
+def frequent_keys(texts: DataFrame, size: int, shorter: list[Broadcast], least_count: int,
                   capacity: int = CAPACITY) -> DataFrame:
-    """``key`` of every run of ``length`` words that may occur ``least_count`` times in ``(lang, text)``.
+    """``key`` of every run of words that may occur ``least_count`` times in ``(lang, text)`` of ``size`` bytes.
 
-    ``shorter`` is the bit map of the runs with one word less; a run needs both of its own in there.
+    The runs have one word more than there are bit maps in ``shorter``: those of the frequent runs of 1, 2, ... words.
     """
-    spark = texts.sparkSession
-    shared = None if shorter is None else spark.sparkContext.broadcast(np.packbits(shorter))
+    def counted(held):
+        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+        return {"key": keys.view(np.int64), "n": counts}
 
     def scan(batches):
-        hashes, bits = WordHashes(), None if shared is None else np.unpackbits(shared.value).view(bool)
-        for _, words in words_of(batches, hashes):
-            keys, whole = words.keys(length)
-            if bits is not None:
-                known = bits[(words.keys(length - 1)[0] & np.uint64(len(bits) - 1)).astype(np.int64)]
-                whole = whole & known[:len(keys)] & known[1:][:len(keys)]
-            keys, counts = np.unique(keys[whole], return_counts=True)
-            yield {"key": keys.view(np.int64), "n": counts}
+        held, size = [], 0
+        for _, words in words_of(batches):
+            runs = words.single()
+            for length, bits in enumerate(shorter, 1):
+                runs = words.longer(known(runs, bits.value), length)
+            held.append(runs[1])
+            size += len(runs[1])
+            if size >= HELD_RUNS:
+                yield counted(held)
+                held, size = [], 0
+        if held:
+            yield counted(held)
 
     # Two bytes of text hold one phrase of a length at most, so this many partitions keep within the capacity.
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / 2 / least_count / capacity))
+    tasks = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / 2 / least_count / capacity))
 
     def summarise(batches):
         summary, held, rows = Summary(capacity, least_count), [], 0
@@ -146,28 +165,54 @@ def frequent_keys(texts: DataFrame, length: int, shorter: np.ndarray | None, lea
     return map_batches(map_batches(texts, scan, "key long, n long").repartition(tasks, "key"), summarise, "key long")
 
 
+def added_up(tables: Iterator[pa.Table], by: list[str], amount: str, most: int = HELD_BYTES) -> Iterator[pa.Table]:
+    """The rows of ``tables`` with ``amount`` summed over equal ``by``, as far as ``most`` bytes hold them."""
+    def total():
+        return pa.concat_tables(held).group_by(by, use_threads=False).aggregate([(amount, "sum")]).rename_columns([*by, amount])
+
+    held, size = [], 0
+    for table in tables:
+        held.append(table)
+        size += table.nbytes
+        if size >= most:
+            held = [total()]
+            size = held[0].nbytes
+            if size >= most // 2:
+                yield held[0]
+                held, size = [], 0
+    if held:
+        yield total()
+
+
 def count_phrases(texts: DataFrame, longest: int = LONGEST, least_count: int = LEAST_COUNT,
                   capacity: int = CAPACITY) -> DataFrame:
     """``(lang, words, phrase, f)`` of every phrase found ``least_count`` times, and per language a row
     without words or phrase that counts all its words."""
-    known, survivors = None, None
-    for length in range(1, longest + 1):
-        known = bit_map(store(frequent_keys(texts, length, known, least_count, capacity), "frequent-keys"))
-        survivors = known if survivors is None else survivors | known
-    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(survivors))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    maps: list[Broadcast] = []
+    for _ in range(longest):
+        keys = store(frequent_keys(texts, size, maps, least_count, capacity), "frequent-keys")
+        bits = min(FILTER_BITS, (BITS_A_KEY * keys.count() + 1023).bit_length())
+        maps = [*maps, texts.sparkSession.sparkContext.broadcast(bit_set(keys, bits))]
+
+    def tables(batches):
+        for lang, words in words_of(batches):
+            sizes, phrases, counts = [np.zeros(1, np.int32)], [b""], [np.array([len(words.hashes)])]
+            runs = words.single()
+            for length, bits in enumerate(maps, 1):
+                places, keys = runs = known(runs, bits.value)
+                order, first = grouped(keys)
+                phrases += words.phrases(places[order[first]], length)
+                counts.append(np.diff(first, append=len(keys)))
+                sizes.append(np.full(len(first), length, np.int32))
+                runs = words.longer(runs, length)
+            yield pa.table({"lang": pa.repeat(lang, len(phrases)), "words": np.concatenate(sizes),
+                            "phrase": pa.array(phrases, pa.binary()).cast(pa.string()), "f": np.concatenate(counts)})
 
     def scan(batches):
-        hashes, bits = WordHashes(), np.unpackbits(shared.value).view(bool)
-        for lang, words in words_of(batches, hashes):
-            sizes, phrases, counts = [0], [b""], [words.count()]
-            for length in range(1, longest + 1):
-                keys, whole = words.keys(length)
-                places = np.flatnonzero(whole & bits[(keys & np.uint64(len(bits) - 1)).astype(np.int64)])
-                _, first, n = np.unique(keys[places], return_index=True, return_counts=True)
-                phrases += words.phrases(places[first], length)
-                counts += n.tolist()
-                sizes += [length] * len(n)
-            yield {"lang": [lang] * len(sizes), "words": sizes, "phrase": pa.array(phrases, pa.binary()).cast(pa.string()), "f": counts}
+        for table in added_up(tables(batches), ["lang", "words", "phrase"], "f"):
+            for batch in table.to_batches(100_000):
+                yield {name: batch.column(name) for name in table.column_names}
 
     found = map_batches(texts, scan, "lang string, words int, phrase string, f long")
     return found.groupBy("lang", "words", "phrase").agg(F.sum("f").alias("f")).where(

@@ -67,11 +67,22 @@ def portions(texts: list, size: int = 1_000_000) -> Iterator[list]:
         yield run
 
 
-def bit_map(keys: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
-    """A bit map of fixed size that holds all ``key`` values, and some others by chance."""
+def bit_set(keys: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
+    """A bit map of ``2 ** bits`` bits, eight to a byte, that holds all ``key`` values, and some others by chance."""
     at = F.expr(f"key & {(1 << bits) - 1}")
     table = keys.groupBy(F.shiftright(at, 6).cast("int").alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toArrow()
     out = np.zeros(1 << bits - 6, np.int64)
     out[table["word"].to_numpy()] = table["bits"].to_numpy()
-    return np.unpackbits(out.view(np.uint8), bitorder="little").view(bool)
+    return out.view(np.uint8)
+
+
+def in_bits(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether each key is in a map made by ``bit_set``."""
+    at = keys & np.uint64(8 * len(bits) - 1)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).view(bool)
+
+
+def bit_map(keys: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
+    """The bit map of ``bit_set`` with one truth value for each bit."""
+    return np.unpackbits(bit_set(keys, bits), bitorder="little").view(bool)

@@ -12,6 +12,9 @@ WORD = re.compile(r"\w+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0x5851F42D4C957F2D
 _INVERSE = pow(_BASE, -1, 1 << 64)
+# Ranges of so many bytes are hashed in blocks, and masks that keep the first 0 to 8 bytes of a block.
+_SHORT = 64
+_FIRST_BYTES = np.array([(1 << 8 * i) - 1 for i in range(9)], np.uint64)
 
 
 class WordHashes(dict):
@@ -35,11 +38,36 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` words from each position on; shorter arrays have none."""
     out = np.zeros(max(0, len(words) - length + 1), np.uint64)
     for i in range(length):
-        out = (out ^ words[i:i + len(out)]) * _STEP
-        out ^= out >> np.uint64(29)
+        out = extended(out, words[i:i + len(out)])
     return out
 
 
+def extended(runs: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of runs with one more word each."""
+    out = (runs ^ words) * _STEP
+    return out ^ (out >> np.uint64(29))
+
+
+def byte_hashes(text: bytes, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash per range of ``text``, taken eight bytes at a time; long ranges are hashed one by one."""
+    lengths = ends - begins
+    blocks = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=(1,))
+    out, left = lengths.astype(np.uint64) * _STEP, np.flatnonzero(lengths <= _SHORT)
+    for done in range(0, _SHORT, 8):
+        out[left] = extended(out[left], blocks[begins[left] + done] & _FIRST_BYTES[np.minimum(lengths[left] - done, 8)])
+        left = left[lengths[left] > done + 8]
+    for i in np.flatnonzero(lengths > _SHORT).tolist():
+        out[i] = xxhash.xxh64_intdigest(text[begins[i]:ends[i]])
+    return out
+
+
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal keys together, and where in it each group begins."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    return order, np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(keys)])
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Evenly spread 64-bit numbers (the splitmix64 finaliser)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

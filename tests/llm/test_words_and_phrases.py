@@ -6,9 +6,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lightpath.llm import collocations, sampling, spelling
+from lightpath.llm.words import byte_hashes
 
 SCHEMA = "doc_id long, text string, lang string, word string, key long"
 ODD = [None, "", " \n\t", "a", "x" * 60_000, "word " * 9000, "é中 \U0001F600", "ab" * 20_000 + "a", "ab" * 20_000]
@@ -120,6 +122,25 @@ def test_a_small_summary_keeps_every_frequent_key(rng):
     assert summary.error and len(summary.keys) <= 800 and frequent <= set(summary.frequent().tolist())
 
 
+def test_words_hash_alike_only_if_all_their_bytes_are_equal():
+    words = [b"a", b"a\0", b"\0", b"\0\0", b"abcdefgh", b"abcdefgh\0", b"abcdefghi", *(b"x" * n for n in (8, 16, 63, 64, 65, 5000))]
+    words += [word[:-1] + b"y" for word in words if len(word) > 2]
+    ends = np.cumsum([len(word) + 1 for word in words * 2]) - 1
+    hashes = byte_hashes(b" ".join(words * 2), ends - [len(word) for word in words * 2], ends).tolist()
+    assert hashes[:len(words)] == hashes[len(words):] and len(set(hashes)) == len(set(words))
+
+
+@pytest.mark.parametrize("most", [1 << 30, 400, 0])
+def test_a_task_passes_equal_phrases_on_once_as_far_as_they_fit(most):
+    parts = [pa.table({"phrase": ["a b", f"only {i}"], "f": [i, 1]}) for i in range(50)]
+    out = pa.concat_tables(collocations.added_up(iter(parts), ["phrase"], "f", most)).to_pylist()
+    total = Counter()
+    for row in out:
+        total[row["phrase"]] += row["f"]
+    assert total == Counter({"a b": sum(range(50)), **{f"only {i}": 1 for i in range(50)}})
+    assert len(out) == 51 if most > 400 else len(out) > 51
+
+
 def test_very_frequent_scores_are_exact(spark):
     rows = [("en", 2, "a b", 9 * 10**12), ("en", 1, "a", 9 * 10**12 + 1), ("en", 1, "b", 9 * 10**12)]
     row = collocations.score_phrases(spark.createDataFrame(rows, "lang string, words int, phrase string, f long")).first()
