@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from lightpath.llm import collocations, sampling, spelling
+from lightpath.llm.rows import map_batches
 from lightpath.llm.words import byte_hashes
 
 SCHEMA = "doc_id long, text string, lang string, word string, key long"
@@ -113,6 +114,27 @@ def test_phrases_equal_brute_force(spark, rng, capacity):
     assert len(found) == len({tuple(r) for r in found}) and {tuple(r) for r in found} == slow_phrases(texts, langs)
 
 
+def test_phrases_are_counted_exactly_when_summaries_overflow(spark, rng, monkeypatch):
+    lengths, count_runs = [], collocations.count_runs
+    monkeypatch.setattr(collocations, "count_runs", lambda texts, length, maps: lengths.append(length) or count_runs(texts, length, maps))
+    texts = [" ".join(map(chr, rng.integers(97, 123, 1000))) for _ in range(20)]
+    rows = spark.createDataFrame([("en", text.encode()) for text in texts], "lang string, text binary")
+    triples = Counter(text[i:i + 5] for text in texts for i in range(0, len(text) - 4, 2))
+    found = {r.phrase: r.f for r in collocations.count_phrases(rows, 3, 3, capacity=200).where("words = 3").collect()}
+    assert found == {triple: n for triple, n in triples.items() if n >= 3}
+    assert lengths == [1, 2, 3, 3]  # summaries of three words were too small
+
+
+def test_the_wording_of_a_phrase_is_not_sent_by_every_task_that_holds_it(spark, rng, monkeypatch):
+    made = []
+    monkeypatch.setattr(collocations, "map_batches", lambda *args: made.append(map_batches(*args)) or made[-1])
+    texts = [" ".join(rng.permutation([f"w{i} v{i}" for i in range(200)])) for _ in range(64)]
+    rows = spark.createDataFrame([("en", text.encode()) for text in texts], "lang string, text binary").repartition(16)
+    counted = collocations.count_phrases(rows).where("words > 0").collect()
+    assert {r.phrase: r.f for r in counted if r.words == 2} == {f"w{i} v{i}": 64 for i in range(200)}
+    assert len(counted) == 600 and made[-1].where("words > 0").count() < 2 * len(counted)
+
+
 def test_a_small_summary_keeps_every_frequent_key(rng):
     keys = rng.zipf(1.3, 40_000) % 5000
     summary = collocations.Summary(40_000 // 50, 50)
